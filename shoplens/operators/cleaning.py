@@ -83,13 +83,17 @@ def tag_orders(raw: DataFrame, customers: DataFrame | None = None,
             .drop("is_first", "_cust", "_cust_ok", "_prod", "_prod_ok"))
 
 
-def typed_orders(kept: DataFrame) -> DataFrame:
-    """Cleaned order columns of the surviving rows: date parsed, amount rounded half to even."""
+def typed_orders(kept: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned order columns of the surviving rows: date parsed, amount rounded half to even.
+
+    Columns named in ``keep`` are carried along after the cleaned ones.
+    """
     return kept.select(
         "order_id", "customer_id",
         parse_iso_date(F.col("order_date"), "order_date").alias("order_date"),
         "product_id", "quantity",
         round_half_even(F.col("total_amount"), 2).alias("total_amount"),
+        *keep,
     )
 
 
@@ -217,7 +221,7 @@ CLEAN_ORDERS_SQL = CLEANED_TABLES_SQL + "SELECT * FROM clean_orders"
 DROP_ORPHANS_SQL = CLEANED_TABLES_SQL + "SELECT * FROM cleaned_orders"
 REJECT_ORDERS_SQL = CLEANED_TABLES_SQL + (
     "SELECT row_ord, order_id, reject_reason FROM order_tags WHERE reject_reason IS NOT NULL")
-QUALITY_REPORT_SQL = CLEANED_TABLES_SQL + """
+QUALITY_COUNTERS_SELECT = """
 SELECT 'customers' AS table_name, 'duplicate_customers_removed' AS metric,
        CAST((SELECT count(*) FROM raw_customers) - (SELECT count(*) FROM clean_customers) AS BIGINT) AS value
 UNION ALL SELECT 'customers', 'missing_regions_filled',
@@ -230,3 +234,4 @@ UNION ALL SELECT 'orders', 'invalid_quantity_rows_dropped', CAST(count(*) FILTER
 UNION ALL SELECT 'orders', 'missing_amount_rows_dropped', CAST(count(*) FILTER (WHERE reject_reason = 'missing_amount') AS BIGINT) FROM order_tags
 UNION ALL SELECT 'orders', 'orphaned_orders_dropped', CAST(count(*) FILTER (WHERE reject_reason = 'orphan') AS BIGINT) FROM order_tags
 """
+QUALITY_REPORT_SQL = CLEANED_TABLES_SQL + QUALITY_COUNTERS_SELECT

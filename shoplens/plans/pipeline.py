@@ -103,3 +103,25 @@ def write_customer_summary(spark: SparkSession, cleaned_dir: str, out_path: str)
     cust, _, orders = cleaned(spark, cleaned_dir)
     customers.customer_summary(cust, orders, customers.rfm_analysis(orders)).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+# Reference statements in DuckDB SQL, continuing cleaning.CLEANED_TABLES_SQL: the figures the
+# loading, report and whole-run jobs return.
+LOAD_WAREHOUSE_SQL = """
+SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM clean_customers
+UNION ALL SELECT 'products', CAST(count(*) AS BIGINT) FROM clean_products
+UNION ALL SELECT 'orders', CAST(count(*) AS BIGINT) FROM cleaned_orders
+"""
+REPORT_COUNTS_SQL = """
+, dated AS (SELECT customer_id, year(order_date) * 12 + month(order_date) AS m FROM cleaned_orders WHERE order_date IS NOT NULL),
+firsts AS (SELECT customer_id, min(m) AS c FROM dated GROUP BY 1),
+cells AS (SELECT DISTINCT f.c, d.m - f.c AS k FROM dated d JOIN firsts f USING (customer_id)),
+rfm_n AS (SELECT count(DISTINCT customer_id) AS n FROM cleaned_orders WHERE order_date IS NOT NULL),
+report_counts AS (
+  SELECT 'monthly_revenue' AS report_name, CAST(count(DISTINCT coalesce(strftime(order_date, '%Y-%m'), '')) AS BIGINT) AS rows FROM cleaned_orders
+  UNION ALL SELECT 'top_products', CAST(least(10, count(DISTINCT o.product_id)) AS BIGINT)
+            FROM cleaned_orders o JOIN clean_products p USING (product_id) WHERE p.product_name IS NOT NULL AND p.category IS NOT NULL
+  UNION ALL SELECT 'rfm_segment_counts', CAST(count(DISTINCT segment) AS BIGINT) FROM rfm_analysis
+  UNION ALL SELECT 'cohort_retention', CAST(count(*) AS BIGINT) FROM cells
+)
+"""

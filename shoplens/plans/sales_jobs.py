@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cleaning, cohorts, customers, sales
+from shoplens.operators import approx, cleaning, cohorts, customers, generate, sales
 from shoplens.sources.tables import read_raw_sales
 
 
@@ -51,12 +51,6 @@ def quality_report_job(spark, data_dir):
     return cleaning.quality_report(*read_raw_sales(spark, data_dir))
 
 
-def reject_orders_job(spark, data_dir):
-    raw_c, raw_p, raw_o = read_raw_sales(spark, data_dir)
-    tagged = cleaning.tag_orders(raw_o, cleaning.clean_customers(raw_c), cleaning.clean_products(raw_p))
-    return cleaning.reject_orders(tagged).select("row_ord", "order_id", "reject_reason")
-
-
 def monthly_revenue_job(spark, data_dir):
     return sales.monthly_revenue(clean_tables(spark, data_dir).orders)
 
@@ -140,3 +134,21 @@ def cohort_revenue_job(spark, data_dir):
 
 def new_returning_customers_job(spark, data_dir):
     return cohorts.new_returning_customers(clean_tables(spark, data_dir).orders)
+
+
+def approx_monthly_active_customers_job(spark, data_dir):
+    return approx.approx_monthly_active_customers(clean_tables(spark, data_dir).orders)
+
+
+def approx_cohort_counts_job(spark, data_dir):
+    return approx.approx_cohort_counts(clean_tables(spark, data_dir).orders)
+
+
+def approx_rfm_scores_job(spark, data_dir):
+    return approx.approx_rfm_scores(clean_tables(spark, data_dir).orders)
+
+
+def generate_orders_job(spark, data_dir) -> DataFrame:
+    """Synthetic raw orders over the cleaned customers and products of ``data_dir`` (default sizes, seed 42)."""
+    raw_c, raw_p, _ = read_raw_sales(spark, data_dir)
+    return generate.generate_orders(spark, cleaning.clean_customers(raw_c), cleaning.clean_products(raw_p))

@@ -8,11 +8,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from shoplens.operators import approx, cleaning, generate
 from shoplens.plans import analyst_sql, pipeline
-from shoplens.plans.sales_jobs import clean_tables
 from shoplens.session import work_path
 from shoplens.sources.tables import read_raw_sales
 from shoplens.sources.warehouse import load_warehouse, register_warehouse, run_query
@@ -101,19 +99,7 @@ def run_query_job(spark, data_dir):
     return run_query(spark, analyst_sql.statement("category_region_revenue"))
 
 
-def approx_monthly_active_customers_job(spark, data_dir):
-    return approx.approx_monthly_active_customers(clean_tables(spark, data_dir).orders)
-
-
-def approx_cohort_counts_job(spark, data_dir):
-    return approx.approx_cohort_counts(clean_tables(spark, data_dir).orders)
-
-
-def approx_rfm_scores_job(spark, data_dir):
-    return approx.approx_rfm_scores(clean_tables(spark, data_dir).orders)
-
-
-def generate_orders_job(spark, data_dir) -> DataFrame:
-    """Synthetic raw orders over the cleaned customers and products of ``data_dir`` (default sizes, seed 42)."""
-    raw_c, raw_p, _ = read_raw_sales(spark, data_dir)
-    return generate.generate_orders(spark, cleaning.clean_customers(raw_c), cleaning.clean_products(raw_p))
+def reject_orders_job(spark, data_dir):
+    """The quarantined raw order rows (all raw columns are written; row_ord, order_id and reason returned)."""
+    return (spark.read.parquet(f"{cleaned_dir(spark, data_dir)}/quarantine")
+            .select("row_ord", "order_id", "reject_reason"))
