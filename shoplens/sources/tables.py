@@ -49,9 +49,22 @@ def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     return df.select(*exprs)
 
 
+def spread(df: DataFrame, key: str = "row_ord") -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan yields fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is left alone; a table stored as a few unsplittable
+    files (one Parquet row group each) would otherwise run every step before the first shuffle
+    in a handful of tasks. Partitioning on the unique ``row_ord`` is even and deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table (``raw_customers``, ``raw_products``, ``raw_orders``, ``listings``)."""
-    return conform(spark.read.parquet(data_path(data_dir, name)), RAW_SCHEMAS[name])
+    return conform(spread(spark.read.parquet(data_path(data_dir, name))), RAW_SCHEMAS[name])
 
 
 def read_raw_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -6,13 +6,13 @@ batch by ``ingested_at`` then ``row_ord``) never changes the table, even if its
 rejected; a new order_id is checked and typed by the cleaning rules and inserted unless it is an
 orphan.
 
-Layout under ``table_dir``: ``orders/batch_date=D`` (inserted rows), ``seen/batch_date=D``
-(first-seen order_ids, accepted or not) and ``applied/batch_date=D`` (one marker row per applied
-batch, written last). A run applies every pending batch up to ``through``: because batches are
-ordered by arrival time, merging a run of consecutive batches at once gives the same table as
-merging them one by one, in one set of Spark jobs instead of one per day. Each pending date's
-partitions are overwritten (dynamic partition overwrite), so a run interrupted before its markers
-were written is simply redone, and applied batches are never touched again.
+A merge run applies every pending batch up to ``through``. Because batches are ordered by arrival
+time, merging a run of consecutive batches at once gives the same table as merging them one by
+one, in one set of Spark jobs instead of one per day. Each run writes one folder per table,
+``orders/run=K`` (inserted rows) and ``seen/run=K`` (first-seen order_ids, accepted or not), both
+carrying ``batch_date``, and commits by writing ``applied/run=K`` last. Readers use committed
+runs only: a run interrupted before its commit is ignored, and running again over the same
+pending batches overwrites the same folders, so reruns and restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
@@ -26,23 +26,34 @@ from shoplens.streaming.arrivals import accept, first_arrivals
 
 
 def batch_date(col: F.Column) -> F.Column:
-    """UTC calendar date of an instant."""
+    """UTC calendar date of an instant, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(hpath) else None
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _committed(spark: SparkSession, table_dir: str) -> tuple[list[str], list[dt.date]]:
+    """Committed run keys and the batch dates they applied (one row per applied day)."""
+    if not _exists(spark, f"{table_dir}/applied"):
+        return [], []
+    rows = spark.read.parquet(f"{table_dir}/applied").select("run", "batch_date").collect()
+    return sorted({str(r[0]) for r in rows}), sorted({r[1] for r in rows})
 
 
 def applied_batches(spark: SparkSession, table_dir: str) -> list[dt.date]:
     """Dates of the batches already merged."""
-    applied = _read_or_none(spark, f"{table_dir}/applied")
-    if applied is None:
-        return []
-    return sorted(r[0] for r in applied.select("batch_date").distinct().collect())
+    return _committed(spark, table_dir)[1]
+
+
+def _committed_rows(spark: SparkSession, table_dir: str, name: str, runs: list[str]) -> DataFrame | None:
+    if not runs or not _exists(spark, f"{table_dir}/{name}"):
+        return None
+    df = spark.read.parquet(f"{table_dir}/{name}")
+    return df.filter(F.col("run").cast("string").isin(runs)).drop("run")
 
 
 def merge_order_batches(spark: SparkSession, raw_orders: DataFrame, customers: DataFrame, products: DataFrame,
@@ -53,40 +64,34 @@ def merge_order_batches(spark: SparkSession, raw_orders: DataFrame, customers: D
     the cluster.
     """
     dated = raw_orders.withColumn("batch_date", batch_date(F.col("ingested_at")))
-    done = set(applied_batches(spark, table_dir))
-    last_done = max(done) if done else None
+    runs, done = _committed(spark, table_dir)
     all_dates = sorted(r[0] for r in dated.select("batch_date").distinct().collect())
-    pending = [d for d in all_dates if d not in done and (through is None or d <= through)]
-    if last_done is not None and any(d < last_done for d in pending):
+    pending = [d for d in all_dates if d not in set(done) and (through is None or d <= through)]
+    if done and any(d < max(done) for d in pending):
         raise RuntimeError("a batch older than an applied one arrived; batches must be merged in date order")
     if not pending:
         return []
-    rows = dated.filter(F.col("batch_date").isin(pending))
-    firsts = first_arrivals(rows)
-    seen = _read_or_none(spark, f"{table_dir}/seen")
+    run = f"{pending[0]:%Y%m%d}-{pending[-1]:%Y%m%d}"
+    firsts = first_arrivals(dated.filter(F.col("batch_date").isin(pending)))
+    seen = _committed_rows(spark, table_dir, "seen", runs)
     if seen is not None:
-        firsts = firsts.join(seen.filter(~F.col("batch_date").isin(pending)).select("order_id"),
-                             "order_id", "left_anti")
+        firsts = firsts.join(seen.select("order_id"), "order_id", "left_anti")
     firsts = firsts.persist()
     try:
         accepted = accept(firsts, customers, products, keep=["batch_date"])
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        # Contiguous (date, order_id) ranges per task: few files per date when catching up on
-        # many days, while one large day can still spread over several tasks.
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        accepted = accepted.repartitionByRange(parts, "batch_date", "order_id")
-        (accepted.write.mode("overwrite").options(**writer_opts).partitionBy("batch_date")
-         .parquet(f"{table_dir}/orders"))
-        (firsts.select("order_id", "batch_date").repartitionByRange(parts, "batch_date", "order_id").write.mode("overwrite").options(**writer_opts)
-         .partitionBy("batch_date").parquet(f"{table_dir}/seen"))
+        accepted.write.mode("overwrite").parquet(f"{table_dir}/orders/run={run}")
+        firsts.select("order_id", "batch_date").write.mode("overwrite").parquet(f"{table_dir}/seen/run={run}")
     finally:
         firsts.unpersist()
-    markers = rows.select("batch_date").distinct().withColumn("applied", F.lit(True)).coalesce(1)
-    markers.write.mode("overwrite").options(partitionOverwriteMode="dynamic").partitionBy("batch_date") \
-        .parquet(f"{table_dir}/applied")
+    markers = dated.filter(F.col("batch_date").isin(pending)).select("batch_date").distinct().coalesce(1)
+    markers.write.mode("overwrite").parquet(f"{table_dir}/applied/run={run}")
     return pending
 
 
 def merged_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The cleaned orders table built by the merges."""
-    return spark.read.parquet(f"{table_dir}/orders").drop("batch_date")
+    """The cleaned orders table built by the committed merges."""
+    runs, _ = _committed(spark, table_dir)
+    rows = _committed_rows(spark, table_dir, "orders", runs)
+    if rows is None:
+        raise FileNotFoundError(f"no merged batches under {table_dir}")
+    return rows.drop("batch_date")

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.tables import RAW_SCHEMAS, conform, ddl
+from shoplens.sources.tables import RAW_SCHEMAS, conform, ddl, spread
 from shoplens.streaming.arrivals import (
     accept, customer_partials, first_arrivals, fold_customer_partials, fold_month_partials, month_partials,
 )
@@ -61,7 +61,7 @@ def process_batch(batch: DataFrame, batch_id: int, customers: DataFrame, product
                   paths: OrderStreamPaths) -> None:
     """Apply one micro-batch; safe to run again for the same batch_id."""
     spark = batch.sparkSession
-    rows = conform(batch, RAW_SCHEMAS["raw_orders"])
+    rows = conform(spread(batch), RAW_SCHEMAS["raw_orders"])
     firsts = first_arrivals(rows)
     seen = _earlier(spark, paths.table("seen"), batch_id)
     if seen is not None:
