@@ -14,6 +14,7 @@ from shoplens.functions.dates import parse_iso_date
 from shoplens.functions.numbers import round_half_even, strict_number
 from shoplens.functions.text import strip_ws, title_case
 from shoplens.operators.dedup import flag_first, keep_first
+from shoplens.operators.joins import lookup_join
 
 CUSTOMER_COLUMNS = ["customer_id", "name", "region", "join_date"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "unit_price"]
@@ -65,8 +66,8 @@ def tag_orders(raw: DataFrame, customers: DataFrame | None = None,
     """Raw order rows plus ``reject_reason``: the first cleaning rule that removes the row, else null.
 
     With cleaned ``customers`` and ``products`` the orphan rule is applied too (exact id equality,
-    null never matches). The id lookups are shuffle joins; AQE splits the partition of a hot
-    customer or product.
+    null never matches). The id lookups are hot-key-safe joins (a wholesale customer or a
+    best-selling product is split over several tasks).
     """
     tagged = flag_first(raw, ["order_id"])
     reason = (F.when(~F.col("is_first"), F.lit("duplicate"))
@@ -74,13 +75,13 @@ def tag_orders(raw: DataFrame, customers: DataFrame | None = None,
               .when(F.col("total_amount").isNull(), F.lit("missing_amount")))
     if customers is None or products is None:
         return tagged.withColumn("reject_reason", reason).drop("is_first")
-    cust = customers.select(F.col("customer_id").alias("_cust"), F.lit(True).alias("_cust_ok"))
-    prod = products.select(F.col("product_id").alias("_prod"), F.lit(True).alias("_prod_ok"))
-    joined = (tagged.join(cust, tagged["customer_id"] == cust["_cust"], "left")
-              .join(prod, F.col("product_id") == prod["_prod"], "left"))
+    cust = customers.select("customer_id", F.lit(True).alias("_cust_ok"))
+    prod = products.select("product_id", F.lit(True).alias("_prod_ok"))
+    joined = lookup_join(lookup_join(tagged, cust, "customer_id", "left", spread=["row_ord"]),
+                         prod, "product_id", "left", spread=["row_ord"])
     orphan = F.col("_cust_ok").isNull() | F.col("_prod_ok").isNull()
     return (joined.withColumn("reject_reason", reason.when(orphan, F.lit("orphan")))
-            .drop("is_first", "_cust", "_cust_ok", "_prod", "_prod_ok"))
+            .drop("is_first", "_cust_ok", "_prod_ok"))
 
 
 def typed_orders(kept: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

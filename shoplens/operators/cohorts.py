@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import index_label, month_index, month_label
 from shoplens.functions.numbers import money_sum, round_half_even
+from shoplens.operators.joins import lookup_join
 
 
 def customer_months(orders: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def assign_cohorts(orders: DataFrame) -> DataFrame:
     """Each dated order with its month, its customer's cohort month and the calendar months between."""
     dated = orders.filter(F.col("order_date").isNotNull())
     cohort = dated.groupBy("customer_id").agg(F.min(month_index(F.col("order_date"))).alias("cohort_idx"))
-    tagged = dated.join(cohort, "customer_id")
+    tagged = lookup_join(dated, cohort, "customer_id", spread=["order_id"])
     order_idx = month_index(F.col("order_date"))
     return tagged.select(
         "order_id", "customer_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import cents, money_sum, round_half_even
+from shoplens.operators.joins import lookup_join
 
 
 def _money(col: str) -> F.Column:
@@ -74,16 +75,17 @@ def revenue_by_region(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def enriched_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every cleaned order with its product's name, category and price and its customer's name and region."""
-    return (orders
-            .join(products.select("product_id", "product_name", "category", "unit_price"), "product_id")
-            .join(customers.select("customer_id", "name", "region"), "customer_id")
+    with_product = lookup_join(orders, products.select("product_id", "product_name", "category", "unit_price"),
+                               "product_id", spread=["order_id"])
+    return (lookup_join(with_product, customers.select("customer_id", "name", "region"), "customer_id",
+                        spread=["order_id"])
             .select("order_id", "customer_id", "order_date", "product_id", "quantity", "total_amount",
                     "product_name", "category", "unit_price", "name", "region"))
 
 
 def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Expected amount (quantity x unit price, half to even) and whether the charged amount matches to the cent."""
-    joined = orders.join(products.select("product_id", "unit_price"), "product_id")
+    joined = lookup_join(orders, products.select("product_id", "unit_price"), "product_id", spread=["order_id"])
     expected = round_half_even(F.col("quantity") * F.col("unit_price"), 2)
     return joined.select(
         "order_id", "quantity", "unit_price", "total_amount",
