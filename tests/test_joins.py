@@ -28,7 +28,7 @@ def test_salted_lookup_equals_plain_join(spark):
     for how in ("inner", "left", "left_semi"):
         got = lookup_join(fact, lookup, "key", how, spread=["row_ord"], hot_rows=1000)
         plain = fact.join(lookup, "key", how)
-        assert sorted(map(tuple, got.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+        assert sorted(map(repr, got.select(*plain.columns).collect())) == sorted(map(repr, plain.collect()))
 
 
 def test_hot_key_rows_spread_over_tasks(spark):
