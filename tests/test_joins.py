@@ -33,7 +33,19 @@ def test_salted_lookup_equals_plain_join(spark):
 
 def test_hot_key_rows_spread_over_tasks(spark):
     fact, lookup = skewed_tables(spark)
-    got = lookup_join(fact, lookup, "key", spread=["row_ord"], hot_rows=1000)
-    per_task = (got.filter(F.col("key") == "K0").groupBy(F.spark_partition_id().alias("p")).count().collect())
-    assert len(per_task) > 1
-    assert "Generate" in got._jdf.queryExecution().executedPlan().toString()
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = lookup_join(fact, lookup, "key", spread=["row_ord"], hot_rows=1000)
+        tasks = got.filter(F.col("key") == "K0").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert tasks > 1
+        assert "Generate" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
