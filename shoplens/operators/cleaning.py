@@ -14,7 +14,7 @@ from shoplens.functions.dates import parse_iso_date
 from shoplens.functions.numbers import round_half_even, strict_number
 from shoplens.functions.text import strip_ws, title_case
 from shoplens.operators.dedup import flag_first, keep_first
-from shoplens.operators.joins import lookup_join
+from shoplens.operators.joins import hot_keys, lookup_join
 
 CUSTOMER_COLUMNS = ["customer_id", "name", "region", "join_date"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "unit_price"]
@@ -77,8 +77,10 @@ def tag_orders(raw: DataFrame, customers: DataFrame | None = None,
         return tagged.withColumn("reject_reason", reason).drop("is_first")
     cust = customers.select("customer_id", F.lit(True).alias("_cust_ok"))
     prod = products.select("product_id", F.lit(True).alias("_prod_ok"))
-    joined = lookup_join(lookup_join(tagged, cust, "customer_id", "left", spread=["row_ord"]),
-                         prod, "product_id", "left", spread=["row_ord"])
+    # Hot ids are counted once on the raw key columns, not on the joined rows.
+    hot_cust, hot_prod = hot_keys(raw, "customer_id"), hot_keys(raw, "product_id")
+    joined = lookup_join(lookup_join(tagged, cust, "customer_id", "left", spread=["row_ord"], hot=hot_cust),
+                         prod, "product_id", "left", spread=["row_ord"], hot=hot_prod)
     orphan = F.col("_cust_ok").isNull() | F.col("_prod_ok").isNull()
     return (joined.withColumn("reject_reason", reason.when(orphan, F.lit("orphan")))
             .drop("is_first", "_cust_ok", "_prod_ok"))

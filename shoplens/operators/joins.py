@@ -30,24 +30,35 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(fact: DataFrame, key: str, hot_rows: int, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys of ``fact`` holding more than T rows, with the number of salts each is split into."""
-    counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = fact.agg(F.count(F.lit(1)).alias("_total"))
+def hot_keys(fact: DataFrame, key: str, hot_rows: int | None = None,
+             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys of ``fact`` holding more than T rows, with the number of salts each is split into.
+
+    Only the key column is read. Counting on a table that holds at least the rows to be joined
+    (such as the raw table they are cleaned from) is just as good: splitting is correct for any
+    number of salts, and the bound on the number of hot keys still holds.
+    """
+    if hot_rows is None:
+        hot_rows = hot_key_rows(fact.sparkSession)
+    counts = fact.select(key).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
     threshold = F.greatest(F.lit(float(hot_rows)), F.col("_total") / F.lit(float(max_hot_keys)))
     return (counts.crossJoin(F.broadcast(total)).filter(F.col("_n") > threshold)
             .select(key, F.ceil(F.col("_n") / threshold).cast("int").alias("_splits")))
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                spread: Sequence[str] | None = None, hot_rows: int | None = None) -> DataFrame:
+                spread: Sequence[str] | None = None, hot_rows: int | None = None,
+                hot: DataFrame | None = None) -> DataFrame:
     """Join ``fact`` to ``lookup`` (at most one row per key) on ``key``, splitting hot keys.
 
     ``how`` is ``inner``, ``left`` or ``left_semi``. ``spread`` names the fact columns hashed to
     choose a salt (default: all of them; a unique column such as ``row_ord`` spreads best).
+    ``hot`` may pass keys already found by :func:`hot_keys`, e.g. counted on the raw table.
     """
-    threshold = hot_rows if hot_rows is not None else hot_key_rows(fact.sparkSession)
-    hot = F.broadcast(hot_keys(fact, key, threshold))  # at most MAX_HOT_KEYS rows
+    if hot is None:
+        hot = hot_keys(fact, key, hot_rows)
+    hot = F.broadcast(hot)  # at most MAX_HOT_KEYS rows
     spread_cols = [F.col(c) for c in (spread or fact.columns)]
     salted_fact = (fact.join(hot, key, "left")
                    .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import cents, money_sum, round_half_even
-from shoplens.operators.joins import lookup_join
+from shoplens.operators.joins import hot_keys, lookup_join
 
 
 def _money(col: str) -> F.Column:
@@ -78,7 +78,7 @@ def enriched_orders(orders: DataFrame, products: DataFrame, customers: DataFrame
     with_product = lookup_join(orders, products.select("product_id", "product_name", "category", "unit_price"),
                                "product_id", spread=["order_id"])
     return (lookup_join(with_product, customers.select("customer_id", "name", "region"), "customer_id",
-                        spread=["order_id"])
+                        spread=["order_id"], hot=hot_keys(orders, "customer_id"))
             .select("order_id", "customer_id", "order_date", "product_id", "quantity", "total_amount",
                     "product_name", "category", "unit_price", "name", "region"))
 

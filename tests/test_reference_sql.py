@@ -66,3 +66,14 @@ def test_stream_reference_statement_on_odd(spark, data_root, scratch):
     assert_same_rows(order_stream.stream_orders(spark, paths).select(
         "order_id", "customer_id", "order_date", "product_id", "quantity", "total_amount"),
         data_dir, C + arrivals.STREAM_CLEAN_ORDERS_SQL)
+
+
+@pytest.mark.parametrize("job", ["drop_orphans_job", "quality_report_job", "price_orders_job", "assign_cohorts_job"])
+def test_jobs_with_hot_keys_split(spark, data_root, job):
+    """The wholesale customer and the best-selling products are split over several salts."""
+    data_dir = os.path.join(data_root, "sf0.01")
+    spark.conf.set("shoplens.skew.hotKeyRows", "500")
+    try:
+        assert_same_rows(getattr(sales_jobs, job)(spark, data_dir), data_dir, CASES[job])
+    finally:
+        spark.conf.unset("shoplens.skew.hotKeyRows")
