@@ -11,9 +11,10 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from shoplens.plans import analyst_sql, pipeline
+from shoplens.plans.sales_jobs import clean_tables
 from shoplens.session import work_path
 from shoplens.sources.tables import read_raw_sales
-from shoplens.sources.warehouse import load_warehouse, register_warehouse, run_query
+from shoplens.sources.warehouse import load_warehouse, run_query
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -29,13 +30,6 @@ def cleaned_dir(spark: SparkSession, data_dir: str) -> str:
     return out
 
 
-def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
-    """Clean and load the warehouse for ``data_dir``; the tables are registered for SQL."""
-    out = output_dir(spark, "warehouse", data_dir)
-    load_warehouse(spark, cleaned_dir(spark, data_dir), out)
-    return out
-
-
 def clean_raw_tables_job(spark, data_dir):
     return pipeline.clean_raw_tables(spark, *read_raw_sales(spark, data_dir),
                                      output_dir(spark, "clean_raw_tables", data_dir))
@@ -65,7 +59,15 @@ def customer_summary_job(spark, data_dir):
 
 
 def _warehouse(spark, data_dir):
-    register_warehouse(spark, warehouse_dir(spark, data_dir))
+    """Register the folder's cleaned tables as ``customers``, ``products`` and ``orders``.
+
+    The analyst statements query the cleaned tables; registering the lazy cleaning plans lets
+    Spark plan cleaning and query together instead of writing and rereading a copy first.
+    """
+    tables = clean_tables(spark, data_dir)
+    tables.customers.createOrReplaceTempView("customers")
+    tables.products.createOrReplaceTempView("products")
+    tables.orders.createOrReplaceTempView("orders")
 
 
 def sql_monthly_revenue_job(spark, data_dir):
