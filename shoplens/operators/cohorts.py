@@ -25,11 +25,14 @@ def customer_months(orders: DataFrame) -> DataFrame:
     return months.withColumn("cohort_idx", first)
 
 
-def assign_cohorts(orders: DataFrame) -> DataFrame:
-    """Each dated order with its month, its customer's cohort month and the calendar months between."""
+def assign_cohorts(orders: DataFrame, hot_customers: DataFrame | None = None) -> DataFrame:
+    """Each dated order with its month, its customer's cohort month and the calendar months between.
+
+    ``hot_customers`` may pass hot ids counted elsewhere (e.g. on raw orders).
+    """
     dated = orders.filter(F.col("order_date").isNotNull())
     cohort = dated.groupBy("customer_id").agg(F.min(month_index(F.col("order_date"))).alias("cohort_idx"))
-    tagged = lookup_join(dated, cohort, "customer_id", spread=["order_id"])
+    tagged = lookup_join(dated, cohort, "customer_id", spread=["order_id"], hot=hot_customers)
     order_idx = month_index(F.col("order_date"))
     return tagged.select(
         "order_id", "customer_id",

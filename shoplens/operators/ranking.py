@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,13 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank
 
     With ``total_col`` the number of rows n is added as well.
     """
-    sorted_rows = cut_lineage(df.orderBy(*order_by).withColumn("_pos", F.monotonically_increasing_id()))
+    # The range partitioner samples its input before the shuffle reads it; keep the input so the
+    # plan above it runs once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sorted_rows = cut_lineage(source.orderBy(*order_by).withColumn("_pos", F.monotonically_increasing_id()))
+    finally:
+        source.unpersist()
     part = F.shiftright(F.col("_pos"), _POS_BITS)
     sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: the running sum needs no partitioning.

@@ -73,19 +73,26 @@ def revenue_by_region(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .orderBy(F.desc("revenue"), F.asc("region")))
 
 
-def enriched_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every cleaned order with its product's name, category and price and its customer's name and region."""
+def enriched_orders(orders: DataFrame, products: DataFrame, customers: DataFrame,
+                    hot_products: DataFrame | None = None, hot_customers: DataFrame | None = None) -> DataFrame:
+    """Every cleaned order with its product's name, category and price and its customer's name and region.
+
+    ``hot_products`` / ``hot_customers`` may pass hot ids counted elsewhere (e.g. on raw orders).
+    """
     with_product = lookup_join(orders, products.select("product_id", "product_name", "category", "unit_price"),
-                               "product_id", spread=["order_id"])
+                               "product_id", spread=["order_id"],
+                               hot=hot_products if hot_products is not None else hot_keys(orders, "product_id"))
     return (lookup_join(with_product, customers.select("customer_id", "name", "region"), "customer_id",
-                        spread=["order_id"], hot=hot_keys(orders, "customer_id"))
+                        spread=["order_id"],
+                        hot=hot_customers if hot_customers is not None else hot_keys(orders, "customer_id"))
             .select("order_id", "customer_id", "order_date", "product_id", "quantity", "total_amount",
                     "product_name", "category", "unit_price", "name", "region"))
 
 
-def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
+def price_orders(orders: DataFrame, products: DataFrame, hot_products: DataFrame | None = None) -> DataFrame:
     """Expected amount (quantity x unit price, half to even) and whether the charged amount matches to the cent."""
-    joined = lookup_join(orders, products.select("product_id", "unit_price"), "product_id", spread=["order_id"])
+    joined = lookup_join(orders, products.select("product_id", "unit_price"), "product_id", spread=["order_id"],
+                         hot=hot_products)
     expected = round_half_even(F.col("quantity") * F.col("unit_price"), 2)
     return joined.select(
         "order_id", "quantity", "unit_price", "total_amount",

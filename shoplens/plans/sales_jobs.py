@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approx, cleaning, cohorts, customers, generate, sales
+from shoplens.operators.joins import hot_keys
 from shoplens.sources.tables import read_raw_sales
 
 
@@ -19,6 +20,11 @@ class CleanTables:
     customers: DataFrame
     products: DataFrame
     orders: DataFrame
+    raw_orders: DataFrame
+
+    def hot(self, key: str) -> DataFrame:
+        """Hot ids of ``key`` counted on the raw orders (a superset of the cleaned orders)."""
+        return hot_keys(self.raw_orders, key)
 
 
 def clean_tables(spark: SparkSession, data_dir: str) -> CleanTables:
@@ -26,7 +32,7 @@ def clean_tables(spark: SparkSession, data_dir: str) -> CleanTables:
     raw_c, raw_p, raw_o = read_raw_sales(spark, data_dir)
     cust = cleaning.clean_customers(raw_c)
     prod = cleaning.clean_products(raw_p)
-    return CleanTables(cust, prod, cleaning.cleaned_orders(raw_o, cust, prod))
+    return CleanTables(cust, prod, cleaning.cleaned_orders(raw_o, cust, prod), raw_o)
 
 
 def clean_customers_job(spark, data_dir):
@@ -72,7 +78,7 @@ def revenue_by_region_job(spark, data_dir):
 
 def price_orders_job(spark, data_dir):
     t = clean_tables(spark, data_dir)
-    return sales.price_orders(t.orders, t.products)
+    return sales.price_orders(t.orders, t.products, t.hot("product_id"))
 
 
 def region_monthly_revenue_job(spark, data_dir):
@@ -117,7 +123,8 @@ def segment_by_region_job(spark, data_dir):
 
 
 def assign_cohorts_job(spark, data_dir):
-    return cohorts.assign_cohorts(clean_tables(spark, data_dir).orders)
+    t = clean_tables(spark, data_dir)
+    return cohorts.assign_cohorts(t.orders, t.hot("customer_id"))
 
 
 def cohort_counts_job(spark, data_dir):

@@ -10,6 +10,7 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from shoplens.operators import cleaning, customers, sales
 from shoplens.plans import analyst_sql, pipeline
 from shoplens.plans.sales_jobs import clean_tables
 from shoplens.session import work_path
@@ -49,13 +50,21 @@ def run_all_job(spark, data_dir):
 
 
 def enriched_orders_job(spark, data_dir):
-    return pipeline.write_enriched_orders(spark, cleaned_dir(spark, data_dir),
-                                          output_dir(spark, "enriched_orders", data_dir))
+    """Write the wide order table from the folder's raw tables and return it."""
+    t = clean_tables(spark, data_dir)
+    out = output_dir(spark, "enriched_orders", data_dir)
+    sales.enriched_orders(t.orders, t.products, t.customers, t.hot("product_id"), t.hot("customer_id")) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def customer_summary_job(spark, data_dir):
-    return pipeline.write_customer_summary(spark, cleaned_dir(spark, data_dir),
-                                           output_dir(spark, "customer_summary", data_dir))
+    """Write one profile row per customer from the folder's raw tables and return it."""
+    t = clean_tables(spark, data_dir)
+    out = output_dir(spark, "customer_summary", data_dir)
+    customers.customer_summary(t.customers, t.orders, customers.rfm_analysis(t.orders)) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def _warehouse(spark, data_dir):
@@ -102,6 +111,9 @@ def run_query_job(spark, data_dir):
 
 
 def reject_orders_job(spark, data_dir):
-    """The quarantined raw order rows (all raw columns are written; row_ord, order_id and reason returned)."""
-    return (spark.read.parquet(f"{cleaned_dir(spark, data_dir)}/quarantine")
-            .select("row_ord", "order_id", "reject_reason"))
+    """Write the quarantine table (all raw columns and the reason) and return row_ord, order_id, reason."""
+    raw_c, raw_p, raw_o = read_raw_sales(spark, data_dir)
+    tagged = cleaning.tag_orders(raw_o, cleaning.clean_customers(raw_c), cleaning.clean_products(raw_p))
+    out = output_dir(spark, "quarantine", data_dir)
+    cleaning.reject_orders(tagged).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("row_ord", "order_id", "reject_reason")

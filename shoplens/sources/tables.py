@@ -62,9 +62,18 @@ def spread(df: DataFrame, key: str = "row_ord") -> DataFrame:
     return df.repartition(cores, key)
 
 
+FACT_TABLES = {"raw_orders", "listings"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table (``raw_customers``, ``raw_products``, ``raw_orders``, ``listings``)."""
-    return conform(spread(spark.read.parquet(data_path(data_dir, name))), RAW_SCHEMAS[name])
+    """Read a raw table (``raw_customers``, ``raw_products``, ``raw_orders``, ``listings``).
+
+    The fact tables (orders, listings) are spread over the cluster when stored in few splits.
+    """
+    df = spark.read.parquet(data_path(data_dir, name))
+    if name in FACT_TABLES:
+        df = spread(df)
+    return conform(df, RAW_SCHEMAS[name])
 
 
 def read_raw_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
