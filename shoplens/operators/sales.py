@@ -153,6 +153,53 @@ def customer_lifetime_value(orders: DataFrame, customers: DataFrame, n: int = 10
                       F.col("revenue").cast("double").alias("lifetime_value"))
 
 
+
+def weekly_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue and orders per ISO week (identified by its Monday) of dated orders, ascending."""
+    agg = (orders.filter(F.col("order_date").isNotNull())
+           .groupBy(F.date_trunc("week", F.col("order_date")).cast("date").alias("week_start"))
+           .agg(money_sum(F.col("total_amount")).alias("revenue"), F.count("order_id").alias("orders")))
+    return agg.select("week_start", _money("revenue"), "orders").orderBy("week_start")
+
+
+def category_region_revenue(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue and orders per (product category, customer region); null categories left out.
+
+    Orders are reduced per (customer, product) first, so each join sees at most one row per pair.
+    """
+    pairs = orders.groupBy("customer_id", "product_id").agg(
+        money_sum(F.col("total_amount")).alias("revenue"), F.count("order_id").alias("orders"))
+    joined = (pairs.join(products.filter(F.col("category").isNotNull()).select("product_id", "category"), "product_id")
+              .join(customers.select("customer_id", "region"), "customer_id"))
+    agg = joined.groupBy("category", "region").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+    return (agg.select("category", "region", _money("revenue"), F.col("orders").cast("bigint").alias("orders"))
+            .orderBy(F.desc("revenue"), "category", "region"))
+
+
+def amount_mismatch_by_product_month(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per (product, month) of dated orders: orders, orders charged other than quantity x unit price,
+    and the net difference charged (promotions and refunds are negative).
+
+    Orders are first reduced per (product, month, quantity, amount): a best-selling product
+    collapses to its distinct quantity/amount pairs before the price lookup.
+    """
+    cells = (orders.filter(F.col("order_date").isNotNull())
+             .groupBy("product_id", month_label(F.col("order_date")).alias("month"), "quantity", "total_amount")
+             .agg(F.count("order_id").alias("orders")))
+    priced = cells.join(products.filter(F.col("unit_price").isNotNull()).select("product_id", "unit_price"),
+                        "product_id")
+    expected = cents(round_half_even(F.col("quantity") * F.col("unit_price"), 2))
+    diff = cents(F.col("total_amount")) - expected
+    agg = priced.groupBy("product_id", "month").agg(
+        F.sum("orders").alias("orders"),
+        F.sum(F.when(diff != 0, F.col("orders")).otherwise(0)).alias("mismatched_orders"),
+        F.sum(diff * F.col("orders")).alias("difference"))
+    return (agg.select("product_id", "month", F.col("orders").cast("bigint").alias("orders"),
+                       F.col("mismatched_orders").cast("bigint").alias("mismatched_orders"),
+                       F.col("difference").cast("double").alias("difference"))
+            .orderBy("product_id", "month"))
+
+
 # Reference statements in DuckDB SQL; each continues cleaning.CLEANED_TABLES_SQL.
 MONTHLY_REVENUE_SQL = """
 SELECT strftime(order_date, '%Y-%m') AS month, CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
@@ -211,3 +258,24 @@ SELECT region, CAST(rank AS INT) AS rank, product_id, revenue, units_sold FROM (
   FROM cleaned_orders o JOIN clean_customers c USING (customer_id) GROUP BY 1, 2)
 WHERE rank <= 10 ORDER BY region, rank
 """
+WEEKLY_REVENUE_SQL = """
+SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start,
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM cleaned_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+CATEGORY_REGION_REVENUE_SQL = """
+SELECT p.category, c.region, CAST(sum(CAST(o.total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders
+FROM cleaned_orders o JOIN clean_products p USING (product_id) JOIN clean_customers c USING (customer_id)
+WHERE p.category IS NOT NULL GROUP BY 1, 2 ORDER BY revenue DESC, 1, 2
+"""
+AMOUNT_MISMATCH_BY_PRODUCT_MONTH_SQL = """
+, priced AS (
+  SELECT o.product_id, strftime(o.order_date, '%Y-%m') AS month, o.order_id,
+         CAST(o.total_amount AS DECIMAL(18,2)) - CAST(round_even(o.quantity * p.unit_price * 100, 0) / 100 AS DECIMAL(18,2)) AS diff
+  FROM cleaned_orders o JOIN clean_products p USING (product_id)
+  WHERE o.order_date IS NOT NULL AND p.unit_price IS NOT NULL)
+SELECT product_id, month, CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE diff <> 0) AS BIGINT) AS mismatched_orders,
+       CAST(sum(diff) AS DOUBLE) AS difference
+FROM priced GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -96,6 +96,20 @@ def top_products_by_region_job(spark, data_dir):
     return sales.top_products_by_region(t.orders, t.customers)
 
 
+def weekly_revenue_job(spark, data_dir):
+    return sales.weekly_revenue(clean_tables(spark, data_dir).orders)
+
+
+def category_region_revenue_job(spark, data_dir):
+    t = clean_tables(spark, data_dir)
+    return sales.category_region_revenue(t.orders, t.products, t.customers)
+
+
+def amount_mismatch_by_product_month_job(spark, data_dir):
+    t = clean_tables(spark, data_dir)
+    return sales.amount_mismatch_by_product_month(t.orders, t.products)
+
+
 def rfm_metrics_job(spark, data_dir):
     return customers.rfm_metrics(clean_tables(spark, data_dir).orders)
 

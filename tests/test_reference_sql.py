@@ -35,6 +35,9 @@ CASES = {
     "cohort_retention_job": C + cohorts.COHORT_RETENTION_SQL,
     "cohort_revenue_job": C + cohorts.COHORT_REVENUE_SQL,
     "new_returning_customers_job": C + cohorts.NEW_RETURNING_CUSTOMERS_SQL,
+    "weekly_revenue_job": C + sales.WEEKLY_REVENUE_SQL,
+    "category_region_revenue_job": C + sales.CATEGORY_REGION_REVENUE_SQL,
+    "amount_mismatch_by_product_month_job": C + sales.AMOUNT_MISMATCH_BY_PRODUCT_MONTH_SQL,
 }
 LISTING_CASES = {n[:-4].lower() + "_job": getattr(listings, n)
                  for n in dir(listings) if n.endswith("_SQL") and n != "LISTINGS_SQL"}
