@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.ranking import global_rank
+
 # Text that spreadsheet-style CSV readers treat as a missing value (besides the empty field).
 NULL_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
                "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
@@ -29,8 +31,7 @@ def csv_scan(spark: SparkSession, path: str, columns: Sequence[str], multi_line:
     order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
                      F.monotonically_increasing_id())
     with_order = df.select(*cols, order.alias("_file_order"))
-    # Dense position from the file-order key; ranks the (path, block, id) key without a single-task window.
-    from shoplens.operators.ranking import global_rank
+    # Dense position from the file-order key, ranked without a single-task window.
     ranked = global_rank(with_order, [F.asc("_file_order")], "row_ord")
     return ranked.select((F.col("row_ord") - 1).alias("row_ord"), *columns)
 

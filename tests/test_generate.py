@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shoplens.operators import generate
 from tests.fixtures import CUSTOMERS, ORDERS, PRODUCTS
