@@ -29,12 +29,27 @@ ORDER_COUNTERS = {
 }
 
 
+def fill_missing(df: DataFrame, column: str, value) -> DataFrame:
+    """Replace nulls in ``column`` with ``value`` (count them with ``count_if(isnull)`` beforehand)."""
+    return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
+
+
+def drop_missing(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop rows with a null in any of ``columns``."""
+    return df.dropna(subset=columns)
+
+
+def drop_invalid_quantity(orders: DataFrame) -> DataFrame:
+    """Drop order rows with quantity <= 0, or a null quantity next to an amount."""
+    return orders.filter(~F.coalesce(_bad_quantity(), F.lit(False)))
+
+
 def _customer_columns(df: DataFrame) -> DataFrame:
     # The fill precedes the strip, so blank text becomes "" and only null becomes "Unknown".
-    return df.select(
+    return fill_missing(df, "region", "Unknown").select(
         "customer_id",
         strip_ws(F.col("name")).alias("name"),
-        title_case(strip_ws(F.coalesce(F.col("region"), F.lit("Unknown")))).alias("region"),
+        title_case(strip_ws(F.col("region"))).alias("region"),
         parse_iso_date(F.col("join_date"), "join_date").alias("join_date"),
     )
 

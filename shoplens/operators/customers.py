@@ -27,6 +27,12 @@ def segment_of(rfm_score: F.Column) -> F.Column:
     return expr.otherwise(F.lit(SEGMENT_OTHERWISE))
 
 
+def with_snapshot_date(per_customer: DataFrame, date_col: str = "last_order") -> DataFrame:
+    """Add ``snapshot``: the day after the latest ``date_col`` (a one-row aggregate, broadcast)."""
+    snapshot = per_customer.agg(F.date_add(F.max(date_col), 1).alias("snapshot"))
+    return per_customer.crossJoin(F.broadcast(snapshot))
+
+
 def rfm_metrics(orders: DataFrame) -> DataFrame:
     """Recency (days from last order to the day after the data's last order), frequency, monetary.
 
@@ -36,8 +42,7 @@ def rfm_metrics(orders: DataFrame) -> DataFrame:
                 .groupBy("customer_id")
                 .agg(F.max("order_date").alias("last_order"), F.count("order_id").alias("frequency"),
                      money_sum(F.col("total_amount")).alias("monetary")))
-    snapshot = per_cust.agg(F.date_add(F.max("last_order"), 1).alias("snapshot"))
-    return (per_cust.crossJoin(F.broadcast(snapshot))
+    return (with_snapshot_date(per_cust)
             .select("customer_id",
                     F.datediff(F.col("snapshot"), F.col("last_order")).cast("int").alias("recency"),
                     F.col("frequency").cast("bigint").alias("frequency"),
