@@ -75,3 +75,21 @@ def test_csv_round_trip_binds_by_name(spark, scratch):
     files.csv_sink(df, f"{scratch}/out")
     back = files.csv_scan(spark, f"{scratch}/out", ["row_ord", "customer_id", "name", "region"], add_row_ord=False)
     assert sorted(tuple(r)[1:] for r in back.collect()) == sorted(r[1:] for r in rows)
+
+
+def test_keep_first_across_csv_files(spark, scratch):
+    # Made-up export split over two files; the copy in the second file must lose.
+    folder = f"{scratch}/export"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write("customer_id,name,region,join_date\n")
+        fh.writelines(f"C{i},Name {i},north,2023-01-01\n" for i in range(500))
+    with open(f"{folder}/part-1.csv", "w", encoding="utf-8") as fh:
+        fh.write("customer_id,name,region,join_date\n")
+        fh.write("C7,Later Copy,south,2023-05-05\n")
+        fh.writelines(f"D{i},Other {i},east,2023-02-02\n" for i in range(300))
+    raw = files.csv_scan(spark, folder, ["customer_id", "name", "region", "join_date"])
+    assert sorted(r[0] for r in raw.select("row_ord").collect()) == list(range(801))
+    cleaned = {r["customer_id"]: r for r in cleaning.clean_customers(raw).collect()}
+    assert len(cleaned) == 800
+    assert (cleaned["C7"]["name"], cleaned["C7"]["region"]) == ("Name 7", "North")
