@@ -1,19 +1,21 @@
 """Cleaning raw orders as a stream, with running monthly and per-customer totals.
 
-One Structured Streaming query reads raw order files in arrival order. For micro-batch K the
-``foreachBatch`` handler
-
-1. keeps the first arrival of each order_id within the batch,
-2. drops order_ids already seen in batches before K (the ``seen`` table),
-3. accepts the rest by the cleaning rules and the orphan check against static customers and
-   products, and
-4. overwrites partition ``batch_id=K`` of ``orders``, ``month_partials``, ``customer_partials``
-   and ``seen``.
-
-Progress (source offsets, committed batches) lives in the query's checkpoint. A batch that is
-replayed after a stop reads exactly the same input and overwrites its own partitions, and batches
-before K never read partition K, so a restart neither loses nor repeats anything. Running totals
-are the sum of the per-batch partials, so a late order simply adds to its own month or customer.
+One Structured Streaming query reads raw order files in arrival order and keeps, per order_id,
+the earliest arrival (``min`` of the row as a struct led by ``ingested_at`` and ``row_ord``) and
+the latest arrival, in the streaming state store (RocksDB with ``build_session``), in update mode.
+Each micro-batch therefore touches only the state of the order ids it contains.
+
+For micro-batch K the ``foreachBatch`` handler receives the order ids touched in K. An id is new
+in K exactly when its earliest arrival comes after the last arrival of the batches before K
+(arrivals come in order). New ids are accepted by the cleaning rules and the orphan check against
+static customers and products. Then partition ``batch_id=K`` of ``orders``,
+``month_partials``, ``customer_partials`` and ``progress`` (K's last arrival) is overwritten.
+
+Progress (source offsets, state, committed batches) lives in the query's checkpoint. A batch that
+is replayed after a stop sees the same state and input and overwrites its own partitions, and
+batches before K never read partition K, so a restart neither loses nor repeats anything. Running
+totals are the sum of the per-batch partials, so a late order simply adds to its own month or
+customer.
 """
 
 from __future__ import annotations
@@ -23,12 +25,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.tables import RAW_SCHEMAS, conform, ddl, spread
+from shoplens.sources.tables import RAW_SCHEMAS, ddl
 from shoplens.streaming.arrivals import (
-    accept, customer_partials, first_arrivals, fold_customer_partials, fold_month_partials, month_partials,
+    accept, customer_partials, fold_customer_partials, fold_month_partials, month_partials,
 )
 
-OUTPUTS = ["orders", "month_partials", "customer_partials", "seen"]
+ARRIVAL = ["ingested_at", "row_ord"]
+ROW_COLUMNS = ["customer_id", "order_date", "product_id", "quantity", "total_amount"]
+
+OUTPUTS = ["orders", "month_partials", "customer_partials", "progress"]
 
 
 @dataclass
@@ -57,29 +62,53 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
 
 
+def first_arrival_state(raw_stream: DataFrame) -> DataFrame:
+    """Per order_id: the earliest arrival's row and the latest arrival (a stateful aggregation)."""
+    typed = raw_stream.select(*[F.col(c).cast(t).alias(c) for c, t in RAW_SCHEMAS["raw_orders"]])
+    return typed.groupBy("order_id").agg(
+        F.min(F.struct(*ARRIVAL, *ROW_COLUMNS)).alias("first"),
+        F.max(F.struct(*ARRIVAL)).alias("latest"))
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this handler wrote earlier in the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def process_batch(batch: DataFrame, batch_id: int, customers: DataFrame, products: DataFrame,
                   paths: OrderStreamPaths) -> None:
-    """Apply one micro-batch; safe to run again for the same batch_id."""
+    """Apply one micro-batch of updated order ids; safe to run again for the same batch_id.
+
+    The batch is evaluated once, into a staging folder of this batch (deleted at the end), so
+    the stateful step above it is not run twice.
+    """
     spark = batch.sparkSession
-    rows = conform(spread(batch), RAW_SCHEMAS["raw_orders"])
-    firsts = first_arrivals(rows)
-    seen = _earlier(spark, paths.table("seen"), batch_id)
-    if seen is not None:
-        firsts = firsts.join(seen.select("order_id"), "order_id", "left_anti")
-    firsts = firsts.persist()
-    try:
-        accepted = accept(firsts, customers, products).persist()
-        outputs = {
-            "orders": accepted,
-            "month_partials": month_partials(accepted),
-            "customer_partials": customer_partials(accepted),
-            "seen": firsts.select("order_id"),
-        }
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{paths.table(name)}/batch_id={batch_id}")
-        accepted.unpersist()
-    finally:
-        firsts.unpersist()
+    staging = f"{paths.table('_staging')}/batch_id={batch_id}"
+    (batch.select("order_id", *[F.col(f"first.{c}").alias(c) for c in ARRIVAL + ROW_COLUMNS],
+                  F.col("latest").alias("latest"))
+     .write.mode("overwrite").parquet(staging))
+    touched = spark.read.parquet(staging)
+    earlier = _earlier(spark, paths.table("progress"), batch_id)
+    first_key = F.struct(F.col("ingested_at"), F.col("row_ord"))
+    if earlier is None:
+        new = touched
+    else:
+        last_before = earlier.agg(F.max("last_arrival").alias("_last"))  # one row
+        new = (touched.crossJoin(F.broadcast(last_before))
+               .filter(F.col("_last").isNull() | (first_key > F.col("_last"))).drop("_last"))
+    orders_path = f"{paths.table('orders')}/batch_id={batch_id}"
+    accept(new, customers, products).write.mode("overwrite").parquet(orders_path)
+    accepted = spark.read.parquet(orders_path)
+    outputs = {
+        "month_partials": month_partials(accepted),
+        "customer_partials": customer_partials(accepted),
+        "progress": touched.agg(F.max("latest").alias("last_arrival")),
+    }
+    for name, df in outputs.items():
+        df.write.mode("overwrite").parquet(f"{paths.table(name)}/batch_id={batch_id}")
+    _delete_own(spark, staging)
 
 
 def run_order_stream(spark: SparkSession, source_dir: str, customers: DataFrame, products: DataFrame,
@@ -96,7 +125,7 @@ def run_order_stream(spark: SparkSession, source_dir: str, customers: DataFrame,
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(source_dir)
+    source = first_arrival_state(reader.parquet(source_dir))
     done = {"n": 0, "stopped": False}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -106,8 +135,8 @@ def run_order_stream(spark: SparkSession, source_dir: str, customers: DataFrame,
         process_batch(batch, batch_id, customers, products, paths)
         done["n"] += 1
 
-    query = (source.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
+    query = (source.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     try:
         query.awaitTermination()
     except Exception:
