@@ -6,6 +6,7 @@ from tests.fixtures import CUSTOMERS, ORDERS, PRODUCTS
 
 
 def dims(spark):
+    # Made-up customers and products for the tests.
     customers = spark.createDataFrame(
         [(f"C{i:03d}", f"Name {i}", "North", dt.date(2023, 1, 1)) for i in range(50)], CUSTOMERS)
     products = spark.createDataFrame(

@@ -8,6 +8,7 @@ def prepared(spark, rows):
     return L.prepare_listings(spark.createDataFrame(rows, LISTINGS))
 
 
+# Listing rows below are made up for the tests.
 def row(i, brand="Acme", model="Acme One", memory="4 GB", storage="64 GB", rating="4.0", sell="100", orig="120"):
     return (i, brand, model, "Blue", memory, storage, rating, sell, orig)
 
