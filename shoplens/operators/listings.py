@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import first_number, lenient_number, price_band, round_half_even
 from shoplens.functions.text import matches_ci
+from shoplens.operators.ranking import global_rank
 
 LISTING_COLUMNS = ["brand", "model", "color", "memory", "storage", "rating", "selling_price", "original_price"]
 
@@ -95,14 +96,22 @@ def label_sort_key(label: F.Column) -> F.Column:
 
 
 def facet_values(prepared: DataFrame) -> DataFrame:
-    """Filter choices: brands in code-point order; memory and storage labels by capacity key, then first appearance."""
+    """Filter choices: brands in code-point order; memory and storage labels by capacity key, then first appearance.
+
+    Positions come from one distributed global rank over (facet, order) minus each facet's first
+    rank, so no facet's labels are ever sorted in a single task.
+    """
     long = prepared.unpivot(["row_ord"], ["brand", "memory", "storage"], "facet", "value")
     distinct = (long.filter(F.col("value").isNotNull())
                 .groupBy("facet", "value").agg(F.min("row_ord").alias("first_ord")))
     is_brand = F.col("facet") == "brand"
-    order = Window.partitionBy("facet").orderBy(
-        F.when(~is_brand, label_sort_key(F.col("value"))), F.when(is_brand, F.col("value")), F.col("first_ord"))
-    return (distinct.select("facet", "value", F.row_number().over(order).cast("int").alias("position"))
+    keyed = distinct.select("facet", "value", "first_ord",
+                            F.when(~is_brand, label_sort_key(F.col("value"))).alias("_num"),
+                            F.when(is_brand, F.col("value")).alias("_text"))
+    ranked = global_rank(keyed, [F.asc("facet"), F.asc("_num"), F.asc("_text"), F.asc("first_ord")], "_rank")
+    starts = ranked.groupBy("facet").agg(F.min("_rank").alias("_start"))  # one row per facet
+    return (ranked.join(F.broadcast(starts), "facet")
+            .select("facet", "value", (F.col("_rank") - F.col("_start") + 1).cast("int").alias("position"))
             .orderBy("facet", "position"))
 
 
