@@ -100,3 +100,12 @@ def test_spend_rank_unique_and_gap_free(spark):
     _, _, orders = analysis_tables(spark)
     ranks = [r["spend_rank"] for r in customers.customer_spend_rank(orders).orderBy("spend_rank").collect()]
     assert ranks == list(range(1, 9))
+
+
+def test_retention_matrix_with_given_offsets_stays_lazy(spark):
+    _, _, orders = analysis_tables(spark)
+    retention = cohorts.cohort_retention(cohorts.cohort_counts(orders))
+    matrix = cohorts.retention_matrix(retention, offsets=[0, 1, 2])
+    assert matrix.columns == ["cohort_month", "0", "1", "2"]
+    rows = {r["cohort_month"]: (r["0"], r["1"], r["2"]) for r in matrix.collect()}
+    assert rows["2023-01"] == (1.0, 0.75, None)
