@@ -115,3 +115,16 @@ def test_quality_report_law_on_odd_data(spark, data_root):
     per_reason = dict(tagged.groupBy("reject_reason").count().collect())
     assert per_reason.get("orphan", 0) == report[("orders", "orphaned_orders_dropped")]
     assert tagged.filter(F.col("reject_reason").isNull()).count() == kept
+
+
+def test_single_rule_helpers(spark):
+    raw = spark.createDataFrame(raw_orders_rows([
+        ("O1", "C1", "2023-01-01", "P1", 2, 5.0), ("O2", "C1", "2023-01-01", "P1", 0, 5.0),
+        ("O3", "C1", "2023-01-01", "P1", None, 5.0), ("O4", "C1", "2023-01-01", "P1", None, None),
+        ("O5", None, "2023-01-01", "P1", 1, 1.0),
+    ]), RAW_ORDERS)
+    kept = [r["order_id"] for r in C.drop_invalid_quantity(raw).collect()]
+    assert kept == ["O1", "O4", "O5"]
+    assert [r["order_id"] for r in C.drop_missing(raw, ["customer_id", "total_amount"]).collect()] == ["O1", "O2", "O3"]
+    filled = C.fill_missing(raw, "customer_id", "Unknown").collect()
+    assert [r["customer_id"] for r in filled][-1] == "Unknown"
