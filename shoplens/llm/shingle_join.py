@@ -13,7 +13,8 @@ D(x) and D(y) differ exactly where x and y do, a region is joined like the whole
   With the differences in one global order, rare ones first, two documents must then meet within a
   prefix of each, and only prefixes are joined.
 
-Candidate pairs are checked on their whole sets. Equal sets are one node throughout. Pivots and the order come from
+Candidate pairs are first checked on small bitmaps, which bound from below how much two sets differ, and what
+is left on the whole sets. Equal sets are one node throughout. Pivots and the order come from
 a sample of documents; they decide how much work the join is, never what it finds.
 """
 
@@ -36,7 +37,7 @@ HOT_RUNS = 200_000  # word runs known to be frequent
 PIVOTS = 64
 PIVOT_RUNS = 10_000  # longer texts don't become pivots
 NEAR, REACH = 0.5, 0.25  # greatest distance to an own pivot; greatest distance of a linked pair
-REGION_SCHEMA = "doc_id long, n long, fingerprint long, home boolean, pivot long, size long, linked boolean, keys array<long>"
+REGION_SCHEMA = "doc_id long, n long, fingerprint long, home boolean, pivot long, size long, linked boolean, bitmap binary, keys array<long>"
 
 
 def fingerprint(runs: np.ndarray) -> int:
@@ -48,6 +49,21 @@ def linked(common: int, a: int, b: int) -> bool:
     return 100 * common >= 75 * (a + b - common)
 
 
+def parity_bitmap(runs: np.ndarray) -> bytes:
+    """At least a bit for each run: bit i tells whether an odd number of runs falls on i."""
+    size = 1 << max(len(runs) - 1, 63).bit_length()
+    odd = np.bincount((runs & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def may_link(x: bytes, y: bytes, n_x: int, n_y: int) -> bool:
+    """False only if the bitmaps differ in more places than linked sets can."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return 7 * int(np.bitwise_count(x ^ y).sum()) <= n_x + n_y
+
+
 class Guide(NamedTuple):
     """Frequent word runs (sorted) with their counts in the sample, and the pivots' sets."""
 
@@ -159,7 +175,7 @@ def write_regions(docs: DataFrame, guide: Guide, path: str) -> None:
                         common[of_pivot[low[at + i] : high[at + i]]] += 1
                     found = regions_of(runs, counts[at:upto], guide, common) if len(runs) else [Region(None, 0, False, runs)]
                     for k, region in enumerate(found):
-                        out.append((doc_id, len(runs), fingerprint(runs), k == 0, *region[:3]))
+                        out.append((doc_id, len(runs), fingerprint(runs), k == 0, *region[:3], parity_bitmap(runs) if k == 0 else None))
                         keys.append(region.keys)
                     at = upto
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), kinds, strict=True)]
@@ -168,7 +184,7 @@ def write_regions(docs: DataFrame, guide: Guide, path: str) -> None:
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     names = [c.split()[0] for c in REGION_SCHEMA.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.bool_()]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
      .mapInArrow(divide, REGION_SCHEMA).write.parquet(path))
 
@@ -188,6 +204,18 @@ def candidate_pairs(regions: DataFrame) -> DataFrame:
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
+def plausible(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The pairs that may be linked by the ``bitmap`` and size ``n`` of each ``doc_id``."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [may_link(*row) for row in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda node: bitmaps.select(F.col("doc_id").alias(node), F.col("bitmap").alias(f"{node}_bitmap"), F.col("n").alias(f"{node}_n"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_bitmap", "b_bitmap", "a_n", "b_n")
+            .mapInArrow(check, "a long, b long"))
+
+
 def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that are linked, by their documents' whole sets."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +253,7 @@ def near_duplicates(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFram
     members = regions.where("home").select("doc_id", "n", "fingerprint")
     nodes = cut_lineage(members.where("n > 0").groupBy("fingerprint", "n").agg(F.min("doc_id").alias("node")))
     own = regions.where("n > 0").join(nodes.select(F.col("node").alias("doc_id"), "fingerprint", "n"), ["doc_id", "fingerprint", "n"], "left_semi")
-    pairs = cut_lineage(candidate_pairs(own))
+    pairs = cut_lineage(plausible(candidate_pairs(own), regions.where("home").select("doc_id", "bitmap", "n")))
     pivots = nodes.select(F.col("fingerprint").alias("pivot"), F.col("node").alias("b"))
     links = verified(docs, pairs).unionByName(own.where("pivot IS NOT NULL").select(F.col("doc_id").alias("a"), "pivot").join(pivots, "pivot").select("a", "b"))
     components = connected_components(links)
