@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 ISO_DATE_OR_TIME = "yyyy-MM-dd[ HH:mm:ss]"
 
 
-def parse_iso_date(text: Column, what: str = "date") -> Column:
-    """ISO date text (optionally with a time of day, which is dropped) as a DATE.
+def parse_iso_date(text: Column, what: str = "date", time_of_day: bool = True) -> Column:
+    """ISO date text as a DATE; a time of day is dropped, or an error without ``time_of_day``.
 
     Null stays null; any other text fails the job, whatever the session's ANSI setting.
     """
-    parsed = F.try_to_date(text, ISO_DATE_OR_TIME)
+    parsed = F.try_to_date(text, ISO_DATE_OR_TIME if time_of_day else "yyyy-MM-dd")
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unreadable {what}: "), text)),

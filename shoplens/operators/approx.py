@@ -1,6 +1,6 @@
 """Approximate variants for very large order histories and customer bases.
 
-* distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), merged map-side, so a
+* monthly distinct counts use HyperLogLog sketches, merged map-side, so a
   hot customer costs one register update per task rather than a shuffle of its rows;
 * RFM scores use rank boundaries estimated from a hash-selected sample of bounded size, after
   which every customer is scored by three comparisons with no sort or shuffle at all.
@@ -16,28 +16,28 @@ from shoplens.operators.cohorts import customer_months
 from shoplens.operators.customers import rfm_metrics, segment_of
 from shoplens.session import cut_lineage
 
-DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketches
+SKETCH_LOG_SIZE = 14  # sketches of 2^14 registers: small counts are exact, large ones within about 1%
 
 
-def approx_monthly_active_customers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_active_customers(orders: DataFrame) -> DataFrame:
     """Estimated distinct ordering customers per month of dated orders (exact set of months)."""
     return (orders.filter(F.col("order_date").isNotNull())
             .groupBy(month_label(F.col("order_date")).alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("active_customers"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_LOG_SIZE)).alias("active_customers"))
             .orderBy("month"))
 
 
-def approx_cohort_counts(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct active customers per (cohort month, month offset).
+def approx_cohort_counts(orders: DataFrame) -> DataFrame:
+    """Distinct active customers per (cohort month, month offset).
 
     Cohorts come from the (customer, month) reduction, whose rows each customer holds at most one
-    per month; each cell then keeps a fixed-size sketch.
+    per month, so a count of rows is exact and cheaper than a sketch.
     """
     cells = customer_months(orders).select(
         "customer_id", index_label(F.col("cohort_idx")).alias("cohort_month"),
         (F.col("month_idx") - F.col("cohort_idx")).cast("int").alias("cohort_index"))
     return (cells.groupBy("cohort_month", "cohort_index")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
+            .agg(F.count("customer_id").alias("customers"))
             .orderBy("cohort_month", "cohort_index"))
 
 

@@ -50,7 +50,7 @@ def _customer_columns(df: DataFrame) -> DataFrame:
         "customer_id",
         strip_ws(F.col("name")).alias("name"),
         title_case(strip_ws(F.col("region"))).alias("region"),
-        parse_iso_date(F.col("join_date"), "join_date").alias("join_date"),
+        parse_iso_date(F.col("join_date"), "join_date", time_of_day=False).alias("join_date"),
     )
 
 

@@ -18,24 +18,6 @@ from shoplens.functions.draws import draw_int, draw_order, format_id
 from shoplens.functions.numbers import round_half_even
 from shoplens.operators.ranking import global_rank
 
-# Word lists of our own for synthetic customers and products.
-FIRST_NAMES = ["Ada", "Bruno", "Chiara", "Dmitri", "Elif", "Farid", "Greta", "Hiro", "Ines", "Jonas",
-               "Kalani", "Lucia", "Mateo", "Nadia", "Oskar", "Priya", "Quentin", "Rosa", "Soren", "Tamsin"]
-LAST_NAMES = ["Abbott", "Brennan", "Castillo", "Duarte", "Eriksen", "Fontaine", "Gallo", "Hartmann",
-              "Ivanova", "Jensen", "Kowalski", "Lindqvist", "Moreau", "Novak", "Okafor", "Petrov"]
-REGIONS = ["North", "South", "East", "West", "Central"]
-CATALOG = {
-    "Electronics": ["Headphones", "Charger", "Speaker", "Keyboard", "Webcam"],
-    "Home": ["Kettle", "Lamp", "Blanket", "Vase", "Clock"],
-    "Sports": ["Yoga Mat", "Dumbbell", "Water Bottle", "Jump Rope", "Backpack"],
-    "Books": ["Novel", "Cookbook", "Atlas", "Journal", "Comic"],
-    "Toys": ["Puzzle", "Kite", "Robot", "Board Game", "Plush Bear"],
-    "Beauty": ["Shampoo", "Lotion", "Perfume", "Lip Balm", "Face Mask"],
-}
-CUSTOMER_START = "2023-01-01"
-JOIN_DAYS = 700
-PRICE_MIN, PRICE_MAX = 8.0, 250.0
-
 ORDER_START = "2023-01-01"
 ORDER_DAYS = 730
 MAX_QUANTITY = 5
@@ -84,43 +66,6 @@ def inject_defects(df: DataFrame, seed: int, copies: int = 40,
     return out
 
 
-def generate_customers(spark: SparkSession, n: int = 500, seed: int = 42, null_regions: int = 15,
-                       copies: int = 5) -> DataFrame:
-    """Synthetic raw customers: ids ``C`` + at least 4 digits from 1, a first and last name, one of
-    five regions and a join date in 2023-01-01 + 0..699 days (ISO text). Then exactly
-    ``null_regions`` rows lose their region and ``copies`` rows are duplicated."""
-    num = F.col("id")
-    firsts = F.array(*map(F.lit, FIRST_NAMES))
-    lasts = F.array(*map(F.lit, LAST_NAMES))
-    regions = F.array(*map(F.lit, REGIONS))
-
-    def pick(arr, salt, size):
-        return F.element_at(arr, (draw_int(seed, salt, num, size) + 1).cast("int"))
-
-    base = spark.range(1, n + 1).select(
-        (num - 1).alias("row_ord"), format_id("C", num, 4).alias("customer_id"),
-        F.concat_ws(" ", pick(firsts, "first", len(FIRST_NAMES)), pick(lasts, "last", len(LAST_NAMES))).alias("name"),
-        pick(regions, "region", len(REGIONS)).alias("region"),
-        F.date_format(F.date_add(F.lit(CUSTOMER_START).cast("date"), draw_int(seed, "join", num, JOIN_DAYS).cast("int")),
-                      "yyyy-MM-dd").alias("join_date"))
-    with_nulls = inject_values(base, "region", None, null_regions, seed)
-    return inject_duplicates(with_nulls, copies, seed)
-
-
-def generate_products(spark: SparkSession, catalog: dict[str, list[str]] | None = None, seed: int = 42) -> DataFrame:
-    """Synthetic raw products from a category -> names catalogue: ids ``P`` + at least 3 digits in
-    catalogue order, and a price drawn uniformly from [8, 250) as two-place text."""
-    catalog = catalog or CATALOG
-    entries = spark.createDataFrame([(i, cat, names) for i, (cat, names) in enumerate(catalog.items())],
-                                    "cat_pos int, category string, names array<string>")
-    flat = entries.select("cat_pos", "category", F.posexplode("names").alias("name_pos", "product_name"))
-    numbered = global_rank(flat, [F.asc("cat_pos"), F.asc("name_pos")], "num")
-    cents_drawn = draw_int(seed, "price", F.col("num"), int((PRICE_MAX - PRICE_MIN) * 100))
-    return numbered.select(
-        (F.col("num") - 1).alias("row_ord"), format_id("P", F.col("num"), 3).alias("product_id"), "product_name",
-        "category", F.format_string("%.2f", (F.lit(PRICE_MIN) + cents_drawn / 100.0)).alias("unit_price"))
-
-
 def generate_orders(spark: SparkSession, customers: DataFrame, products: DataFrame, n: int = 6000,
                     seed: int = 42, copies: int = 40, bad_quantities: int = 20,
                     null_amounts: int = 25) -> DataFrame:
@@ -153,29 +98,3 @@ def generate_orders(spark: SparkSession, customers: DataFrame, products: DataFra
     return inject_defects(orders, seed, copies,
                           [("quantity", -1, bad_quantities), ("total_amount", None, null_amounts)]
                           ).select(*RAW_ORDER_COLUMNS)
-
-
-def with_arrival_times(orders: DataFrame, seed: int, max_delay_hours: int = 48) -> DataFrame:
-    """Add ``ingested_at``: the order date plus a seeded delay of up to ``max_delay_hours`` (UTC)."""
-    delay = draw_int(seed, "arrival", F.col("row_ord"), max_delay_hours * 3600)
-    start = F.to_utc_timestamp(F.coalesce(F.col("order_date"), F.lit(ORDER_START).cast("date")).cast("timestamp"),
-                               F.current_timezone())
-    return orders.withColumn("ingested_at", F.timestamp_seconds(F.unix_timestamp(start) + delay))
-
-
-def generate_raw_tables(spark: SparkSession, out_dir: str, customers: int = 500, orders: int = 6000,
-                        seed: int = 42) -> str:
-    """Write a data folder of synthetic raw tables (``raw_customers``, ``raw_products``,
-    ``raw_orders``) that every job of this library can read; returns ``out_dir``."""
-    from shoplens.operators.cleaning import clean_customers, clean_products
-
-    raw_c = generate_customers(spark, customers, seed)
-    raw_p = generate_products(spark, seed=seed)
-    raw_c.write.mode("overwrite").parquet(f"{out_dir}/raw_customers.parquet")
-    raw_p.write.mode("overwrite").parquet(f"{out_dir}/raw_products.parquet")
-    cust = clean_customers(spark.read.parquet(f"{out_dir}/raw_customers.parquet"))
-    prod = clean_products(spark.read.parquet(f"{out_dir}/raw_products.parquet"))
-    raw_o = with_arrival_times(generate_orders(spark, cust, prod, orders, seed), seed)
-    raw_o.withColumn("order_date", F.date_format("order_date", "yyyy-MM-dd")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/raw_orders.parquet")
-    return out_dir

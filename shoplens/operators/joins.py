@@ -1,16 +1,12 @@
 """Row-level lookups into tables with one row per key, safe against hot keys.
 
 A lookup join shuffles the fact rows by the key, so a key holding a large share of them (one
-wholesale customer, a best-selling product) would land in a single task. Here the keys holding
-more than T fact rows are found first with a partial aggregate of the key column, where
-
-    T = max(hot_key_rows, fact rows / max_hot_keys).
-
-Since the counts add up to the number of fact rows, at most ``max_hot_keys`` keys can exceed T,
-so the hot-key table that is broadcast has a proven size bound. A hot key with n rows is split into
-ceil(n / T) salts: its fact rows pick a salt from a hash of their own values, and its single lookup
-row is copied once per salt (at most fact rows / T + max_hot_keys extra lookup rows in total). The
-join then runs on (key, salt), so no task receives more than about T rows of one key.
+wholesale customer, a best-selling product) would land in a single task. Here the keys with more than
+T fact rows (``shoplens.skew.hotKeyRows``) are found first with a partial aggregate of the key column. A
+hot key with n rows is split into ceil(n / T) salts: its fact rows pick a salt from a hash of their own
+values, and its single lookup row is copied once per salt. The join then runs on (key, salt), so no task
+receives more than about T rows of one key, however large the table is. There are at most rows / T hot
+keys; Spark decides by their measured size how to join them.
 """
 
 from __future__ import annotations
@@ -22,7 +18,6 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_CONF = "shoplens.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
-MAX_HOT_KEYS = 1_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -30,21 +25,18 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(fact: DataFrame, key: str, hot_rows: int | None = None,
-             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(fact: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
     """Keys of ``fact`` holding more than T rows, with the number of salts each is split into.
 
     Only the key column is read. Counting on a table that holds at least the rows to be joined
     (such as the raw table they are cleaned from) is just as good: splitting is correct for any
-    number of salts, and the bound on the number of hot keys still holds.
+    number of salts.
     """
     if hot_rows is None:
         hot_rows = hot_key_rows(fact.sparkSession)
     counts = fact.select(key).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    threshold = F.greatest(F.lit(float(hot_rows)), F.col("_total") / F.lit(float(max_hot_keys)))
-    return (counts.crossJoin(F.broadcast(total)).filter(F.col("_n") > threshold)
-            .select(key, F.ceil(F.col("_n") / threshold).cast("int").alias("_splits")))
+    return (counts.filter(F.col("_n") > hot_rows)
+            .select(key, F.ceil(F.col("_n") / F.lit(float(hot_rows))).cast("int").alias("_splits")))
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
@@ -58,7 +50,6 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if hot is None:
         hot = hot_keys(fact, key, hot_rows)
-    hot = F.broadcast(hot)  # at most MAX_HOT_KEYS rows
     spread_cols = [F.col(c) for c in (spread or fact.columns)]
     salted_fact = (fact.join(hot, key, "left")
                    .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0))

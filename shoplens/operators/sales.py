@@ -145,15 +145,6 @@ def top_products_by_region(orders: DataFrame, customers: DataFrame, n: int = 10)
                          F.col("units_sold").cast("bigint").alias("units_sold")).orderBy("region", "rank")
 
 
-def customer_lifetime_value(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
-    """The n customers with the highest total spend, with name, region and order count."""
-    joined = per_customer(orders).join(customers.select("customer_id", "name", "region"), "customer_id")
-    top = joined.orderBy(F.desc("revenue"), F.asc("customer_id")).limit(n)
-    return top.select("customer_id", "name", "region", F.col("orders").cast("bigint").alias("num_orders"),
-                      F.col("revenue").cast("double").alias("lifetime_value"))
-
-
-
 def weekly_revenue(orders: DataFrame) -> DataFrame:
     """Revenue and orders per ISO week (identified by its Monday) of dated orders, ascending."""
     agg = (orders.filter(F.col("order_date").isNotNull())

@@ -91,30 +91,6 @@ def run_all(spark: SparkSession, raw_customers: DataFrame, raw_products: DataFra
     return spark.read.parquet(f"{root_dir}/figures")
 
 
-def generate_and_run(spark: SparkSession, root_dir: str, customers: int = 500, orders: int = 6000,
-                     seed: int = 42) -> DataFrame:
-    """Generate a synthetic raw data folder under ``root_dir/raw`` and run :func:`run_all` on it."""
-    from shoplens.operators.generate import generate_raw_tables
-    from shoplens.sources.tables import read_raw_sales
-
-    raw_dir = generate_raw_tables(spark, f"{root_dir}/raw", customers, orders, seed)
-    return run_all(spark, *read_raw_sales(spark, raw_dir), f"{root_dir}/output")
-
-
-def write_enriched_orders(spark: SparkSession, cleaned_dir: str, out_path: str) -> DataFrame:
-    """Write the wide order table (orders with product and customer attributes) and return it."""
-    cust, prod, orders = cleaned(spark, cleaned_dir)
-    sales.enriched_orders(orders, prod, cust).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
-def write_customer_summary(spark: SparkSession, cleaned_dir: str, out_path: str) -> DataFrame:
-    """Write one profile row per customer and return it."""
-    cust, _, orders = cleaned(spark, cleaned_dir)
-    customers.customer_summary(cust, orders, customers.rfm_analysis(orders)).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
 # Reference statements in DuckDB SQL, continuing cleaning.CLEANED_TABLES_SQL: the figures the
 # loading, report and whole-run jobs return.
 LOAD_WAREHOUSE_SQL = """

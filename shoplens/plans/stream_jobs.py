@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from shoplens.operators import cleaning
 from shoplens.plans.written_jobs import output_dir
+from shoplens.session import data_path, is_folder
 from shoplens.sources.tables import read_raw_sales
 from shoplens.streaming import daily_merge, order_stream
 
@@ -22,9 +23,11 @@ def _dims(spark: SparkSession, data_dir: str):
 def run_stream(spark: SparkSession, data_dir: str) -> order_stream.OrderStreamPaths:
     """Run (or resume) the order stream over the folder's ``raw_orders`` file."""
     customers, products, _ = _dims(spark, data_dir)
-    return order_stream.run_order_stream(spark, data_dir, customers, products,
+    source = data_path(data_dir, "raw_orders")
+    folder = is_folder(spark, source)  # a table is one file or a folder of part files
+    return order_stream.run_order_stream(spark, source if folder else data_dir, customers, products,
                                          output_dir(spark, "order_stream", data_dir),
-                                         file_glob="raw_orders.parquet")
+                                         file_glob=None if folder else "raw_orders.parquet")
 
 
 def stream_clean_orders_job(spark, data_dir):

@@ -53,14 +53,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path below the shared folder, for job outputs that reruns must replace."""
-    base = checkpoint_dir(spark)
+    """A path for job outputs that stays the same from session to session, so that reruns replace them.
+
+    It lies below the setting ``shoplens.output.dir``, or else below the configured checkpoint folder
+    (Spark itself writes checkpoints to a new subfolder of it for each session).
+    """
+    session_dir = checkpoint_dir(spark).rstrip("/")
+    base = spark.conf.get("shoplens.output.dir", None) or session_dir.rpartition("/")[0]
     return "/".join([base.rstrip("/"), "shoplens", *parts])
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, on any storage that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unique path below the shared folder."""
-    return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, unique path below this session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import money_sum
 from shoplens.operators.cleaning import typed_orders
+from shoplens.operators.joins import lookup_join
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -28,42 +29,26 @@ def accept(first_rows: DataFrame, customers: DataFrame, products: DataFrame,
     """Typed orders among first arrivals that pass the quantity, amount and orphan rules."""
     q, amount = F.col("quantity"), F.col("total_amount")
     valid = ~((q <= 0) | (q.isNull() & amount.isNotNull())) & amount.isNotNull()
-    kept = (first_rows.filter(F.coalesce(valid, F.lit(False)))
-            .join(customers.select("customer_id"), "customer_id", "left_semi")
-            .join(products.select("product_id"), "product_id", "left_semi"))
+    kept = first_rows.filter(F.coalesce(valid, F.lit(False)))
+    for lookup, key in ((customers, "customer_id"), (products, "product_id")):
+        kept = lookup_join(kept, lookup, key, "left_semi", spread=["order_id"])  # one customer can hold many orders
     return typed_orders(kept, keep or [])
 
 
-def month_partials(accepted: DataFrame) -> DataFrame:
-    """Revenue (decimal) and orders per month label of accepted orders."""
+def monthly_totals(accepted: DataFrame) -> DataFrame:
+    """Revenue and orders per month of accepted orders, ascending, the null month last."""
     return (accepted.groupBy(month_label(F.col("order_date")).alias("month"))
-            .agg(money_sum(F.col("total_amount")).alias("revenue"), F.count("order_id").alias("orders")))
+            .agg(money_sum(F.col("total_amount")).cast("double").alias("revenue"), F.count("order_id").alias("orders"))
+            .orderBy(F.asc_nulls_last("month")))
 
 
-def customer_partials(accepted: DataFrame) -> DataFrame:
-    """Orders, spend (decimal) and first/last dates per customer of accepted orders."""
+def customer_totals(accepted: DataFrame) -> DataFrame:
+    """Orders, spend and first and last order date per customer of accepted orders."""
     return accepted.groupBy("customer_id").agg(
-        F.count("order_id").alias("orders"), money_sum(F.col("total_amount")).alias("spend"),
+        F.count("order_id").alias("orders"), money_sum(F.col("total_amount")).cast("double").alias("spend"),
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
 
 
-def fold_month_partials(partials: DataFrame) -> DataFrame:
-    """Monthly revenue from partial sums: revenue and orders per month, ascending, null month last."""
-    return (partials.groupBy("month").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
-            .select("month", F.col("revenue").cast("double").alias("revenue"),
-                    F.col("orders").cast("bigint").alias("orders"))
-            .orderBy(F.asc_nulls_last("month")))
-
-
-def fold_customer_partials(partials: DataFrame) -> DataFrame:
-    """Customer totals from partials: orders, spend, first and last order date."""
-    return (partials.groupBy("customer_id").agg(
-        F.sum("orders").alias("orders"), F.sum("spend").alias("spend"),
-        F.min("first_order_date").alias("first_order_date"), F.max("last_order_date").alias("last_order_date"))
-        .select("customer_id", F.col("orders").cast("bigint").alias("orders"),
-                F.col("spend").cast("double").alias("spend"), "first_order_date", "last_order_date"))
-
-
 # Reference statement in DuckDB SQL, continuing cleaning.CLEANED_TABLES_SQL: the accepted orders
 # of the whole stream (first arrival per order_id, then the rules and the orphan check).
 FIRST_ARRIVAL_ORDERS_SQL = """

@@ -1,21 +1,18 @@
-"""Cleaning raw orders as a stream, with running monthly and per-customer totals.
-
-One Structured Streaming query reads raw order files in arrival order and keeps, per order_id,
-the earliest arrival (``min`` of the row as a struct led by ``ingested_at`` and ``row_ord``) and
-the latest arrival, in the streaming state store (RocksDB with ``build_session``), in update mode.
-Each micro-batch therefore touches only the state of the order ids it contains.
-
-For micro-batch K the ``foreachBatch`` handler receives the order ids touched in K. An id is new
-in K exactly when its earliest arrival comes after the last arrival of the batches before K
-(arrivals come in order). New ids are accepted by the cleaning rules and the orphan check against
-static customers and products. Then partition ``batch_id=K`` of ``orders``,
-``month_partials``, ``customer_partials`` and ``progress`` (K's last arrival) is overwritten.
-
-Progress (source offsets, state, committed batches) lives in the query's checkpoint. A batch that
-is replayed after a stop sees the same state and input and overwrites its own partitions, and
-batches before K never read partition K, so a restart neither loses nor repeats anything. Running
-totals are the sum of the per-batch partials, so a late order simply adds to its own month or
-customer.
+"""Cleaning raw orders as a stream, with monthly and per-customer totals.
+
+One Structured Streaming query reads raw order files and keeps the earliest arrival of each order_id
+(``min`` of the row as a struct led by ``ingested_at`` and ``row_ord``) in the streaming state store
+(RocksDB with ``build_session``), in update mode. A micro-batch touches only the state of its own ids.
+
+Files need not come in order of arrival. For micro-batch K the ``foreachBatch`` handler receives the
+earliest arrival so far of every id in K, checks it by the cleaning rules and the orphan rule, and
+overwrites partition ``batch_id=K`` of ``versions``. The newest version of an id stands: when an
+earlier arrival turns up late, it replaces the one accepted or rejected before. Orders and totals are
+read from the newest versions, so a late order updates its own month and customer however old.
+
+Progress (source offsets, state, committed batches) lives in the query's checkpoint. A batch that is
+replayed after a stop sees the same state and input and overwrites its own partition, so a restart
+neither loses nor repeats anything.
 """
 
 from __future__ import annotations
@@ -25,90 +22,44 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import cut_lineage
 from shoplens.sources.tables import RAW_SCHEMAS, ddl
-from shoplens.streaming.arrivals import (
-    accept, customer_partials, fold_customer_partials, fold_month_partials, month_partials,
-)
+from shoplens.streaming.arrivals import accept, customer_totals, monthly_totals
 
 ARRIVAL = ["ingested_at", "row_ord"]
 ROW_COLUMNS = ["customer_id", "order_date", "product_id", "quantity", "total_amount"]
 
-OUTPUTS = ["orders", "month_partials", "customer_partials", "progress"]
-
 
 @dataclass
 class OrderStreamPaths:
-    """Folders of one order stream: outputs below ``root``, progress in ``root/_checkpoint``."""
+    """Folders of one order stream: ``root/versions``, and its progress in ``root/_checkpoint``."""
     root: str
 
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    @property
+    def versions(self) -> str:
+        return f"{self.root}/versions"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-
-
 def first_arrival_state(raw_stream: DataFrame) -> DataFrame:
-    """Per order_id: the earliest arrival's row and the latest arrival (a stateful aggregation)."""
+    """Per order_id: the earliest arrival's row so far (a stateful aggregation)."""
     typed = raw_stream.select(*[F.col(c).cast(t).alias(c) for c, t in RAW_SCHEMAS["raw_orders"]])
-    return typed.groupBy("order_id").agg(
-        F.min(F.struct(*ARRIVAL, *ROW_COLUMNS)).alias("first"),
-        F.max(F.struct(*ARRIVAL)).alias("latest"))
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this handler wrote earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    return typed.groupBy("order_id").agg(F.min(F.struct(*ARRIVAL, *ROW_COLUMNS)).alias("first"))
 
 
 def process_batch(batch: DataFrame, batch_id: int, customers: DataFrame, products: DataFrame,
                   paths: OrderStreamPaths) -> None:
-    """Apply one micro-batch of updated order ids; safe to run again for the same batch_id.
+    """Write the new version of every order id in the batch; safe to run again for the same batch_id.
 
-    The batch is evaluated once, into a staging folder of this batch (deleted at the end), so
-    the stateful step above it is not run twice.
+    The batch is evaluated once, into a checkpoint, so the stateful step above it is not run twice.
     """
-    spark = batch.sparkSession
-    staging = f"{paths.table('_staging')}/batch_id={batch_id}"
-    (batch.select("order_id", *[F.col(f"first.{c}").alias(c) for c in ARRIVAL + ROW_COLUMNS],
-                  F.col("latest").alias("latest"))
-     .write.mode("overwrite").parquet(staging))
-    touched = spark.read.parquet(staging)
-    earlier = _earlier(spark, paths.table("progress"), batch_id)
-    first_key = F.struct(F.col("ingested_at"), F.col("row_ord"))
-    if earlier is None:
-        new = touched
-    else:
-        last_before = earlier.agg(F.max("last_arrival").alias("_last"))  # one row
-        new = (touched.crossJoin(F.broadcast(last_before))
-               .filter(F.col("_last").isNull() | (first_key > F.col("_last"))).drop("_last"))
-    orders_path = f"{paths.table('orders')}/batch_id={batch_id}"
-    accept(new, customers, products).write.mode("overwrite").parquet(orders_path)
-    accepted = spark.read.parquet(orders_path)
-    outputs = {
-        "month_partials": month_partials(accepted),
-        "customer_partials": customer_partials(accepted),
-        "progress": touched.agg(F.max("latest").alias("last_arrival")),
-    }
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{paths.table(name)}/batch_id={batch_id}")
-    _delete_own(spark, staging)
+    touched = cut_lineage(batch.select("order_id", *[F.col(f"first.{c}").alias(c) for c in ARRIVAL + ROW_COLUMNS]))
+    accepted = accept(touched, customers, products)
+    (touched.select("order_id").join(accepted.withColumn("accepted", F.lit(True)), "order_id", "left")
+     .write.mode("overwrite").parquet(f"{paths.versions}/batch_id={batch_id}"))
 
 
 def run_order_stream(spark: SparkSession, source_dir: str, customers: DataFrame, products: DataFrame,
@@ -151,20 +102,19 @@ class _Stop(Exception):
     """Raised inside the handler to stop a stream on purpose after ``max_batches`` batches."""
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def stream_orders(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
     """Accepted orders so far, one row per order_id, with the cleaned order columns."""
-    return _read(spark, paths.table("orders")).drop("batch_id")
+    versions = spark.read.parquet(paths.versions)
+    columns = [c for c in versions.columns if c not in ("order_id", "batch_id", "accepted")]
+    newest = versions.groupBy("order_id").agg(F.max_by(F.struct("accepted", *columns), "batch_id").alias("newest"))
+    return newest.where("newest.accepted").select("order_id", *[f"newest.{c}" for c in columns])
 
 
 def stream_monthly_revenue(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
     """Current monthly revenue and orders of the accepted orders."""
-    return fold_month_partials(_read(spark, paths.table("month_partials")))
+    return monthly_totals(stream_orders(spark, paths))
 
 
 def stream_customer_totals(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
     """Current per-customer orders, spend and first and last order dates."""
-    return fold_customer_partials(_read(spark, paths.table("customer_partials")))
+    return customer_totals(stream_orders(spark, paths))

@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import approx, cohorts, customers, listings
@@ -7,8 +8,9 @@ from shoplens.plans.sales_jobs import clean_tables
 from shoplens.sources.tables import read_table
 
 
-def test_approx_distinct_counts_within_five_percent(spark, data_root):
-    orders = clean_tables(spark, f"{data_root}/sf0.01").orders
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_approx_distinct_counts_within_five_percent(spark, data_root, folder):
+    orders = clean_tables(spark, f"{data_root}/{folder}").orders
     exact = {r["month"]: r["active_customers"] for r in cohorts.new_returning_customers(orders).collect()}
     got = {r["month"]: r["active_customers"] for r in approx.approx_monthly_active_customers(orders).collect()}
     assert set(got) == set(exact)

@@ -61,26 +61,3 @@ def test_inject_defects_laws(spark):
         if r["row_ord"] < 500:
             s = source[r["row_ord"]]
             assert r["order_id"] == s[1] and r["customer_id"] == s[2]
-
-
-def test_generate_customers_and_products(spark):
-    from shoplens.operators.generate import CATALOG, REGIONS, generate_customers, generate_products
-    cust = generate_customers(spark, n=200, seed=4, null_regions=15, copies=5).collect()
-    assert len(cust) == 205 and len({r["customer_id"] for r in cust}) == 200
-    assert sum(1 for r in cust if r["region"] is None) in range(15, 21)  # a copy may repeat a null region
-    base = [r for r in cust if r["row_ord"] < 200]
-    assert sum(1 for r in base if r["region"] is None) == 15
-    assert {r["region"] for r in base if r["region"]} <= set(REGIONS)
-    assert min(r["join_date"] for r in base) >= "2023-01-01" and max(r["join_date"] for r in base) <= "2024-11-30"
-    prods = generate_products(spark, seed=4).orderBy("row_ord").collect()
-    assert len(prods) == sum(len(v) for v in CATALOG.values())
-    assert [r["product_id"] for r in prods][:2] == ["P001", "P002"]
-    assert all(8.0 <= float(r["unit_price"]) < 250.0 for r in prods)
-
-
-def test_generated_folder_runs_the_whole_job(spark, scratch):
-    from shoplens.plans.pipeline import generate_and_run
-    figures = {(r["stage"], r["name"]): r["value"] for r in generate_and_run(spark, scratch, 120, 900, seed=3).collect()}
-    assert figures[("clean", "duplicate_customers_removed")] == 5
-    assert figures[("clean", "duplicate_orders_removed")] == 40
-    assert figures[("load", "orders")] <= 900

@@ -16,11 +16,11 @@ def skewed_tables(spark):
     return fact, lookup
 
 
-def test_hot_keys_are_bounded_and_split(spark):
+def test_hot_keys_are_split(spark):
     fact, _ = skewed_tables(spark)
-    hot = {r["key"]: r["_splits"] for r in hot_keys(fact, "key", hot_rows=1000, max_hot_keys=20).collect()}
-    # threshold = max(1000, 30000 / 20) = 1500 rows; K0 has 10000 rows, K1 2000
-    assert hot == {"K0": 7, "K1": 2}
+    hot = {r["key"]: r["_splits"] for r in hot_keys(fact, "key", hot_rows=1000).collect()}
+    # one salt for each 1000 rows begun
+    assert hot == {"K0": 11, "K1": 2}
 
 
 def test_salted_lookup_equals_plain_join(spark):

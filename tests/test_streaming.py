@@ -114,6 +114,22 @@ def test_stream_replays_a_failed_batch_without_duplicates(spark, scratch, monkey
     assert as_dict(got) == brute_force(rows)
 
 
+def test_stream_of_files_in_file_order_equals_one_batch(spark, scratch, data_root):
+    """Files cut by export position hold arrivals of all days: any of them can bring an earlier first arrival."""
+    raw = spark.read.parquet(f"{data_root}/sf0.001/raw_orders.parquet")
+    customers = spark.read.parquet(f"{data_root}/sf0.001/raw_customers.parquet").select("customer_id").distinct()
+    products = spark.read.parquet(f"{data_root}/sf0.001/raw_products.parquet").select("product_id").distinct()
+    raw.repartitionByRange(3, "row_ord").write.parquet(f"{scratch}/raw_orders")
+    results = []
+    for files in (None, 1):
+        paths = order_stream.run_order_stream(spark, f"{scratch}/raw_orders", customers, products, f"{scratch}/out-{files}",
+                                              max_files_per_trigger=files)
+        results.append((as_dict(order_stream.stream_orders(spark, paths)),
+                        order_stream.stream_monthly_revenue(spark, paths).collect()))
+    assert len(results[0][0]) > 4000
+    assert results[0] == results[1]
+
+
 def test_daily_merges_in_steps_equal_one_pass(spark, scratch):
     rows = made_up_orders()
     customers, products = dims(spark)
