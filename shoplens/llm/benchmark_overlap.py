@@ -60,7 +60,7 @@ class ItemIndex:
         cut = [words[first[i] : first[i + 1]] for i in full]
         self.questions = [_runs(w[: max(len(w) * 3 // 4, 1)]) for w in cut]
         self.answers = [_runs(w[len(w) * 3 // 4 :]) for w in cut]
-        size = np.array([len(w) for w in cut])
+        size = np.array([len(w) for w in cut], np.int64)
         self.window = max(64, int(size.max(initial=0)))  # an item fits into one of two windows that overlap by half
         item = np.repeat(np.arange(len(cut)), size)
         self.terms, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *cut]), return_inverse=True)

@@ -24,7 +24,7 @@ from shoplens.session import data_path
 
 SAMPLE_PAGES = 2_000  # pages that the elements' weights are learned from
 BLAMED_FROM = 1.0  # log odds of words outside the main text
-MOST_AGAINST = 3.0  # what one blamed piece can take from a region, so that a long advert doesn't split an article
+MOST_AGAINST = 1.0  # what one blamed piece can take from a region, so that a long advert doesn't split an article
 TEXT_SCHEMA = "page_id long, url string, text string, n_chars long"
 
 # Elements that start and end a block of text.
@@ -159,7 +159,7 @@ def extract_text(source: str, weights: dict[str, float]) -> str:
         if total <= 0:
             total, begin = 0.0, k
         total += score
-        if total > best:
+        if total >= best:
             best, chosen = total, (begin, k + 1)
     blocks: dict[int, list[str]] = {}
     for (_, block, text), score in zip(page.pieces[slice(*chosen)], scores[slice(*chosen)], strict=True):

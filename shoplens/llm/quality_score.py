@@ -91,9 +91,11 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     Without any labelled row, every document scores one half.
     """
     labelled = labelled.where("quality IN (0, 1)").select("stats", F.col("quality").cast("double"))
-    sums = labelled.select(Summarizer.metrics("count", "mean", "std").summary(array_to_vector("stats")).alias("s")).first().s
-    if not sums or not sums["count"]:
+    found = (labelled.groupBy(F.lit(0).alias("all"))  # no row where nothing is labelled
+             .agg(Summarizer.metrics("count", "mean", "std").summary(array_to_vector("stats")).alias("sums")).first())
+    if not found:
         return QualityModel(np.zeros(N_STATISTICS), np.ones(N_STATISTICS), np.zeros(FEATURES), np.zeros(1), np.full(1, 0.5))
+    sums = found.sums
     spread = np.nan_to_num(sums["std"].toArray())
     model = QualityModel(sums["mean"].toArray(), np.where(spread > 1e-9, spread, 1.0), np.zeros(FEATURES), np.zeros(1), np.zeros(1))
 
