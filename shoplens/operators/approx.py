@@ -2,19 +2,19 @@
 
 * monthly distinct counts use HyperLogLog sketches, merged map-side, so a
   hot customer costs one register update per task rather than a shuffle of its rows;
-* RFM scores use rank boundaries estimated from a hash-selected sample of bounded size, after
-  which every customer is scored by three comparisons with no sort or shuffle at all.
+* RFM scores use rank boundaries from quantile sketches over all customers, which replace the three
+  global sorts of the exact scores by one sort of the ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import index_label, month_label
 from shoplens.operators.cohorts import customer_months
 from shoplens.operators.customers import rfm_metrics, segment_of
-from shoplens.session import cut_lineage
+from shoplens.operators.ranking import global_rank
 
 SKETCH_LOG_SIZE = 14  # sketches of 2^14 registers: small counts are exact, large ones within about 1%
 
@@ -41,53 +41,32 @@ def approx_cohort_counts(orders: DataFrame) -> DataFrame:
             .orderBy("cohort_month", "cohort_index"))
 
 
-def _score_from_boundaries(key: Column, bounds: list[str]) -> Column:
-    score = F.lit(1)
-    for b in bounds:
-        score = score + F.when(key >= F.col(b), 1).otherwise(0)
-    return score.cast("int")
+def approx_rfm_scores(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """RFM quartile-cut scores from approximate rank boundaries over all customers.
 
-
-def approx_rfm_scores(orders: DataFrame, sample_size: int = 200_000, seed: int = 17) -> DataFrame:
-    """RFM quartile-cut scores from sampled rank boundaries; exact when customers <= sample_size.
-
-    The exact score of rank r among n changes at ranks r_k = ceil((k(n-1) - n + 2) / 4) + 1
-    (k = 2, 3, 4). A sample of about ``sample_size`` customers, chosen by a hash of the id (the
-    same whatever the partitioning), is sorted in one small task; its row at position
-    r_k * s / n estimates the (metric, customer_id) key at global rank r_k. With 200,000 sampled
-    customers the rank error is about 0.1% of n, well inside 1%.
+    The exact score of rank r among n changes at three ranks. For each metric, quantile sketches find the
+    metric's value at those ranks. Many customers can share such a value, and ranks follow customer_id
+    among them, so a second sketch finds the place within the tie. The sketches are merged on the map side and
+    have a rank error of about n / ``accuracy``; every customer is then scored by comparisons alone.
     """
-    metrics = cut_lineage(rfm_metrics(orders))
-    n = metrics.count()
-    fraction = min(1.0, sample_size / max(n, 1))
-    buckets = 1 << 30
-    keys = {
-        "r": F.struct((-F.col("recency")).alias("m"), F.col("customer_id").alias("id")),
-        "f": F.struct(F.col("frequency").alias("m"), F.col("customer_id").alias("id")),
-        "m": F.struct(F.col("monetary").cast("decimal(38,2)").alias("m"), F.col("customer_id").alias("id")),
-    }
-    sample = metrics.filter(F.pmod(F.xxhash64(F.lit(seed), F.col("customer_id")), F.lit(buckets))
-                            < F.lit(int(fraction * buckets)))
-    targets = [((k * (n - 1) - n + 2 + 3) // 4) + 1 for k in (2, 3, 4)] if n >= 2 else []
-    bounds_row = None
-    for name, key in keys.items():
-        ranked = sample.select(key.alias("key")).withColumn(
-            "j", F.row_number().over(Window.orderBy("key")))  # one small task: the sample is bounded
-        ranked = ranked.withColumn("s", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
-        picks = [F.max(F.when(F.col("j") == F.greatest(F.lit(1), F.round(F.lit(t) * F.col("s") / F.lit(n))),
-                              F.col("key"))).alias(f"{name}{i}") for i, t in enumerate(targets)]
-        if not picks:
-            continue
-        row = ranked.agg(*picks)
-        bounds_row = row if bounds_row is None else bounds_row.crossJoin(row)
-    scored = metrics
-    if bounds_row is not None:
-        scored = metrics.crossJoin(F.broadcast(bounds_row))
-    out = []
-    for name, key in keys.items():
-        bounds = [f"{name}{i}" for i in range(len(targets))]
-        out.append(_score_from_boundaries(key, bounds).alias(f"{name}_score"))
-    result = scored.select("customer_id", *out)
+    metrics = rfm_metrics(orders)
+    placed = global_rank(metrics, [F.asc("customer_id")], "place")
+    n = placed.count()
+    changes = [(k * (n - 1) - n + 5) // 4 + 1 for k in (2, 3, 4)] if n > 1 else []
+    keys = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary").cast("decimal(38,2)")}
+    scores = {name: F.lit(1) for name in keys}
+    if changes:
+        values = placed.agg(*[F.percentile_approx(key, [(r - 0.5) / n for r in changes], accuracy).alias(name)
+                              for name, key in keys.items()]).first()
+        cuts = [(name, keys[name], F.lit(value), r) for name in keys for value, r in zip(values[name], changes)]
+        sizes = placed.agg(*[F.count_if(key < value).alias(f"below{i}") for i, (_, key, value, _) in enumerate(cuts)],
+                           *[F.count_if(key == value).alias(f"tied{i}") for i, (_, key, value, _) in enumerate(cuts)]).first()
+        shares = [(r - 0.5 - sizes[f"below{i}"]) / sizes[f"tied{i}"] for i, (*_, r) in enumerate(cuts)]
+        places = placed.agg(*[F.percentile_approx(F.when(key == value, F.col("place")), min(max(share, 0.0), 1.0), accuracy)
+                              for (_, key, value, _), share in zip(cuts, shares)]).first()
+        for (name, key, value, _), place in zip(cuts, places):
+            beyond = (key > value) | ((key == value) & (F.col("place") >= place))
+            scores[name] = scores[name] + F.when(beyond, 1).otherwise(0)
+    result = placed.select("customer_id", *[score.cast("int").alias(name) for name, score in scores.items()])
     total = (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
     return result.withColumn("rfm_score", total).withColumn("segment", segment_of(total))
-

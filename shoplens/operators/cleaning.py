@@ -76,6 +76,11 @@ def _bad_quantity() -> F.Column:
     return (q <= 0) | (q.isNull() & amount.isNotNull())
 
 
+def has_quantity_and_amount() -> F.Column:
+    """Whether an order row passes the quantity and the amount rule."""
+    return F.coalesce(~_bad_quantity(), F.lit(False)) & F.col("total_amount").isNotNull()
+
+
 def tag_orders(raw: DataFrame, customers: DataFrame | None = None,
                products: DataFrame | None = None) -> DataFrame:
     """Raw order rows plus ``reject_reason``: the first cleaning rule that removes the row, else null.
@@ -120,11 +125,15 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return typed_orders(tag_orders(raw).filter(F.col("reject_reason").isNull()))
 
 
-def drop_orphans(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Cleaned orders whose customer_id and product_id both exist (exact text equality)."""
-    return (orders.join(customers.select("customer_id"), "customer_id", "left_semi")
-            .join(products.select("product_id"), "product_id", "left_semi")
-            .select(*ORDER_COLUMNS))
+def drop_orphans(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                 hot_customers: DataFrame | None = None, hot_products: DataFrame | None = None) -> DataFrame:
+    """Cleaned orders whose customer_id and product_id both exist (exact text equality).
+
+    ``hot_customers`` / ``hot_products`` may pass hot ids counted elsewhere (e.g. on raw orders).
+    """
+    known = lookup_join(orders, customers, "customer_id", "left_semi", spread=["order_id"], hot=hot_customers)
+    known = lookup_join(known, products, "product_id", "left_semi", spread=["order_id"], hot=hot_products)
+    return known.select(*ORDER_COLUMNS)
 
 
 def cleaned_orders(raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -99,6 +99,33 @@ def new_returning_customers(orders: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """Per cohort month: customers, intervals between a customer's consecutive orders, and their exact median in days.
+
+    Orders are first counted per customer and day. A day with n orders holds n - 1 intervals of 0 days,
+    and each later day one more since the day before it, so even the largest customer has at most one row
+    per day of history. The median is taken over interval lengths weighted by their counts.
+    """
+    days = (orders.filter(F.col("order_date").isNotNull()).groupBy("customer_id", "order_date")
+            .agg(F.count(F.lit(1)).alias("n")))
+    history = Window.partitionBy("customer_id").orderBy("order_date")
+    gaps = days.select(
+        "n", month_label(F.min("order_date").over(Window.partitionBy("customer_id"))).alias("cohort_month"),
+        F.datediff("order_date", F.lag("order_date").over(history)).alias("gap"))
+    lengths = F.array(F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("times")),
+                      F.struct(F.col("gap").alias("days"), F.lit(1).cast("bigint").alias("times")))
+    rows = gaps.select("cohort_month", F.col("gap").isNull().alias("is_first_day"), F.posexplode(lengths).alias("part", "interval"))
+    intervals = (rows.select("cohort_month", "interval.*", (F.col("is_first_day") & (F.col("part") == 0)).alias("is_new"))
+                 .groupBy("cohort_month", "days")
+                 .agg(F.sum(F.when(F.col("days").isNotNull(), F.col("times"))).alias("times"),
+                      F.count_if("is_new").alias("customers")))
+    counted = F.coalesce(F.col("times"), F.lit(0))
+    return (intervals.groupBy("cohort_month")
+            .agg(F.sum("customers").alias("customers"), F.sum(counted).alias("intervals"),
+                 F.percentile(F.when(counted > 0, F.col("days")), F.lit(0.5), counted).alias("median_days"))
+            .orderBy("cohort_month"))
+
+
 # Reference statements in DuckDB SQL; each continues cleaning.CLEANED_TABLES_SQL.
 ASSIGN_COHORTS_SQL = """
 , dated AS (
@@ -135,3 +162,11 @@ SELECT order_month AS month, CAST(count(DISTINCT customer_id) AS BIGINT) AS acti
        CAST(count(DISTINCT customer_id) - count(DISTINCT customer_id) FILTER (WHERE cohort_index = 0) AS BIGINT) AS returning_customers
 FROM cohort_rows GROUP BY 1 ORDER BY 1
 """
+REPEAT_PURCHASE_INTERVAL_SQL = """
+, gaps AS (
+  SELECT customer_id, strftime(min(order_date) OVER (PARTITION BY customer_id), '%Y-%m') AS cohort_month,
+         datediff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS gap
+  FROM cleaned_orders WHERE order_date IS NOT NULL)
+SELECT cohort_month, count(DISTINCT customer_id) AS customers, count(gap) AS intervals, CAST(median(gap) AS DOUBLE) AS median_days
+FROM gaps GROUP BY 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import money_sum
 from shoplens.operators.ranking import global_rank, quantile_cut_score
+from shoplens.session import cut_lineage
 
 SEGMENT_THRESHOLDS = [(10, "Champions"), (8, "Loyal Customers"), (6, "Potential Loyalists"), (4, "At Risk")]
 SEGMENT_OTHERWISE = "Lost"
@@ -42,7 +43,8 @@ def rfm_metrics(orders: DataFrame) -> DataFrame:
                 .groupBy("customer_id")
                 .agg(F.max("order_date").alias("last_order"), F.count("order_id").alias("frequency"),
                      money_sum(F.col("total_amount")).alias("monetary")))
-    return (with_snapshot_date(per_cust)
+    # The snapshot date and the metrics both read these rows; kept, they are computed from the orders once.
+    return (with_snapshot_date(cut_lineage(per_cust))
             .select("customer_id",
                     F.datediff(F.col("snapshot"), F.col("last_order")).cast("int").alias("recency"),
                     F.col("frequency").cast("bigint").alias("frequency"),
@@ -108,6 +110,24 @@ def segment_by_region(rfm: DataFrame, customers: DataFrame) -> DataFrame:
             .orderBy("segment", "region"))
 
 
+def churn_flags(rfm: DataFrame, customers: DataFrame, n_days: int = 90) -> DataFrame:
+    """One row per ordering customer: region, segment and whether it churned.
+
+    A customer has churned if the data's last order lies more than ``n_days`` days after its own last order
+    (recency counts from the day after the data's last order).
+    """
+    return (rfm.select("customer_id", "segment", (F.col("recency") - 1 > n_days).alias("churned"))
+            .join(customers.select("customer_id", "region"), "customer_id")
+            .select("customer_id", "region", "segment", "churned"))
+
+
+def churn_counts(flags: DataFrame) -> DataFrame:
+    """Customers and churned customers per region and segment."""
+    return (flags.groupBy("region", "segment")
+            .agg(F.count(F.lit(1)).alias("customers"), F.count_if("churned").alias("churned_customers"))
+            .orderBy("region", "segment"))
+
+
 # Reference statements in DuckDB SQL; each continues cleaning.CLEANED_TABLES_SQL.
 RFM_METRICS_SQL = """
 , rfm_metrics AS (
@@ -165,3 +185,7 @@ LEFT JOIN (SELECT customer_id, count(DISTINCT order_id) AS orders,
            FROM cleaned_orders GROUP BY 1) a USING (customer_id)
 LEFT JOIN rfm_analysis r USING (customer_id)
 """
+CUSTOMER_CHURN_FLAGS_SQL = RFM_METRICS_SQL + """
+SELECT c.region, r.segment, count(*) AS customers, count(*) FILTER (WHERE r.recency > 91) AS churned_customers
+FROM rfm_analysis r JOIN clean_customers c USING (customer_id) GROUP BY 1, 2
+"""

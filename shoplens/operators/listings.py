@@ -53,7 +53,7 @@ def prepare_listings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _in_selection(col: str, values: Sequence[str] | None) -> F.Column:
+def _chosen(col: str, values: Sequence[str] | None) -> F.Column:
     if values is None:
         return F.col(col).isNotNull()
     if len(values) == 0:
@@ -61,15 +61,22 @@ def _in_selection(col: str, values: Sequence[str] | None) -> F.Column:
     return F.col(col).isin(list(values))
 
 
+def in_selection(brands: Sequence[str] | None = None, memory: Sequence[str] | None = None,
+                 storage: Sequence[str] | None = None, min_rating: float = 0.0, rating: F.Column | None = None) -> F.Column:
+    """Whether a listing is in the facet selection. An omitted list means any non-null value; an empty list keeps nothing."""
+    rating = F.col("rating") if rating is None else rating
+    return (_chosen("brand", brands) & _chosen("memory", memory) & _chosen("storage", storage)
+            & (rating >= F.lit(float(min_rating))))
+
+
 def filter_listings(prepared: DataFrame, brands: Sequence[str] | None = None,
                     memory: Sequence[str] | None = None, storage: Sequence[str] | None = None,
                     price_range: tuple[float, float] | None = None, min_rating: float = 0.0) -> DataFrame:
-    """The dashboard's facet filter. An omitted list means any non-null value; an empty list keeps nothing."""
-    cond = _in_selection("brand", brands) & _in_selection("memory", memory) & _in_selection("storage", storage)
+    """The dashboard's facet filter (see :func:`in_selection`), with an optional price range."""
+    kept = prepared.filter(in_selection(brands, memory, storage, min_rating))
     if price_range is not None:
-        cond = cond & F.col("selling_price").between(float(price_range[0]), float(price_range[1]))
-    cond = cond & (F.col("rating") >= F.lit(float(min_rating)))
-    return prepared.filter(cond)
+        kept = kept.filter(F.col("selling_price").between(float(price_range[0]), float(price_range[1])))
+    return kept
 
 
 def listing_kpis(filtered: DataFrame) -> DataFrame:

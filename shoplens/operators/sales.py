@@ -4,7 +4,7 @@ Inputs are the cleaned orders (one row per order_id, so counting rows counts dis
 without a second shuffle) and the cleaned customers and products (one row per id). Aggregations
 by product or customer attributes first reduce the orders to one row per product or customer
 (map-side partial aggregation absorbs hot products and customers) and only then join the
-dimension, so no join ever sees a skewed key.
+dimension. Rows per pair of customer and product can still pile up on one key; those joins split hot keys.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import month_label
+from shoplens.functions.dates import index_label, month_label
 from shoplens.functions.numbers import cents, money_sum, round_half_even
 from shoplens.operators.joins import hot_keys, lookup_join
+from shoplens.operators.ranking import global_rank
 
 
 def _money(col: str) -> F.Column:
@@ -128,15 +129,18 @@ def category_monthly_revenue(orders: DataFrame, products: DataFrame) -> DataFram
             .orderBy("category", "month"))
 
 
-def top_products_by_region(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
+def top_products_by_region(orders: DataFrame, customers: DataFrame, n: int = 10,
+                           hot_customers: DataFrame | None = None) -> DataFrame:
     """Per region, the n products with the highest revenue (ties by product_id), ranked 1..n.
 
     Orders are first reduced per (customer, product); the top-n filter on ``row_number`` lets
-    Spark cut each region to n rows per task before the final shuffle.
+    Spark cut each region to n rows per task before the final shuffle. ``hot_customers`` may pass hot
+    ids counted elsewhere (e.g. on raw orders).
     """
     pairs = orders.groupBy("customer_id", "product_id").agg(
         money_sum(F.col("total_amount")).alias("revenue"), F.sum("quantity").alias("units_sold"))
-    per_region = (pairs.join(customers.select("customer_id", "region"), "customer_id")
+    per_region = (lookup_join(pairs, customers.select("customer_id", "region"), "customer_id", spread=["product_id"],
+                              hot=hot_customers)
                   .groupBy("region", "product_id")
                   .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold")))
     order = Window.partitionBy("region").orderBy(F.desc("revenue"), F.asc("product_id"))
@@ -153,15 +157,20 @@ def weekly_revenue(orders: DataFrame) -> DataFrame:
     return agg.select("week_start", _money("revenue"), "orders").orderBy("week_start")
 
 
-def category_region_revenue(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def category_region_revenue(orders: DataFrame, products: DataFrame, customers: DataFrame,
+                            hot_products: DataFrame | None = None, hot_customers: DataFrame | None = None) -> DataFrame:
     """Revenue and orders per (product category, customer region); null categories left out.
 
-    Orders are reduced per (customer, product) first, so each join sees at most one row per pair.
+    Orders are reduced per (customer, product) and then per (customer, category), so each join sees at
+    most one row per pair. ``hot_products`` / ``hot_customers`` may pass hot ids counted elsewhere.
     """
     pairs = orders.groupBy("customer_id", "product_id").agg(
         money_sum(F.col("total_amount")).alias("revenue"), F.count("order_id").alias("orders"))
-    joined = (pairs.join(products.filter(F.col("category").isNotNull()).select("product_id", "category"), "product_id")
-              .join(customers.select("customer_id", "region"), "customer_id"))
+    named = products.filter(F.col("category").isNotNull()).select("product_id", "category")
+    spend = (lookup_join(pairs, named, "product_id", spread=["customer_id"], hot=hot_products)
+             .groupBy("customer_id", "category").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders")))
+    joined = lookup_join(spend, customers.select("customer_id", "region"), "customer_id", spread=["category"],
+                         hot=hot_customers)
     agg = joined.groupBy("category", "region").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     return (agg.select("category", "region", _money("revenue"), F.col("orders").cast("bigint").alias("orders"))
             .orderBy(F.desc("revenue"), "category", "region"))
@@ -191,6 +200,52 @@ def amount_mismatch_by_product_month(orders: DataFrame, products: DataFrame) ->
             .orderBy("product_id", "month"))
 
 
+ABC_BLOCK_ROWS = 100_000  # ranked products whose running revenue is summed in one window
+
+
+def product_abc_classes(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, revenue rank and ABC class of every catalogue product, sold or not.
+
+    A product is A while the products ranked before it hold less than 80% of all positive revenue, B up
+    to 95%, and C beyond or without revenue. The running revenue is the sum of all earlier blocks of
+    ranks plus a window within the block, so no window spans the whole catalogue.
+    """
+    earned = (products.select("product_id").join(per_product(orders).select("product_id", "revenue"), "product_id", "left")
+              .select("product_id", F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue")))
+    ranked = (global_rank(earned, [F.desc("revenue"), F.asc("product_id")], "revenue_rank")
+              .withColumn("block", F.floor((F.col("revenue_rank") - 1) / ABC_BLOCK_ROWS))
+              .withColumn("gain", F.greatest("revenue", F.lit(0).cast("decimal(38,2)"))))
+    blocks = ranked.groupBy("block").agg(F.sum("gain").alias("block_gain"))
+    offsets = blocks.select("block", (F.sum("block_gain").over(Window.orderBy("block")) - F.col("block_gain")).alias("earlier"),
+                            F.sum("block_gain").over(Window.partitionBy(F.lit(1))).alias("total"))
+    within = F.sum("gain").over(Window.partitionBy("block").orderBy("revenue_rank")) - F.col("gain")
+    share = (F.col("earlier") + F.col("within")).cast("decimal(34,2)") * 100
+    total = F.col("total").cast("decimal(34,2)")
+    letter = (F.when(F.col("revenue") <= 0, "C").when(share < total * 80, "A").when(share < total * 95, "B").otherwise("C"))
+    return (ranked.withColumn("within", within).join(offsets, "block")
+            .select("product_id", _money("revenue"), "revenue_rank", letter.alias("abc_class")))
+
+
+def category_revenue_forecast(monthly: DataFrame, months_ahead: int = 3) -> DataFrame:
+    """Each category's revenue in the months after the data ends, on the least-squares line through its history.
+
+    ``monthly`` is the result of :func:`category_monthly_revenue`. The history spans the first to the last
+    month of all categories; a month without sales counts as 0. The line follows from five sums per category.
+    """
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int") - 1
+    rows = monthly.select("category", number.alias("number"), "revenue")
+    span = rows.agg(F.min("number").alias("first"), (F.max("number") - F.min("number") + 1).cast("double").alias("m"))
+    x, m = F.col("number") - F.col("first") + 1, F.col("m")
+    sums = (rows.crossJoin(F.broadcast(span)).groupBy("category", "first", "m")  # one row of bounds
+            .agg(F.sum("revenue").alias("y"), F.sum(x * F.col("revenue")).alias("xy")))
+    mean_x = (m + 1) / 2
+    slope = F.when(m > 1, (F.col("xy") - mean_x * F.col("y")) / (m * (m * m - 1) / 12)).otherwise(F.lit(0.0))
+    ahead = sums.withColumn("slope", slope).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
+    return ahead.select("category", index_label(F.col("first") + m.cast("int") - 1 + F.col("step")).alias("month"),
+                        (F.col("y") / m + F.col("slope") * (m + F.col("step") - mean_x)).alias("forecast_revenue")
+                        ).orderBy("category", "month")
+
+
 # Reference statements in DuckDB SQL; each continues cleaning.CLEANED_TABLES_SQL.
 MONTHLY_REVENUE_SQL = """
 SELECT strftime(order_date, '%Y-%m') AS month, CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
@@ -270,3 +325,30 @@ SELECT product_id, month, CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILT
        CAST(sum(diff) AS DOUBLE) AS difference
 FROM priced GROUP BY 1, 2 ORDER BY 1, 2
 """
+PRODUCT_ABC_CLASSES_SQL = """
+, earned AS (
+  SELECT p.product_id, coalesce(sum(CAST(o.total_amount AS DECIMAL(18,2))), 0) AS revenue
+  FROM clean_products p LEFT JOIN cleaned_orders o USING (product_id) GROUP BY 1),
+ranked AS (
+  SELECT *, row_number() OVER w AS revenue_rank, sum(greatest(revenue, 0)) OVER w - greatest(revenue, 0) AS before,
+         sum(greatest(revenue, 0)) OVER () AS total
+  FROM earned WINDOW w AS (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING))
+SELECT product_id, CAST(revenue AS DOUBLE) AS revenue, revenue_rank,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN before / total < 0.8 THEN 'A' WHEN before / total < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""
+CATEGORY_REVENUE_FORECAST_SQL = """
+, sold AS (
+  SELECT p.category, CAST(date_trunc('month', o.order_date) AS DATE) AS month, sum(CAST(o.total_amount AS DECIMAL(18,2))) AS revenue
+  FROM cleaned_orders o JOIN clean_products p USING (product_id)
+  WHERE p.category IS NOT NULL AND o.order_date IS NOT NULL GROUP BY 1, 2),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM sold),
+numbered AS (SELECT month, row_number() OVER (ORDER BY month) AS x FROM months),
+filled AS (
+  SELECT c.category, n.x, CAST(coalesce(s.revenue, 0) AS DOUBLE) AS y
+  FROM (SELECT DISTINCT category FROM sold) c CROSS JOIN numbered n LEFT JOIN sold s ON s.category = c.category AND s.month = n.month),
+lines AS (SELECT category, coalesce(regr_slope(y, x), 0) AS slope, avg(y) AS mean_y, avg(x) AS mean_x, max(x) AS m FROM filled GROUP BY 1)
+SELECT category, strftime((SELECT max(month) FROM months) + to_months(CAST(k AS INT)), '%Y-%m') AS month,
+       mean_y + slope * (m + k - mean_x) AS forecast_revenue
+FROM lines CROSS JOIN range(1, 4) AS steps(k)
+"""

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import listing_prices
 from shoplens.operators import listings as L
+from shoplens.sources.files import LISTING_TITLES, read_csv_table
 from shoplens.sources.tables import read_table
 
 
@@ -16,6 +18,11 @@ def prepared_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.prepare_listings(read_table(spark, data_dir, "listings"))
 
 
+def prepare_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Prepared listings from the scraper's CSV file, whose columns carry its own titles."""
+    return L.prepare_listings(read_csv_table(spark, path, "listings", LISTING_TITLES)).drop("row_ord")
+
+
 def default_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.filter_listings(prepared_listings(spark, data_dir))
 
@@ -94,3 +101,15 @@ def price_rating_points_job(spark, data_dir):
 
 def approx_listing_price_quantiles_job(spark, data_dir):
     return L.approx_listing_price_quantiles(default_filtered(spark, data_dir))
+
+
+def listing_quality_report_job(spark, data_dir):
+    return listing_prices.listing_quality_report(read_table(spark, data_dir, "listings"))
+
+
+def cheapest_offers_job(spark, data_dir):
+    return listing_prices.cheapest_offers(prepared_listings(spark, data_dir))
+
+
+def listing_expected_price_job(spark, data_dir):
+    return listing_prices.listing_expected_price(default_filtered(spark, data_dir))

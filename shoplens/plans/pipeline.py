@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, cohorts, customers, sales
+from shoplens.sources.files import csv_sink, read_csv_table
 from shoplens.sources.tables import read_clean_table
 from shoplens.sources.warehouse import load_warehouse
 
@@ -46,6 +47,19 @@ def clean_raw_tables(spark: SparkSession, raw_customers: DataFrame, raw_products
     return spark.read.parquet(f"{out_dir}/quality_report")
 
 
+def clean_csv_exports(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:
+    """The cleaning job on CSV exports ``raw_customers.csv``, ``raw_products.csv`` and ``raw_orders.csv``.
+
+    Writes the cleaned tables as headed CSV to ``out_dir/csv`` (and as Parquet to ``out_dir/tables``),
+    replacing earlier ones, and returns the quality report.
+    """
+    raw = [read_csv_table(spark, f"{export_dir}/{name}.csv", name) for name in ("raw_customers", "raw_products", "raw_orders")]
+    report = clean_raw_tables(spark, *raw, f"{out_dir}/tables")
+    for name, table in zip(("customers", "products", "orders"), cleaned(spark, f"{out_dir}/tables")):
+        csv_sink(table, f"{out_dir}/csv/{name}")
+    return report
+
+
 def cleaned(spark: SparkSession, cleaned_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The cleaned customers, products and orders written by :func:`clean_raw_tables`."""
     return tuple(read_clean_table(spark, f"{cleaned_dir}/{n}", n) for n in ("customers", "products", "orders"))

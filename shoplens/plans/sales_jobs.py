@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import approx, cleaning, cohorts, customers, generate, sales
+from shoplens.operators import approx, baskets, cleaning, clusters, cohorts, customers, generate, recovery, sales
 from shoplens.operators.joins import hot_keys
+from shoplens.session import data_path
 from shoplens.sources.tables import read_raw_sales
+from shoplens.streaming import arrivals
 
 
 @dataclass
@@ -50,7 +52,7 @@ def clean_orders_job(spark, data_dir):
 def drop_orphans_job(spark, data_dir):
     raw_c, raw_p, raw_o = read_raw_sales(spark, data_dir)
     return cleaning.drop_orphans(cleaning.clean_orders(raw_o), cleaning.clean_customers(raw_c),
-                                 cleaning.clean_products(raw_p))
+                                 cleaning.clean_products(raw_p), hot_keys(raw_o, "customer_id"), hot_keys(raw_o, "product_id"))
 
 
 def quality_report_job(spark, data_dir):
@@ -93,7 +95,7 @@ def category_monthly_revenue_job(spark, data_dir):
 
 def top_products_by_region_job(spark, data_dir):
     t = clean_tables(spark, data_dir)
-    return sales.top_products_by_region(t.orders, t.customers)
+    return sales.top_products_by_region(t.orders, t.customers, hot_customers=t.hot("customer_id"))
 
 
 def weekly_revenue_job(spark, data_dir):
@@ -102,7 +104,7 @@ def weekly_revenue_job(spark, data_dir):
 
 def category_region_revenue_job(spark, data_dir):
     t = clean_tables(spark, data_dir)
-    return sales.category_region_revenue(t.orders, t.products, t.customers)
+    return sales.category_region_revenue(t.orders, t.products, t.customers, t.hot("product_id"), t.hot("customer_id"))
 
 
 def amount_mismatch_by_product_month_job(spark, data_dir):
@@ -173,3 +175,41 @@ def generate_orders_job(spark, data_dir) -> DataFrame:
     """Synthetic raw orders over the cleaned customers and products of ``data_dir`` (default sizes, seed 42)."""
     raw_c, raw_p, _ = read_raw_sales(spark, data_dir)
     return generate.generate_orders(spark, cleaning.clean_customers(raw_c), cleaning.clean_products(raw_p))
+
+
+def recover_rejected_orders_job(spark, data_dir):
+    raw_c, raw_p, raw_o = read_raw_sales(spark, data_dir)
+    return recovery.recover_rejected_orders(raw_o, cleaning.clean_customers(raw_c), cleaning.clean_products(raw_p))
+
+
+def repeat_purchase_interval_job(spark, data_dir):
+    return cohorts.repeat_purchase_interval(clean_tables(spark, data_dir).orders)
+
+
+def customer_clusters_job(spark, data_dir):
+    return clusters.customer_clusters(customers.rfm_metrics(clean_tables(spark, data_dir).orders))
+
+
+def product_abc_classes_job(spark, data_dir):
+    t = clean_tables(spark, data_dir)
+    return sales.product_abc_classes(t.orders, t.products)
+
+
+def category_revenue_forecast_job(spark, data_dir):
+    return sales.category_revenue_forecast(category_monthly_revenue_job(spark, data_dir))
+
+
+def month_close_restatement_job(spark, data_dir):
+    raw_c, raw_p, raw_o = read_raw_sales(spark, data_dir)
+    accepted = arrivals.accept(arrivals.first_arrivals(raw_o), cleaning.clean_customers(raw_c),
+                               cleaning.clean_products(raw_p), keep=["ingested_at"])
+    return arrivals.month_close_restatement(accepted)
+
+
+def order_line_monthly_sales_job(spark, data_dir):
+    return baskets.order_line_monthly_sales(spark.read.parquet(data_path(data_dir, "lineitem")),
+                                            spark.read.parquet(data_path(data_dir, "orders")))
+
+
+def products_bought_together_job(spark, data_dir):
+    return baskets.products_bought_together(spark.read.parquet(data_path(data_dir, "lineitem")))

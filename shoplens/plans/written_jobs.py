@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from shoplens.operators import cleaning, customers, sales
 from shoplens.plans import analyst_sql, pipeline
 from shoplens.plans.sales_jobs import clean_tables
-from shoplens.session import work_path
+from shoplens.session import sibling_session, work_path
 from shoplens.sources.tables import read_raw_sales
 from shoplens.sources.warehouse import load_warehouse, run_query
 
@@ -67,47 +67,57 @@ def customer_summary_job(spark, data_dir):
     return spark.read.parquet(out)
 
 
-def _warehouse(spark, data_dir):
-    """Register the folder's cleaned tables as ``customers``, ``products`` and ``orders``.
+def _analyst_session(spark: SparkSession, data_dir: str) -> SparkSession:
+    """A session of its own in which ``customers``, ``products`` and ``orders`` are the folder's cleaned tables.
 
-    The analyst statements query the cleaned tables; registering the lazy cleaning plans lets
-    Spark plan cleaning and query together instead of writing and rereading a copy first.
+    The views are lazy cleaning plans, so Spark plans cleaning and query together. Tables that the
+    caller has loaded under these names stay as they are.
     """
-    tables = clean_tables(spark, data_dir)
+    session = sibling_session(spark)
+    tables = clean_tables(session, data_dir)
     tables.customers.createOrReplaceTempView("customers")
     tables.products.createOrReplaceTempView("products")
     tables.orders.createOrReplaceTempView("orders")
+    return session
 
 
 def sql_monthly_revenue_job(spark, data_dir):
-    _warehouse(spark, data_dir)
-    return analyst_sql.sql_monthly_revenue(spark)
+    return analyst_sql.sql_monthly_revenue(_analyst_session(spark, data_dir))
 
 
 def sql_top_products_job(spark, data_dir):
-    _warehouse(spark, data_dir)
-    return analyst_sql.sql_top_products(spark)
+    return analyst_sql.sql_top_products(_analyst_session(spark, data_dir))
 
 
 def sql_revenue_by_region_job(spark, data_dir):
-    _warehouse(spark, data_dir)
-    return analyst_sql.sql_revenue_by_region(spark)
+    return analyst_sql.sql_revenue_by_region(_analyst_session(spark, data_dir))
 
 
 def customer_lifetime_value_job(spark, data_dir):
-    _warehouse(spark, data_dir)
-    return analyst_sql.sql_customer_lifetime_value(spark)
+    return analyst_sql.sql_customer_lifetime_value(_analyst_session(spark, data_dir))
 
 
 def sql_rfm_scores_job(spark, data_dir):
-    _warehouse(spark, data_dir)
-    return analyst_sql.sql_rfm_scores(spark)
+    return analyst_sql.sql_rfm_scores(_analyst_session(spark, data_dir))
 
 
 def run_query_job(spark, data_dir):
     """An ad-hoc analyst statement over all three warehouse tables: revenue per category and region."""
-    _warehouse(spark, data_dir)
-    return run_query(spark, analyst_sql.statement("category_region_revenue"))
+    return run_query(_analyst_session(spark, data_dir), analyst_sql.statement("category_region_revenue"))
+
+
+def run_analyst_sql_job(spark, data_dir):
+    """Save the folder's cleaned tables as a warehouse, then run the analyst script on it in another session."""
+    load_warehouse_job(spark, data_dir).collect()
+    return analyst_sql.run_script(spark, output_dir(spark, "warehouse", data_dir), output_dir(spark, "analyst_results", data_dir))
+
+
+def customer_churn_flags_job(spark, data_dir):
+    """Write one row per ordering customer with its churn flag; return the counts per region and segment."""
+    t = clean_tables(spark, data_dir)
+    out = output_dir(spark, "customer_churn_flags", data_dir)
+    customers.churn_flags(customers.rfm_analysis(t.orders), t.customers).write.mode("overwrite").parquet(out)
+    return customers.churn_counts(spark.read.parquet(out))
 
 
 def reject_orders_job(spark, data_dir):

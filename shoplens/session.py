@@ -33,6 +33,15 @@ def build_session(app_name: str = "shoplens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster with the same settings but its own views."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written job output.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import money_sum
-from shoplens.operators.cleaning import typed_orders
+from shoplens.operators.cleaning import has_quantity_and_amount, typed_orders
 from shoplens.operators.joins import lookup_join
 
 
@@ -27,14 +27,31 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 def accept(first_rows: DataFrame, customers: DataFrame, products: DataFrame,
            keep: list[str] | None = None) -> DataFrame:
     """Typed orders among first arrivals that pass the quantity, amount and orphan rules."""
-    q, amount = F.col("quantity"), F.col("total_amount")
-    valid = ~((q <= 0) | (q.isNull() & amount.isNotNull())) & amount.isNotNull()
-    kept = first_rows.filter(F.coalesce(valid, F.lit(False)))
+    kept = first_rows.filter(has_quantity_and_amount())
     for lookup, key in ((customers, "customer_id"), (products, "product_id")):
         kept = lookup_join(kept, lookup, key, "left_semi", spread=["order_id"])  # one customer can hold many orders
     return typed_orders(kept, keep or [])
 
 
+def utc_date(col: F.Column) -> F.Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
+
+
+def month_close_restatement(accepted: DataFrame) -> DataFrame:
+    """Each month's revenue as known when it closed, its final revenue, and the orders that came later.
+
+    ``accepted`` carries ``ingested_at``. A month closes at 00:00 UTC on the first day of the next month.
+    """
+    dated = accepted.filter(F.col("order_date").isNotNull())
+    late = utc_date(F.col("ingested_at")) > F.last_day("order_date")
+    months = dated.groupBy(month_label(F.col("order_date")).alias("month")).agg(
+        money_sum(F.when(~late, F.col("total_amount"))).alias("closing"), money_sum(F.col("total_amount")).alias("final"),
+        F.count_if(late).alias("late_orders"))
+    return months.select("month", F.coalesce(F.col("closing").cast("double"), F.lit(0.0)).alias("closing_revenue"),
+                         F.col("final").cast("double").alias("final_revenue"), "late_orders").orderBy("month")
+
+
 def monthly_totals(accepted: DataFrame) -> DataFrame:
     """Revenue and orders per month of accepted orders, ascending, the null month last."""
     return (accepted.groupBy(month_label(F.col("order_date")).alias("month"))
@@ -77,3 +94,12 @@ SELECT customer_id, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
        min(order_date) AS first_order_date, max(order_date) AS last_order_date
 FROM stream_orders GROUP BY 1
 """
+MONTH_CLOSE_RESTATEMENT_SQL = FIRST_ARRIVAL_ORDERS_SQL + """
+, timed AS (
+  SELECT strftime(s.order_date, '%Y-%m') AS month, CAST(s.total_amount AS DECIMAL(18,2)) AS amount,
+         f.ingested_at AT TIME ZONE 'UTC' >= date_trunc('month', s.order_date) + INTERVAL 1 MONTH AS late
+  FROM stream_orders s JOIN first_arrival f USING (order_id) WHERE s.order_date IS NOT NULL)
+SELECT month, CAST(coalesce(sum(amount) FILTER (WHERE NOT late), 0) AS DOUBLE) AS closing_revenue,
+       CAST(sum(amount) AS DOUBLE) AS final_revenue, count(*) FILTER (WHERE late) AS late_orders
+FROM timed GROUP BY 1
+"""

@@ -6,13 +6,13 @@ batch by ``ingested_at`` then ``row_ord``) never changes the table, even if its
 rejected; a new order_id is checked and typed by the cleaning rules and inserted unless it is an
 orphan.
 
-A merge run applies every pending batch up to ``through``. Because batches are ordered by arrival
-time, merging a run of consecutive batches at once gives the same table as merging them one by
-one, in one set of Spark jobs instead of one per day. Each run writes one folder per table,
-``orders/run=K`` (inserted rows) and ``seen/run=K`` (first-seen order_ids, accepted or not), both
-carrying ``batch_date``, and commits by writing ``applied/run=K`` last. Readers use committed
-runs only: a run interrupted before its commit is ignored, and running again over the same
-pending batches overwrites the same folders, so reruns and restarts neither lose nor repeat rows.
+Pending batches are merged in runs of at most ``days_per_run`` consecutive days, oldest first. As batches
+are ordered by arrival time, a run gives the same table as its days one by one, and a long backlog
+doesn't need one set of Spark jobs per day. Each run writes one folder per table, ``orders/run=K``
+(inserted rows) and ``seen/run=K`` (first-seen order_ids, accepted or not), both carrying ``batch_date``,
+and commits by writing ``applied/run=K`` last. Readers use committed runs only: after a stop, the next merge
+resumes at the first day that isn't committed and overwrites what an unfinished run left, so reruns and
+restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
@@ -22,12 +22,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.streaming.arrivals import accept, first_arrivals
-
-
-def batch_date(col: F.Column) -> F.Column:
-    """UTC calendar date of an instant, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
+from shoplens.session import cut_lineage
+from shoplens.streaming.arrivals import accept, first_arrivals, utc_date
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -57,35 +53,41 @@ def _committed_rows(spark: SparkSession, table_dir: str, name: str, runs: list[s
 
 
 def merge_order_batches(spark: SparkSession, raw_orders: DataFrame, customers: DataFrame, products: DataFrame,
-                        table_dir: str, through: dt.date | None = None) -> list[dt.date]:
+                        table_dir: str, through: dt.date | None = None, days_per_run: int = 250) -> list[dt.date]:
     """Merge every not-yet-applied daily batch (up to ``through``) and return the dates applied now.
 
     The list of batch dates is collected (one row per day of arrivals); the order rows stay on
     the cluster.
     """
-    dated = raw_orders.withColumn("batch_date", batch_date(F.col("ingested_at")))
-    runs, done = _committed(spark, table_dir)
-    all_dates = sorted(r[0] for r in dated.select("batch_date").distinct().collect())
-    pending = [d for d in all_dates if d not in set(done) and (through is None or d <= through)]
-    if done and any(d < max(done) for d in pending):
+    done = set(applied_batches(spark, table_dir))
+    arrived = raw_orders.select(utc_date(F.col("ingested_at")).alias("batch_date")).distinct()
+    pending = sorted(r[0] for r in arrived.collect() if r[0] not in done and (through is None or r[0] <= through))
+    if done and pending and pending[0] < max(done):
         raise RuntimeError("a batch older than an applied one arrived; batches must be merged in date order")
-    if not pending:
-        return []
-    run = f"{pending[0]:%Y%m%d}-{pending[-1]:%Y%m%d}"
-    firsts = first_arrivals(dated.filter(F.col("batch_date").isin(pending)))
-    seen = _committed_rows(spark, table_dir, "seen", runs)
+    if pending:  # every run looks up the same ids
+        customers, products = cut_lineage(customers.select("customer_id")), cut_lineage(products.select("product_id"))
+    for start in range(0, len(pending), days_per_run):
+        _merge_run(spark, raw_orders, customers, products, table_dir, pending[start:start + days_per_run])
+    return pending
+
+
+def _merge_run(spark: SparkSession, raw_orders: DataFrame, customers: DataFrame, products: DataFrame,
+               table_dir: str, days: list[dt.date]) -> None:
+    """Merge the batches of consecutive arrival days and commit them together."""
+    run = f"{days[0]:%Y%m%d}-{days[-1]:%Y%m%d}"
+    start = dt.datetime.combine(days[0], dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    # Bounds on the stored column, so that the scan skips files and row groups of other days.
+    batch = raw_orders.filter((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
+    firsts = first_arrivals(batch.withColumn("batch_date", utc_date(F.col("ingested_at"))))
+    seen = _committed_rows(spark, table_dir, "seen", _committed(spark, table_dir)[0])
     if seen is not None:
         firsts = firsts.join(seen.select("order_id"), "order_id", "left_anti")
-    firsts = firsts.persist()
-    try:
-        accepted = accept(firsts, customers, products, keep=["batch_date"])
-        accepted.write.mode("overwrite").parquet(f"{table_dir}/orders/run={run}")
-        firsts.select("order_id", "batch_date").write.mode("overwrite").parquet(f"{table_dir}/seen/run={run}")
-    finally:
-        firsts.unpersist()
-    markers = dated.filter(F.col("batch_date").isin(pending)).select("batch_date").distinct().coalesce(1)
-    markers.write.mode("overwrite").parquet(f"{table_dir}/applied/run={run}")
-    return pending
+    firsts = cut_lineage(firsts)
+    accept(firsts, customers, products, keep=["batch_date"]).write.mode("overwrite").parquet(f"{table_dir}/orders/run={run}")
+    firsts.select("order_id", "batch_date").write.mode("overwrite").parquet(f"{table_dir}/seen/run={run}")
+    markers = spark.createDataFrame([(day,) for day in days], "batch_date date")
+    markers.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/applied/run={run}")
 
 
 def merged_orders(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["raw_customers", "raw_products", "raw_orders", "listings"]
+TABLES = ["raw_customers", "raw_products", "raw_orders", "listings", "lineitem", "orders"]
 
 
 def data_root() -> str:
@@ -44,6 +44,18 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def same_but_for_rounding(missing: Counter, extra: Counter) -> bool:
+    """Whether the rows pair up with all values equal but for the last digits of floating-point sums."""
+    def in_order(rows):
+        return sorted(rows.elements(), key=lambda row: [repr(v) for v in row if not isinstance(v, float)])
+
+    def same(a, b):
+        return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-10))
+
+    return missing.total() == extra.total() and all(
+        same(a, b) for left, right in zip(in_order(missing), in_order(extra)) for a, b in zip(left, right))
+
+
 def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False) -> int:
     """Assert that ``spark_df`` and the DuckDB statement return the same rows (and column names)."""
     cols, expected = duckdb_rows(data_dir, sql)
@@ -53,7 +65,7 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False) -
         assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
     else:
         g, e = normalise(got), normalise(expected)
-        if g != e:
+        if g != e and not same_but_for_rounding(e - g, g - e):
             missing = list((e - g).items())[:5]
             extra = list((g - e).items())[:5]
             raise AssertionError(f"{len(got)} vs {len(expected)} rows; missing {missing}; extra {extra}")

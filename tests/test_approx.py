@@ -22,7 +22,7 @@ def test_approx_distinct_counts_within_five_percent(spark, data_root, folder):
 
 
 def test_approx_rfm_scores_within_rank_tolerance(spark):
-    # A large made-up customer base, so that a sample well below n is used.
+    # A large made-up customer base, so that the sketches don't hold every value.
     n_cust = 300_000
     ids = F.col("id")
     orders = spark.range(0, 2 * n_cust).select(
@@ -42,7 +42,7 @@ def test_approx_rfm_scores_within_rank_tolerance(spark):
 
     exact = ranks.select("customer_id", "r_rank", "f_rank", "m_rank", score("r_rank").alias("er"),
                          score("f_rank").alias("ef"), score("m_rank").alias("em"))
-    got = approx.approx_rfm_scores(orders, sample_size=50_000).join(exact, "customer_id")
+    got = approx.approx_rfm_scores(orders).join(exact, "customer_id")
     assert got.count() == n
     change = [((k * (n - 1) - n + 2 + 3) // 4) + 1 for k in (2, 3, 4)]
     bad = got.filter(
@@ -56,7 +56,7 @@ def test_approx_rfm_scores_within_rank_tolerance(spark):
     assert bad.count() == 0
 
 
-def test_approx_rfm_exact_when_sample_covers_all(spark, data_root):
+def test_approx_rfm_exact_on_few_customers(spark, data_root):
     orders = clean_tables(spark, f"{data_root}/sf0.001").orders
     exact = {r["customer_id"]: (r["r_score"], r["f_score"], r["m_score"], r["segment"])
              for r in customers.rfm_analysis(orders).collect()}

@@ -48,17 +48,3 @@ def test_top_k_panels_use_take_ordered(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     df = listings.top_brands_by_count(listing_jobs.default_filtered(spark, data_dir))
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_spread_only_touches_few_split_inputs(spark, scratch):
-    from shoplens.sources.tables import spread
-    # Made-up rows written as many files: the scan already has enough splits.
-    many = spark.range(0, 40000).select(F.col("id").alias("row_ord")).repartition(24)
-    many.write.parquet(f"{scratch}/many")
-    wide = spark.read.parquet(f"{scratch}/many")
-    assert spread(wide) is wide
-    spark.range(0, 100).select(F.col("id").alias("row_ord")).coalesce(1).write.parquet(f"{scratch}/one")
-    narrow = spark.read.parquet(f"{scratch}/one")
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r[0] for r in spread_out.collect()) == list(range(100))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shoplens.operators import cleaning, cohorts, customers, listings, sales
+from shoplens.operators import baskets, cleaning, cohorts, customers, listing_prices, listings, recovery, sales
 from shoplens.plans import listing_jobs, sales_jobs
 from shoplens.streaming import arrivals
 from tests.compare import assert_same_rows
@@ -38,9 +38,18 @@ CASES = {
     "weekly_revenue_job": C + sales.WEEKLY_REVENUE_SQL,
     "category_region_revenue_job": C + sales.CATEGORY_REGION_REVENUE_SQL,
     "amount_mismatch_by_product_month_job": C + sales.AMOUNT_MISMATCH_BY_PRODUCT_MONTH_SQL,
+    "recover_rejected_orders_job": C + recovery.RECOVER_REJECTED_ORDERS_SQL,
+    "repeat_purchase_interval_job": C + cohorts.REPEAT_PURCHASE_INTERVAL_SQL,
+    "month_close_restatement_job": C + arrivals.MONTH_CLOSE_RESTATEMENT_SQL,
+    "product_abc_classes_job": C + sales.PRODUCT_ABC_CLASSES_SQL,
+    "category_revenue_forecast_job": C + sales.CATEGORY_REVENUE_FORECAST_SQL,
+    "order_line_monthly_sales_job": baskets.ORDER_LINE_MONTHLY_SALES_SQL,
+    "products_bought_together_job": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
 }
 LISTING_CASES = {n[:-4].lower() + "_job": getattr(listings, n)
                  for n in dir(listings) if n.endswith("_SQL") and n != "LISTINGS_SQL"}
+LISTING_CASES |= {"listing_quality_report_job": listing_prices.LISTING_QUALITY_REPORT_SQL,
+                  "cheapest_offers_job": listing_prices.CHEAPEST_OFFERS_SQL}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
