@@ -53,7 +53,7 @@ def _committed_rows(spark: SparkSession, table_dir: str, name: str, runs: list[s
 
 
 def merge_order_batches(spark: SparkSession, raw_orders: DataFrame, customers: DataFrame, products: DataFrame,
-                        table_dir: str, through: dt.date | None = None, days_per_run: int = 250) -> list[dt.date]:
+                        table_dir: str, through: dt.date | None = None, days_per_run: int = 366) -> list[dt.date]:
     """Merge every not-yet-applied daily batch (up to ``through``) and return the dates applied now.
 
     The list of batch dates is collected (one row per day of arrivals); the order rows stay on

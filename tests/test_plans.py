@@ -26,7 +26,7 @@ def test_scan_is_pruned_and_filter_pushed(spark, data_root):
     df.collect()
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(brand), EqualTo(brand,Norvik)]" in text
-    assert "ReadSchema: struct<row_ord:bigint,brand:string,selling_price:string>" in text
+    assert "ReadSchema: struct<brand:string,selling_price:string>" in text
 
 
 def test_aggregations_are_partial_before_the_shuffle(spark, data_root):
