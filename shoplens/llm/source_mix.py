@@ -52,14 +52,16 @@ def balanced_weights(docs: DataFrame) -> DataFrame:
     return docs.groupBy(_source().alias("source")).agg(F.sqrt(F.sum(_size())).alias("weight"))
 
 
-def block_schedule(sources: DataFrame) -> DataFrame:
-    """The slot of every block, from one row per source with ``source``, ``units`` and ``n_blocks``.
+def repeating_schedule(sources: DataFrame) -> DataFrame:
+    """One period of slots for each phase, from one row per source with ``source``, ``units`` and ``n_blocks``.
 
-    Slots of a source's last, partly filled period can stay empty; the others keep their order.
+    A row says where the ``nth`` block of a source stands in the periods ``since`` to ``until``: ``first_slot``
+    in the first of them, and ``slots`` further on in each one after. The table grows with the number of sources,
+    not with their text.
     """
     # All sources fit into one row. Phase by phase, those with blocks left take part.
     phases = (sources.withColumn("last", F.expr("(n_blocks - 1) div units"))
-              .agg(F.array_sort(F.collect_list(F.struct("source", "units", "n_blocks", "last"))).alias("parts"))
+              .agg(F.array_sort(F.collect_list(F.struct("source", "units", "last"))).alias("parts"))
               .select("parts", F.explode(F.expr("array_distinct(parts.last)")).alias("until"))
               .selectExpr("until", "coalesce(array_max(filter(parts.last, x -> x < until)), -1) + 1 AS since",
                           "filter(parts, p -> p.last >= until) AS parts")
@@ -67,10 +69,19 @@ def block_schedule(sources: DataFrame) -> DataFrame:
               .withColumn("length", F.expr("(until - since + 1) * slots"))
               .withColumn("before", F.sum("length").over(Window.orderBy("until")) - F.col("length")))
     return (phases.select("*", F.posexplode(F.expr(PERIOD)).alias("at", "pick"))
-            .selectExpr("parts[pick.i] AS part", "pick.nth", "before + at AS first_slot", "since", "slots",
-                        "explode(sequence(since, until)) AS period")
-            .selectExpr("part.source", "period * part.units + nth AS block", "first_slot + (period - since) * slots AS slot", "part.n_blocks")
-            .where("block < n_blocks").drop("n_blocks"))
+            .selectExpr("parts[pick.i].source AS source", "pick.nth", "since", "until", "before + at AS first_slot", "slots"))
+
+
+def with_slots(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the ``slot`` of each row's ``block`` of its ``source``.
+
+    Slots of a source's last, partly filled period can stay empty; the others keep their order.
+    """
+    placed = (rows.join(sources.select("source", "units"), "source")
+              .withColumn("period", F.expr("block div units")).withColumn("nth", F.expr("block % units")))
+    return (placed.join(repeating_schedule(sources), ["source", "nth"]).where("period BETWEEN since AND until")
+            .withColumn("slot", F.expr("first_slot + (period - since) * slots"))
+            .select(*rows.columns, "slot"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, keep: list[str] | None = None,
@@ -96,12 +107,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, keep: list[st
     laid_out = (rows.withColumn("upto", within).join(before, ["source", "bucket"])
                 .select("row", "source", (F.col("before") + F.col("upto") - F.col("size")).alias("at")))
     sources = totals.groupBy("source").agg(F.ceil(F.sum("total") / block_chars).alias("n_blocks"))
-    shares = (weights or balanced_weights(docs)).select(_source().alias("source"), F.col("weight").cast("double"))
+    weights = balanced_weights(docs) if weights is None else weights
+    shares = weights.select(_source().alias("source"), F.col("weight").cast("double"))
     sources = (sources.join(shares, "source", "left")
                .withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy()))  # one row for each source
                .select("source", "n_blocks", F.greatest(F.lit(1), F.coalesce(F.round(F.col("share") * units), F.lit(1))).cast("long").alias("units")))
-    return (laid_out.withColumn("block", F.expr(f"at div {block_chars}"))
-            .join(block_schedule(sources), ["source", "block"])
+    return (with_slots(laid_out.withColumn("block", F.expr(f"at div {block_chars}")), sources)
             .select("row.*", "block", "slot", (F.col("at") % block_chars).alias("offset")))
 
 

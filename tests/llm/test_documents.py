@@ -73,6 +73,12 @@ def test_quality_counts_equal_plain_counts(docs, rows):
     assert Counter((r.doc_id, *(r[c] for c in quality_rules.COUNTS)) for r in found.collect()) == Counter((r[0], *plain(r[1])) for r in rows)
 
 
+def test_capitals_reject_shouting_but_no_other_script(spark):
+    texts = [words(20, 60), words(20, 60).upper(), " ".join(f"слово{chr(0x430 + k % 32)}{chr(0x430 + k // 32)}" for k in range(60)) + " USA"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in quality_rules.keep_good_documents(docs).collect()) == [0, 2]
+
+
 def test_rule_order_does_not_change_what_is_kept(docs):
     kept = [sorted(r.doc_id for r in quality_rules.first_failures(docs, list(rules)).where("failed_rule IS NULL").collect())
             for rules in (quality_rules.RULES, quality_rules.RULES[::-1])]
@@ -102,12 +108,25 @@ def test_token_blocks_round_trip(spark, docs, rows, scratch):
 def test_mix_stays_within_a_block_of_its_weights(spark):
     units = {"a": 500, "b": 300, "c": 193, "d": 7}
     sources = spark.createDataFrame([(s, u, 2 * u) for s, u in units.items()], "source string, units long, n_blocks long")
-    order = [r.source for r in source_mix.block_schedule(sources).orderBy("slot").collect()]
+    blocks = sources.selectExpr("source", "explode(sequence(0L, n_blocks - 1)) AS block")
+    order = [r.source for r in source_mix.with_slots(blocks, sources).orderBy("slot").collect()]
     for source, part in units.items():
         ahead = np.cumsum([s == source for s in order]) - part / 1000 * np.arange(1, 2001)
         assert abs(ahead).max() < 1
 
 
+def test_sources_left_share_the_part_of_one_that_ran_out(spark):
+    sources = spark.createDataFrame([("a", 2, 2), ("b", 1, 5), ("c", 1, 9)], "source string, units long, n_blocks long")
+    blocks = sources.selectExpr("source", "explode(sequence(0L, n_blocks - 1)) AS block")
+    rows = source_mix.with_slots(blocks, sources).orderBy("slot").collect()
+    order = "".join(r.source for r in rows)
+    assert len({r.slot for r in rows}) == 16
+    assert (sorted(order[:4]), order[4:12].count("b"), order[12:]) == (["a", "a", "b", "c"], 4, "cccc")
+    for source in "abc":
+        found = [r.block for r in rows if r.source == source]
+        assert found == sorted(found)
+
+
 def test_mix_keeps_all_documents(docs):
     mixed = source_mix.mixed_order(docs)
     assert mixed.columns == docs.columns
