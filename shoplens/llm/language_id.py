@@ -111,16 +111,18 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of about ``train_docs`` documents of each language.
+    """Learn from the ``text`` and ``lang`` of about ``train_docs`` different documents of each language.
 
-    Documents are chosen by a hash of their text. Rows without text or lang are left out.
+    Documents are chosen by a hash of their text, and copies count once. Rows without text or lang are left out.
     """
-    labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().collect()  # one row for each language
-    share = F.create_map(*(F.lit(x) for r in sizes for x in (r.lang, min(1.0, train_docs / r["count"])))) if sizes else None
-    if share is None:
+    labelled = (labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang IS NOT NULL AND text IS NOT NULL")
+                .withColumn("key", F.xxhash64("text")))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts")).collect()  # one row for each language
+    if not sizes:
         return LanguageModel(np.zeros((0, BUCKETS), np.float32), np.zeros(0, object))
-    chosen = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * share[F.col("lang")]) & F.col("text").isNotNull())
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r.lang, min(1.0, train_docs / max(r.texts, 1)))))
+    chosen = (labelled.where(F.pmod("key", F.lit(1_000_003)) < 1_000_003 * share[F.col("lang")])
+              .groupBy("lang", "key").agg(F.first("text").alias("text")).select("lang", "text"))
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
