@@ -111,7 +111,8 @@ RULES = (
     Rule("symbols", lambda s: 10 * s.n_symbols > 2 * s.n_words),
     Rule("repeated_lines", lambda s: 2 * s.n_dup_lines > s.n_lines),
     Rule("long_words", lambda s: s.word_chars > 20 * s.n_words),
-    Rule("capitals", lambda s: s.n_capitals > s.n_small),
+    # Text in a script without A to Z can have a few capitals and no small letters.
+    Rule("capitals", lambda s: (s.n_capitals > s.n_small) & (3 * s.n_capitals > s.word_chars)),
 )
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
