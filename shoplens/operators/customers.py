@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import money_sum
-from shoplens.operators.ranking import global_rank, quantile_cut_score
+from shoplens.operators.ranking import add_scores, global_rank, quantile_cut_score
 from shoplens.session import cut_lineage
 
 SEGMENT_THRESHOLDS = [(10, "Champions"), (8, "Loyal Customers"), (6, "Potential Loyalists"), (4, "At Risk")]
@@ -51,24 +51,13 @@ def rfm_metrics(orders: DataFrame) -> DataFrame:
                     F.col("monetary").cast("double").alias("monetary")))
 
 
-def rfm_ranks(metrics: DataFrame) -> DataFrame:
-    """Metrics plus exact ranks: recency descending, frequency and monetary ascending; ties by customer_id."""
-    cid = F.asc("customer_id")
-    ranked = global_rank(metrics, [F.desc("recency"), cid], "r_rank", total_col="n")
-    ranked = global_rank(ranked, [F.asc("frequency"), cid], "f_rank")
-    # Rank money on the exact decimal value, not the double.
-    return global_rank(ranked, [F.asc(F.col("monetary").cast("decimal(38,2)")), cid], "m_rank")
-
-
 def rfm_analysis(orders: DataFrame) -> DataFrame:
-    """RFM metrics, quartile-cut scores 1-4, their sum and the segment name."""
-    ranked = rfm_ranks(rfm_metrics(orders))
-    n = F.col("n")
-    scored = ranked.select(
-        "customer_id", "recency", "frequency", "monetary",
-        quantile_cut_score(F.col("r_rank"), n).alias("r_score"),
-        quantile_cut_score(F.col("f_rank"), n).alias("f_score"),
-        quantile_cut_score(F.col("m_rank"), n).alias("m_score"))
+    """RFM metrics, quartile-cut scores 1-4, their sum and the segment name.
+
+    Recency ranks descending, frequency and monetary ascending; ties by customer_id.
+    """
+    keys = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    scored = add_scores(rfm_metrics(orders), keys, "customer_id", quantile_cut_score)
     total = (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
     return scored.withColumn("rfm_score", total).withColumn("segment", segment_of(total))
 

@@ -9,7 +9,7 @@ partition's starting offset; rank = offset + position + 1.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -68,3 +68,25 @@ def ntile_score(rank: Column, n: Column, tiles: int = 4) -> Column:
     tile = F.when(in_big, F.floor((rank - 1) / (size + 1)) + 1).otherwise(
         extra + F.floor((rank - 1 - big_rows) / F.greatest(size, F.lit(1))) + 1)
     return tile.cast("int")
+
+
+def add_scores(df: DataFrame, keys: dict[str, Column], id_col: str, score: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add an integer column per entry of ``keys``: ``score`` (rank, row count) of the row's rank by that key.
+
+    Ranks follow the key ascending, ties ``id_col``, which must be unique; keys are numbers and never null. The keys
+    of all metrics are ranked in one narrow sort. A score changes at a few ranks only, so the rows at these
+    ranks are looked up, and every row is scored by comparing it with them. ``df`` is read twice.
+    """
+    value = {name: key.cast("decimal(38,2)") for name, key in keys.items()}
+    metrics = F.array(*[F.struct(F.lit(i).alias("metric"), v.alias("value")) for i, v in enumerate(value.values())])
+    ranked = global_rank(df.select(F.inline(metrics), id_col), [F.asc("metric"), F.asc("value"), F.asc(id_col)], "_rank", total_col="_n")
+    n = (F.col("_n") / len(keys)).cast("long")
+    rank = F.col("_rank") - F.col("metric") * n
+    changes = (ranked.where((rank == 1) | (score(rank, n) > score(rank - 1, n)))
+               .select("metric", "value", F.col(id_col).alias("id"), score(rank, n).alias("score"))
+               .collect())  # at most one row per metric and score
+    out = {}
+    for i, (name, v) in enumerate(value.items()):
+        reached = [F.when((v > c.value) | ((v == c.value) & (F.col(id_col) >= c.id)), c.score) for c in changes if c.metric == i]
+        out[name] = F.greatest(*reached, F.lit(None), F.lit(None)).cast("int")
+    return df.select("*", *[column.alias(name) for name, column in out.items()])

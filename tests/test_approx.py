@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import approx, cohorts, customers, listings
@@ -34,7 +35,9 @@ def test_approx_rfm_scores_within_rank_tolerance(spark):
         (F.pmod(F.xxhash64(ids, F.lit(2)), F.lit(100000)) / 100.0).alias("total_amount"))
     orders = orders.filter(F.pmod(F.xxhash64(F.col("order_id")), F.lit(3)) != 0).unionByName(
         orders.filter(F.col("order_id").isin("O0")))
-    ranks = customers.rfm_ranks(customers.rfm_metrics(orders))
+    rank = lambda *order: F.row_number().over(Window.orderBy(*order, "customer_id"))
+    ranks = customers.rfm_metrics(orders).select(
+        "customer_id", rank(F.desc("recency")).alias("r_rank"), rank("frequency").alias("f_rank"), rank("monetary").alias("m_rank"))
     n = ranks.count()
 
     def score(rank):

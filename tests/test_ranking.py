@@ -1,8 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import global_rank, ntile_score, quantile_cut_score
+from shoplens.operators.ranking import add_scores, global_rank, ntile_score, quantile_cut_score
 
 
 def brute_quantile(r, n):
@@ -47,3 +48,15 @@ def test_six_ranks_quantile_cut_versus_tiles(spark):
     got = df.orderBy("r").select(quantile_cut_score(F.col("r"), F.col("n")), ntile_score(F.col("r"), F.col("n"))).collect()
     assert [r[0] for r in got] == [1, 1, 2, 3, 4, 4]
     assert [r[1] for r in got] == [1, 1, 2, 2, 3, 4]
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 5, 997])
+def test_scores_of_two_metrics_follow_rank_with_ties(spark, n):
+    rng = random.Random(n)
+    rows = [(f"K{i:04d}", rng.randint(0, 3), rng.randint(0, 9999) / 100) for i in range(n)]
+    df = spark.createDataFrame(rows, "id string, visits int, spend double").repartition(5)
+    for score, brute in ((quantile_cut_score, brute_quantile), (ntile_score, brute_ntile)):
+        got = {r.id: (r.v, r.s) for r in add_scores(df, {"v": -F.col("visits"), "s": F.col("spend")}, "id", score).collect()}
+        by_visits = {r[0]: k for k, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), 1)}
+        by_spend = {r[0]: k for k, r in enumerate(sorted(rows, key=lambda r: (r[2], r[0])), 1)}
+        assert got == {i: (brute(by_visits[i], n), brute(by_spend[i], n)) for i in by_visits}
