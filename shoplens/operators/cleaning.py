@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import parse_iso_date
 from shoplens.functions.numbers import round_half_even, strict_number
 from shoplens.functions.text import strip_ws, title_case
-from shoplens.operators.dedup import flag_first, keep_first
+from shoplens.operators.dedup import first_rows, flag_first, keep_first
 from shoplens.operators.joins import hot_keys, lookup_join
 
 CUSTOMER_COLUMNS = ["customer_id", "name", "region", "join_date"]
@@ -122,7 +122,7 @@ def typed_orders(kept: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Dat
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Keep-first dedup, then drop invalid quantities, then missing amounts; typed columns."""
-    return typed_orders(tag_orders(raw).filter(F.col("reject_reason").isNull()))
+    return typed_orders(first_rows(raw.select("row_ord", *ORDER_COLUMNS), "order_id").filter(has_quantity_and_amount()))
 
 
 def drop_orphans(orders: DataFrame, customers: DataFrame, products: DataFrame,
@@ -137,9 +137,9 @@ def drop_orphans(orders: DataFrame, customers: DataFrame, products: DataFrame,
 
 
 def cleaned_orders(raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The cleaned orders: clean_orders followed by drop_orphans, in one tagging pass."""
-    tagged = tag_orders(raw_orders, customers, products)
-    return typed_orders(tagged.filter(F.col("reject_reason").isNull()))
+    """The cleaned orders: clean_orders followed by drop_orphans, with hot ids counted on the raw key columns."""
+    return drop_orphans(clean_orders(raw_orders), customers, products,
+                        hot_keys(raw_orders, "customer_id"), hot_keys(raw_orders, "product_id"))
 
 
 def reject_orders(tagged: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = "row_ord") -
     return df.join(first_positions(df, keys, order_col), order_col, "left_semi")
 
 
+def first_rows(df: DataFrame, key: str, order_col: str = "row_ord") -> DataFrame:
+    """As ``keep_first`` for one key that rarely repeats: whole rows go through one aggregate, so ``df`` is read once."""
+    rest = [c for c in df.columns if c not in (key, order_col)]
+    return df.groupBy(key).agg(F.min(F.struct(order_col, *rest)).alias("_first")).select(key, "_first.*")
+
+
 def flag_first(df: DataFrame, keys: Sequence[str], order_col: str = "row_ord",
                flag: str = "is_first") -> DataFrame:
     """All rows of ``df`` plus a boolean ``flag``: true for the first row of its key."""
