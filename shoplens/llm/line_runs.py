@@ -1,14 +1,15 @@
 """Delete runs of lines that occurred before, in the same document or an earlier one.
 
-All documents, in order of ``doc_id``, form one long sequence of lines. Prefix doubling, as in the
-building of a suffix array, groups its suffixes by their first 1, 2, 4, ... lines: two suffixes agree on
-2n lines if they agree on n lines, and do so again n lines further on. A group is named by the place
-where its run of lines occurs first. Suffixes that share their first ``run_lines`` lines form an
-interval of the suffix array; its first member keeps these lines, all others lose them.
+All documents, in order of ``doc_id``, form one long sequence of lines. As in the building of a suffix
+array, its suffixes are grouped by their first 1, 2, 3, ... lines: two suffixes agree on n + 1 lines if
+they agree on n lines, and do so again one line further on. A group is named by the place where its run
+of lines occurs first. Suffixes that share their first ``run_lines`` lines form an interval of the suffix
+array; its first member keeps these lines, all others lose them. So do those that share fewer lines, if
+these hold over ``run_words`` words together.
 
 A longer repeated run is the union of such intervals, each shifted by a line, so every maximal run goes
-as a whole although the doubling stops there. Lines that occur once drop out before the first step.
-Long lines are deleted on their own.
+as a whole although the grouping stops there. Lines that occur once drop out before the first step.
+Long lines are deleted on their own, also in scripts without spaces between words.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from shoplens.session import cut_lineage, data_path
 
 RUN_LINES = 3
+RUN_WORDS = 50  # a shorter run goes if it has more words
 LONG_LINE_CHARS = 200
 PLACE = ["doc", "text_hash", "line"]
 
@@ -32,37 +34,42 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _grouped(suffixes: DataFrame, by: list[str]) -> DataFrame:
     """The suffixes that agree with another on the columns ``by``, named by the first place of their group."""
     groups = suffixes.groupBy(*by).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return suffixes.join(groups, by).select(*PLACE, "chars", F.col("first").alias("name"))
+    return suffixes.join(groups, by).select(*PLACE, "chars", "line_words", "words", F.col("first").alias("name"))
 
 
-def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars: int = LONG_LINE_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars: int = LONG_LINE_CHARS, run_words: int = RUN_WORDS) -> DataFrame:
     """One row per document (``doc``, ``text_hash``) with copied lines: the numbers of the ``lines`` to delete."""
-    lines = (_keyed(docs).select("doc", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .select(*PLACE, F.xxhash64("words").alias("id"), F.length("words").alias("chars")))
-    single = cut_lineage(_grouped(cut_lineage(lines), ["id"]))
-    suffixes, size = single, 1
-    while size < run_lines:
-        shift = min(size, run_lines - size)
-        ahead = Window.partitionBy("doc", "text_hash").orderBy("line").rangeBetween(shift, shift)
-        suffixes = _grouped(suffixes.withColumn("next", F.first("name").over(ahead)).where("next IS NOT NULL"), ["name", "next"])
-        size += shift
+    lines = (_keyed(docs).select("doc", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+             .select(*PLACE, F.xxhash64("content").alias("id"), F.length("content").alias("chars"),
+                     F.regexp_count("content", F.lit(r"\S+")).alias("line_words"))
+             .withColumn("words", F.col("line_words")))
     again = F.col("name") != F.struct(*PLACE)
-    copied = (suffixes.where(again).select("doc", "text_hash", F.explode(F.sequence("line", F.col("line") + run_lines - 1)).alias("line"))
-              .unionByName(single.where(again & (F.col("chars") >= long_line_chars)).select(*PLACE)))
+    ahead = Window.partitionBy("doc", "text_hash").orderBy("line").rangeBetween(1, 1)
+    suffixes = cut_lineage(_grouped(cut_lineage(lines), ["id"]))
+    copied = suffixes.where(again & (F.col("chars") >= long_line_chars)).select(*PLACE)
+    for size in range(1, run_lines + 1):
+        if size > 1:
+            further = suffixes.withColumn("next", F.first(F.struct("name", "words")).over(ahead)).where("next IS NOT NULL")
+            suffixes = _grouped(further.selectExpr(*PLACE, "chars", "line_words", "line_words + next.words AS words", "name", "next.name AS next"),
+                                ["name", "next"])
+            suffixes = cut_lineage(suffixes) if size < run_lines else suffixes
+        runs = suffixes.where(again if size == run_lines else again & (F.col("words") > run_words))
+        copied = copied.unionByName(runs.select("doc", "text_hash", F.explode(F.sequence("line", F.col("line") + size - 1)).alias("line")))
     return copied.groupBy("doc", "text_hash").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars: int = LONG_LINE_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars: int = LONG_LINE_CHARS,
+                        run_words: int = RUN_WORDS) -> DataFrame:
     """All documents and columns, with ``text`` cleaned and ``n_lines`` and ``n_deleted`` added.
 
-    Runs of ``run_lines`` lines or more and single lines of ``long_line_chars`` characters or more are
-    kept where they occur first, in order of ``doc_id`` (null first) and line. Rows equal in id and text
+    Runs of ``run_lines`` lines or more, shorter ones of more than ``run_words`` words, and single lines of
+    ``long_line_chars`` characters or more are kept where they occur first, in order of ``doc_id`` (null first) and line. Rows equal in id and text
     count as one document. A null text stays null and has no lines; a text whose lines all go is empty.
     Columns of ``docs`` named like the added ones are replaced.
     """
     docs = docs.drop("n_lines", "n_deleted")
     left = F.filter("all_lines", lambda _, i: ~F.coalesce(F.array_contains("lines", i), F.lit(False)))
-    return (_keyed(docs).join(repeated_lines(docs, run_lines, long_line_chars), ["doc", "text_hash"], "left")
+    return (_keyed(docs).join(repeated_lines(docs, run_lines, long_line_chars, run_words), ["doc", "text_hash"], "left")
             .withColumn("all_lines", F.split("text", "\n"))
             .select("row.*", F.array_join(left, "\n").alias("_clean"), F.coalesce(F.size("all_lines"), F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size("lines"), F.lit(0)).alias("n_deleted"))

@@ -93,6 +93,14 @@ def test_repeated_line_runs_go(spark):
     assert found == {0: (texts[0], 0), 1: ("x\ny", 3), 2: ("b\nc", 0), 3: (None, 0), 4: ("", 0), 5: ("", 6), 6: (texts[6], 0), 7: ("k", 1)}
 
 
+def test_short_runs_of_many_words_go(spark):
+    a, b, c = "a " * 30, "b " * 21, "c " * 20  # 51 words are enough, 50 are not
+    texts = [f"{a}\n{b}", f"x\n{a}\n{b}\ny", f"{a}\n{c}", f"z\n{a}\n{c}", "d " * 51, "d " * 51 + "\nw"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "x\ny", 2: texts[2], 3: texts[3], 4: texts[4], 5: "w"}
+
+
 def test_token_blocks_round_trip(spark, docs, rows, scratch):
     from tokenizers import Tokenizer
 
