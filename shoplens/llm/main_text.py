@@ -39,8 +39,12 @@ notification pagination popup promo promoted promotion related replies respond s
 sponsored subscribe toolbar widget""".split())
 LAYOUT_NAMES = frozenset("has layout no with without".split())  # "with-sidebar" names a frame around the main text
 
+# What is skipped whole. A head is not: its end tag may be missing, and what it holds is skipped or has no text. An svg can close
+# itself; one without an end tag ends at the next element that can't be in it.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|object|head)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"
+    r"|(?:[^<]|<(?!/?svg\b))*+</svg\s*>|.*?(?=</?(?:article|b|blockquote|body|br|div|dl|em|h[1-6]|header|hr|img|li|main|ol|p|pre|section|span|strong|table|ul)\b)|.*)"
+    r"|<(script|style|title|textarea|noscript|template|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -61,7 +65,7 @@ class Page:
                 block += 1
             elif tag == "br":
                 self.pieces.append((stack[-1], block, " "))
-            if not tag or tag in VOID:
+            if not tag or tag in VOID or tag == "head":
                 continue
             if token[2]:
                 above = next((k for k in range(len(stack) - 1, 0, -1) if self.tags[stack[k]] == tag), None)

@@ -39,6 +39,12 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text.extract_text("a < b &lt; c", {}) == "a < b < c"
 
 
+def test_text_after_elements_without_end_tag_stays():
+    for start in ("<head><title>no</title><meta charset=utf-8><body>", '<head><script>"<p>no"</script></head>', '<svg class="a>b" />', "<svg><path d='x'/>",
+                  "<svg><text>no</text></svg>"):
+        assert main_text.extract_text(f"<html>{start}<p>All of it</p><svg><text>no</text></svg><p>to the end", {}) == "All of it\nto the end"
+
+
 def test_pages_with_nothing_give_empty_texts(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (2, None, ""), (3, "v", "<p>x  y<script>no")], "page_id long, url string, html string")
     found = sorted((r.page_id, r.text, r.n_chars) for r in main_text.extract_pages(pages, main_text.learn_weights(pages)).collect())
