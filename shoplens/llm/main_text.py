@@ -31,13 +31,18 @@ TEXT_SCHEMA = "page_id long, url string, text string, n_chars long"
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in class, id and role, that name what isn't main text on any page.
+# Elements, and names in class, id and role, that stand for what isn't main text on any page.
 NOT_MAIN_ELEMENTS = frozenset("aside button dialog footer form menu nav select".split())
 NOT_MAIN_NAMES = frozenset("""ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies dialog disclaimer disqus footer gdpr login menu modal nav navbar navigation newsletter notice
 notification pagination popup promo promoted promotion related replies respond search share sharing sidebar signup skip social sponsor
 sponsored subscribe toolbar widget""".split())
-LAYOUT_NAMES = frozenset("has layout no with without".split())  # "with-sidebar" names a frame around the main text
+# A name of several words counts if the others only say what or where the box is: "ad-slot", but not "category-social-media" or "with-sidebar".
+BOX_WORDS = frozenset("""area article bar block blog body bottom box button buttons container content entry form global group header inner
+item items left links list main outer page panel post posts primary right secondary section site slot top unit wrap wrapper""".split())
+# What readers wrote can be an article or a section of its own within the main text.
+READERS_NAMES = frozenset("comment comments disqus replies respond".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # What is skipped whole. A head is not: its end tag may be missing, and what it holds is skipped or has no text. An svg can close
 # itself; one without an end tag ends at the next element that can't be in it.
@@ -46,7 +51,28 @@ _TOKEN = re.compile(
     r"|(?:[^<]|<(?!/?svg\b))*+</svg\s*>|.*?(?=</?(?:article|b|blockquote|body|br|div|dl|em|h[1-6]|header|hr|img|li|main|ol|p|pre|section|span|strong|table|ul)\b)|.*)"
     r"|<(script|style|title|textarea|noscript|template|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+
+
+def names_other_text(name: str, words: frozenset[str] = NOT_MAIN_NAMES) -> bool:
+    """Whether a whole name stands for something besides the main text, and has one of ``words``."""
+    parts = set(name.split("-"))
+    return not parts.isdisjoint(words) and parts <= NOT_MAIN_NAMES | BOX_WORDS
+
+
+def element_names(tag: str, attributes: str, in_article: bool) -> frozenset[str]:
+    """The names that an element is judged by, in lower case and without numbers.
+
+    Ids of headings, and of sections in an article, are places to link to and say what the text is about.
+    So do the names of an article itself. Only readers' comments are told by them.
+    """
+    out = set()
+    for kind, *values in _NAMES.findall(attributes):
+        names = {"-".join(re.findall("[a-z]+", name)) for name in "".join(values).lower().split()} - {""}
+        if tag in ("article", "main") or kind.lower() == "id" and (tag in HEADINGS or tag == "section" and in_article):
+            names = {name for name in names if names_other_text(name, READERS_NAMES) and tag not in HEADINGS}
+        out |= names
+    return frozenset(out)
 
 
 class Page:
@@ -74,9 +100,9 @@ class Page:
             elif tag in BLOCKS or "=" in token[4]:
                 if self.tags[stack[-1]] == tag in ("p", "li", "option"):  # these end where the next begins
                     stack.pop()
-                found = " ".join("".join(x) for x in _NAMES.findall(token[4])).lower() if "=" in token[4] else ""
+                in_article = tag == "section" and any(self.tags[k] in ("article", "main") for k in stack)
                 self.tags.append(tag)
-                self.names.append(frozenset(re.findall(r"[a-z]+", found)))
+                self.names.append(element_names(tag, token[4], in_article) if "=" in token[4] else frozenset())
                 self.parents.append(stack[-1])
                 stack.append(len(self.tags) - 1)
         if at < len(source):
@@ -86,7 +112,7 @@ class Page:
         """Whether each element is, or lies in, what the author marked as main text."""
         out = [False]
         for tag, names, parent in zip(self.tags[1:], self.names[1:], self.parents[1:], strict=True):
-            out.append(out[parent] or tag in ("article", "main") and not names & NOT_MAIN_NAMES)
+            out.append(out[parent] or tag in ("article", "main") and not names)  # only readers' comments have names
         return out
 
     def holds(self, marked: list[bool]) -> list[bool]:
@@ -145,7 +171,7 @@ def extract_text(source: str, weights: dict[str, float]) -> str:
     against = [0.0]
     for k in range(1, len(page.tags)):
         own = max((weights.get(f, 0.0) for f in page.features(k)), default=0.0)
-        named = page.names[k] & NOT_MAIN_NAMES and not page.names[k] & LAYOUT_NAMES
+        named = any(map(names_other_text, page.names[k])) and "layout" not in page.names[k]
         if page.tags[k] in NOT_MAIN_ELEMENTS or named or page.tags[k] == "header" and not main[k]:
             own = max(own, 3.0)
         if own < BLAMED_FROM or page.tags[k] == "body" or holds[k] and not main[page.parents[k]]:

@@ -45,6 +45,13 @@ def test_text_after_elements_without_end_tag_stays():
         assert main_text.extract_text(f"<html>{start}<p>All of it</p><svg><text>no</text></svg><p>to the end", {}) == "All of it\nto the end"
 
 
+def test_names_that_say_what_the_text_is_about_stay():
+    page = """<div>Menu</div><article class="post category-social-media"><p>First</p><section id="related-work"><h2 id="search">Search</h2><p>Second</p>
+</section><section id="share"><p>Third</p></section><div class="social-share">Post this</div><article class="comment">A reader says</article></article>"""
+    for weights in ({}, {".social": 3.0, ".search": 3.0, ".related": 3.0}):
+        assert main_text.extract_text(page, weights) == "First\nSearch\nSecond\nThird"
+
+
 def test_pages_with_nothing_give_empty_texts(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (2, None, ""), (3, "v", "<p>x  y<script>no")], "page_id long, url string, html string")
     found = sorted((r.page_id, r.text, r.n_chars) for r in main_text.extract_pages(pages, main_text.learn_weights(pages)).collect())
