@@ -94,9 +94,11 @@ class Texts:
         self.at = at - at[0]
         self.size = len(column)
 
-    def spans(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of each run of marked bytes; a run ends where its text ends."""
+    def spans(self, inside: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of each run of marked bytes; a run ends where its text ends, and before the bytes ``cuts``."""
         first = np.zeros(len(self.data) + 1, bool)
+        if cuts is not None:
+            first[:-1] = cuts
         first[self.at] = True
         starts = inside.copy()
         starts[1:] &= ~inside[:-1] | first[1:-1]

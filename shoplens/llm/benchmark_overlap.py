@@ -8,11 +8,12 @@ so no item above the threshold is missed. What is retrieved counts as a match wh
 holds the item's word runs, both of its question (the first three quarters) and of its answer.
 
 Words are runs of letters and digits in lower case, so markup or punctuation between the words of a
-copied item does not hide it.
+copied item does not hide it. In scripts without spaces, such as Chinese or Thai, each character is a word.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,13 +32,39 @@ RUN_WORDS = 3
 K1, B = 1.2, 0.75
 MATCH_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
-_IN_WORD = np.zeros(256, bool)
-_IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(0x80, 0x100)]] = True
+# Thai and Lao, Myanmar, Khmer, Tai scripts, Balinese, Javanese, kana and Han with their extensions, Yi.
+UNSPACED = ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x1950, 0x19E0), (0x1A20, 0x1AB0), (0x1B00, 0x1B80), (0x2E80, 0x3130),
+            (0x31A0, 0x3200), (0x3400, 0xA4D0), (0xA980, 0xAA00), (0xAA60, 0xAAE0), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x1AFF0, 0x1B170),
+            (0x20000, 0x40000))
+_LETTER, _WORD = 1, 2  # part of a word, a word by itself
+_KIND = np.zeros(0x110000, np.uint8)
+_KIND[:0x40000] = [unicodedata.category(chr(c))[0] in "LMN" for c in range(0x40000)]  # no letters further on
+for _low, _high in UNSPACED:
+    _KIND[_low:_high] *= _WORD
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text, the kind of its character."""
+    out = np.where(data < 0x80, _KIND[data], 0).astype(np.uint8)
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    at = [np.minimum(lead + k, len(data) - 1) for k in range(4)]
+    char = data[lead] & (0x7F >> size)
+    for k in range(1, 4):
+        char = np.where(size > k, char << 6 | data[at[k]] & 0x3F, char)
+    kind = _KIND[np.minimum(char, len(_KIND) - 1)]
+    for k in range(4):
+        out[at[k][size > k]] = kind[size > k]
+    return out
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the index of each text's first word."""
-    starts, ends = texts.spans(_IN_WORD[texts.data])
+    kinds = _kinds(texts.data)
+    alone = kinds == _WORD
+    cuts = alone.copy()
+    cuts[1:] |= alone[:-1]
+    starts, ends = texts.spans(kinds > 0, cuts & (texts.data & 0xC0 != 0x80))
     return hash_spans(fold_case(texts.data), starts, ends), np.searchsorted(starts, texts.at)
 
 

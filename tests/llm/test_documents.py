@@ -150,6 +150,16 @@ def test_benchmark_items_are_found(spark):
     assert sorted(r.doc_id for r in benchmark_overlap.drop_contaminated(docs, items).collect()) == [2, 3, 4, 5]
 
 
+def test_benchmark_items_are_found_in_scripts_without_spaces(spark):
+    rng = np.random.default_rng(14)
+    text = lambda low, n: "".join(map(chr, rng.integers(low, low + 40, n)))
+    han, thai, quoted = text(0x4E00, 40), text(0xE01, 40), words(15, 30)
+    docs = spark.createDataFrame([(0, text(0x4E00, 300) + han + text(0x4E00, 300)), (1, text(0xE01, 90) + thai[:20] + "“" + thai[20:] + text(0xE01, 90)),
+                                  (2, "“" + quoted.replace(" ", "” — “") + "”"), (3, text(0x4E00, 600))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, han), (8, thai), (9, quoted)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_overlap.find_benchmark_items(docs, items).collect()) == [(0, 7), (1, 8), (2, 9)]
+
+
 def test_held_out_accuracy(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     langs = language_id.language_job(spark, f"{data_root}/sf0.01").join(docs, "doc_id").where("held_out AND lang IS NOT NULL")
