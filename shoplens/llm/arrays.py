@@ -7,6 +7,7 @@ step is a vector operation over the whole batch.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,6 +95,13 @@ class Texts:
         self.at = at - at[0]
         self.size = len(column)
 
+    def part(self, low: int, high: int, start: int, end: int) -> Texts:
+        """Texts ``low`` to ``high`` (exclusive) between the bytes ``start`` and ``end``, which may cut the first and last."""
+        out = copy.copy(self)
+        out.data, out.size = self.data[start:end], high - low
+        out.at = np.clip(self.at[low : high + 1], start, end) - start
+        return out
+
     def spans(self, inside: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each run of marked bytes; a run ends where its text ends, and before the bytes ``cuts``."""
         first = np.zeros(len(self.data) + 1, bool)

@@ -39,7 +39,8 @@ BLOCK_SCHEMA = ("shard int, block int, first_id long, n_ids int, doc_ids array<l
                 "continues boolean, planes array<binary>")
 DIGEST_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids_crc32 long"
 
-_CACHED_PIECES = 2_000_000  # distinct pieces remembered by a worker, about 100 MB
+PART_BYTES = 1 << 20  # text encoded at once; encoding takes about 30 times its size
+_CACHED_PIECES = 500_000  # distinct pieces remembered by a worker, about 25 MB
 _LETTER, _DIGIT, _OTHER, _RARE = 1, 2, 3, 4
 _KIND = np.full(256, _OTHER, np.uint8)
 _KIND[[*range(65, 91), *range(97, 123), *range(0x80, 0xC0), 0xC3]] = _LETTER
@@ -101,9 +102,17 @@ class PieceEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
+        found, counts = [np.zeros(0, np.uint32)], np.zeros(texts.size, np.int64)
+        for low, part in bounded_parts(texts):
+            ids, n = self._encode_part(part)
+            found.append(ids)
+            counts[low : low + part.size] += n
+        return np.concatenate(found), counts
+
+    def _encode_part(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         raw = texts.data
         kind = _KIND[raw]
-        after = np.concatenate([[0], raw[:-1]])
+        after = np.concatenate([raw[:0], np.zeros(min(len(raw), 1), np.uint8), raw[:-1]])
         kind[(after == 0xC3) & ((raw == 0x97) | (raw == 0xB7))] = _RARE  # multiplication and division signs
         inside = ~IS_SPACE[raw]
         starts, ends = texts.spans(inside)
@@ -141,6 +150,22 @@ class PieceEncoder:
         return ids, np.diff(total[np.searchsorted(piece, texts.at)])
 
 
+def bounded_parts(texts: Texts) -> Iterator[tuple[int, Texts]]:
+    """The texts in parts of about PART_BYTES, each with the number of its first text.
+
+    A longer text is cut before white space, which no token spans. Only a longer word stays whole.
+    """
+    low, at = 0, 0  # the next text and byte
+    while low < texts.size:
+        high = max(int(np.searchsorted(texts.at, at + PART_BYTES, "right")) - 1, low + 1)
+        end = int(texts.at[high])
+        if end - at > PART_BYTES:
+            blank = int(np.argmax(IS_SPACE[texts.data[at + PART_BYTES : end]]))
+            end = at + PART_BYTES + blank if IS_SPACE[texts.data[at + PART_BYTES + blank]] else end
+        yield low, texts.part(low, high, at, end)
+        low, at = (high if end == texts.at[high] else low), end
+
+
 def to_planes(ids: np.ndarray) -> list[bytes]:
     """The compressed bit planes of a block, lowest bit first, up to the highest bit in use."""
     bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
