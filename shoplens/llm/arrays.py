@@ -84,6 +84,22 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     return mix(out + (ends - starts).astype(np.uint64))
 
 
+def rolling_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``rolling_hashes`` takes the hash of any span of these bytes, which are 1 MB at most."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[data] * _POWER[: len(data)], dtype=np.uint64)])
+
+
+def rolling_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte span; spans may overlap."""
+    return mix((sums[ends] - sums[starts]) * _INVERSE[starts] + (ends - starts).astype(np.uint64))
+
+
+def rolling_windows(sums: np.ndarray, size: int) -> np.ndarray:
+    """The hashes of all spans of ``size`` bytes, by where they start."""
+    n = max(len(sums) - size, 0)
+    return mix((sums[size:] - sums[:n]) * _INVERSE[:n])
+
+
 class Texts:
     """A slice of a text column: ``data`` holds the UTF-8 bytes, text i is data[at[i]:at[i + 1]]."""
 
