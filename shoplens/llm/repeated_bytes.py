@@ -27,10 +27,10 @@ from shoplens.llm.suffix_order import SuffixOrder
 from shoplens.session import data_path, fresh_path
 
 LENGTH = 200
-ANCHOR = 75
+ANCHOR = 120
 HOT_SECTIONS = 4_096  # different sections with one anchor from which they are cut smaller
 STEP = 10  # strings in such a smaller section
-SORTED_BYTES = 1 << 19  # sections sorted together, unless one anchor has more
+SORTED_BYTES = 1 << 20  # sections sorted together, unless one anchor has more
 _PART = 1 << 19  # bytes hashed at once
 _PLACE = np.uint64((1 << 20) - 1)
 SECTION_SCHEMA = "key long, start int, n int, lead int, anchor long, content long"

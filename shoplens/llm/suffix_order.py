@@ -15,7 +15,7 @@ import tempfile
 import numpy as np
 
 END = 0xFF  # stands before a whole text; no byte of UTF-8 text has this value
-CHUNK = 1 << 18  # rows of the file handled at once, 2 ** 24 at most
+CHUNK = 1 << 18  # rows of the file handled at once, 2 ** 23 at most
 ROW = np.dtype([("symbol", "u1"), ("common", "u1")])
 
 
@@ -28,14 +28,18 @@ def _lowest(common: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return out
 
 
-def _by_symbol(symbol: np.ndarray) -> np.ndarray:
-    """The rows sorted by symbol, equal ones in order. Sorting packed numbers takes less time than a stable argsort."""
+def _by_symbol(symbol: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows sorted by symbol, as numbers of 8 bits for the symbol, 23 for the row and 1 for a new suffix, and where each symbol starts."""
     packed = symbol.astype(np.uint32)
     packed <<= np.uint32(24)
-    packed |= np.arange(len(symbol), dtype=np.uint32)
+    packed |= np.arange(0, 2 * len(symbol), 2, dtype=np.uint32)
+    packed[new] |= np.uint32(1)
     packed.sort()
-    packed &= np.uint32(0xFFFFFF)
-    return packed
+    return packed, np.searchsorted(packed, np.arange(256, dtype=np.uint32) << np.uint32(24))
+
+
+def _row(packed: np.ndarray) -> np.ndarray:
+    return (packed >> np.uint32(1) & np.uint32(0x7FFFFF)).astype(np.int64)
 
 
 class SuffixOrder:
@@ -98,30 +102,25 @@ class SuffixOrder:
         with open(old, "rb") as file:
             for low in range(0, self.size, self.chunk):
                 rows = self._read(file, low, min(self.chunk, self.size - low), places, symbols)
-                symbol, shared = np.ascontiguousarray(rows["symbol"]), np.ascontiguousarray(rows["common"])
-                is_new = np.zeros(len(rows), bool)
-                is_new[places[slice(*np.searchsorted(places, [low, low + len(rows)]))] - low] = True
-                order = _by_symbol(symbol)
-                n = np.bincount(symbol, minlength=256)
-                start = np.cumsum(n) - n
-                fresh = is_new[order]
+                order, start = _by_symbol(rows["symbol"], places[slice(*np.searchsorted(places, [low, low + len(rows)]))] - low)
+                n = np.diff(np.append(start, len(rows)))
+                fresh = (order & np.uint32(1)).view(bool)[::4]
                 wanted = fresh.copy()
                 wanted[1:] |= fresh[:-1]
                 some = np.flatnonzero(n[:END])
                 wanted[start[some]] = fresh[start[some]] | open_end[some]
                 at = np.flatnonzero(wanted[: start[END]])
-                row = order[at].astype(np.int64)
-                mine = symbol[row]
+                row = _row(order[at])
+                mine = order[at] >> np.uint32(24)
                 first = at == start[mine]
-                since = np.where(first, 0, order[at - 1].astype(np.int64) + 1)
-                common = _lowest(shared, since, row + 1)
+                common = _lowest(rows["common"], np.where(first, 0, _row(order[at - 1]) + 1), row + 1)
                 common = np.where(first, np.minimum(common, lowest[mine]), common)
                 found.append((bucket[mine] + at - start[mine], np.minimum(common + 1, self.limit), fresh[at], row + low))
                 if low + len(rows) < self.size:
-                    last = order[start[some] + n[some] - 1].astype(np.int64)
-                    tail = np.append(np.minimum.accumulate(shared[::-1])[::-1], 255).astype(np.int16)
+                    last = start[some] + n[some] - 1
+                    tail = np.append(np.minimum.accumulate(rows["common"][::-1])[::-1], 255).astype(np.int16)
                     lowest = np.minimum(lowest, tail[0])
-                    lowest[some], open_end[some] = tail[last + 1], is_new[last]
+                    lowest[some], open_end[some] = tail[_row(order[last]) + 1], fresh[last]
                     bucket[:END] += n[:END]
         target, common, fresh, self._sources = (np.concatenate(x) for x in zip(*found, strict=True))
         return target, common, fresh

@@ -130,7 +130,7 @@ def test_whitening_equals_numpy(spark):
     rng = np.random.default_rng(4)
     vectors = (rng.standard_normal((60, 6)) * [1, 2, 3, 4, 5, 0]).astype(np.float32)
     rows = [(i, v) for i, v in enumerate(vectors.tolist())]
-    odd = [(90, None), (91, [1.0, None, 0, 0, 0, 0]), (92, [math.nan] + [0.0] * 5), (93, [math.inf] + [0.0] * 5), (94, []), (95, [1.0])]
+    odd = [(90, None), (91, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (92, [math.nan] + [0.0] * 5), (93, [math.inf] + [0.0] * 5), (94, []), (95, [1.0])]
     whole = np.floor(64 * np.concatenate([vectors, vectors[:1]]).astype(float)) + 1_000_000
     centred, n = whole - whole.mean(axis=0), len(whole)
     values, axes = np.linalg.eigh(centred.T @ centred / n)
