@@ -49,7 +49,7 @@ def approx_rfm_scores(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     among them, so a second sketch finds the place within the tie. The sketches are merged on the map side and
     have a rank error of about n / ``accuracy``; every customer is then scored by comparisons alone.
     """
-    metrics = rfm_metrics(orders)
+    metrics = rfm_metrics(orders, unique_orders=True)
     placed = global_rank(metrics, [F.asc("customer_id")], "place")
     n = placed.count()
     changes = [(k * (n - 1) - n + 5) // 4 + 1 for k in (2, 3, 4)] if n > 1 else []

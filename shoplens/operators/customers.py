@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import money_sum
 from shoplens.operators.ranking import add_scores, global_rank, quantile_cut_score
+from shoplens.operators.sales import order_count
 from shoplens.session import cut_lineage
 
 SEGMENT_THRESHOLDS = [(10, "Champions"), (8, "Loyal Customers"), (6, "Potential Loyalists"), (4, "At Risk")]
@@ -34,14 +35,14 @@ def with_snapshot_date(per_customer: DataFrame, date_col: str = "last_order") ->
     return per_customer.crossJoin(F.broadcast(snapshot))
 
 
-def rfm_metrics(orders: DataFrame) -> DataFrame:
+def rfm_metrics(orders: DataFrame, unique_orders: bool = False) -> DataFrame:
     """Recency (days from last order to the day after the data's last order), frequency, monetary.
 
-    Undated orders are left out entirely.
+    Undated orders are left out entirely. An order of several rows counts once; pass ``unique_orders`` if there are none.
     """
     per_cust = (orders.filter(F.col("order_date").isNotNull())
                 .groupBy("customer_id")
-                .agg(F.max("order_date").alias("last_order"), F.count("order_id").alias("frequency"),
+                .agg(F.max("order_date").alias("last_order"), order_count(unique_orders).alias("frequency"),
                      money_sum(F.col("total_amount")).alias("monetary")))
     # The snapshot date and the metrics both read these rows; kept, they are computed from the orders once.
     return (with_snapshot_date(cut_lineage(per_cust))
@@ -51,13 +52,13 @@ def rfm_metrics(orders: DataFrame) -> DataFrame:
                     F.col("monetary").cast("double").alias("monetary")))
 
 
-def rfm_analysis(orders: DataFrame) -> DataFrame:
+def rfm_analysis(orders: DataFrame, unique_orders: bool = False) -> DataFrame:
     """RFM metrics, quartile-cut scores 1-4, their sum and the segment name.
 
     Recency ranks descending, frequency and monetary ascending; ties by customer_id.
     """
     keys = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    scored = add_scores(rfm_metrics(orders), keys, "customer_id", quantile_cut_score)
+    scored = add_scores(rfm_metrics(orders, unique_orders), keys, "customer_id", quantile_cut_score)
     total = (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
     return scored.withColumn("rfm_score", total).withColumn("segment", segment_of(total))
 

@@ -1,7 +1,6 @@
 """Revenue breakdowns over the cleaned orders.
 
-Inputs are the cleaned orders (one row per order_id, so counting rows counts distinct orders
-without a second shuffle) and the cleaned customers and products (one row per id). Aggregations
+Inputs are the cleaned orders and the cleaned customers and products (one row per id). Aggregations
 by product or customer attributes first reduce the orders to one row per product or customer
 (map-side partial aggregation absorbs hot products and customers) and only then join the
 dimension. Rows per pair of customer and product can still pile up on one key; those joins split hot keys.
@@ -22,11 +21,19 @@ def _money(col: str) -> F.Column:
     return F.col(col).cast("double").alias(col)
 
 
-def monthly_revenue(orders: DataFrame) -> DataFrame:
-    """Revenue (exact sum) and orders per ``yyyy-MM``; undated orders form the null month, last."""
+def order_count(unique_orders: bool) -> F.Column:
+    """Number of orders. Where each has one row, as in the cleaned table, counting rows saves a shuffle of the ids."""
+    return F.count("order_id") if unique_orders else F.count_distinct("order_id")
+
+
+def monthly_revenue(orders: DataFrame, unique_orders: bool = False) -> DataFrame:
+    """Revenue (exact sum) and orders per ``yyyy-MM``; undated orders form the null month, last.
+
+    An order of several rows counts once; pass ``unique_orders`` if there are none.
+    """
     agg = (orders.groupBy(month_label(F.col("order_date")).alias("month"))
            .agg(money_sum(F.col("total_amount")).alias("revenue"),
-                F.count("order_id").alias("orders")))
+                order_count(unique_orders).alias("orders")))
     return agg.select("month", _money("revenue"), "orders").orderBy(F.asc_nulls_last("month"))
 
 
@@ -38,11 +45,12 @@ def per_product(orders: DataFrame) -> DataFrame:
         F.count("order_id").alias("orders"))
 
 
-def per_customer(orders: DataFrame) -> DataFrame:
-    """Orders reduced to one row per customer_id: revenue (decimal) and order rows."""
+def per_customer(orders: DataFrame, unique_orders: bool = False) -> DataFrame:
+    """Orders reduced to one row per customer_id: revenue (decimal), orders and their rows."""
     return orders.groupBy("customer_id").agg(
         money_sum(F.col("total_amount")).alias("revenue"),
-        F.count("order_id").alias("orders"))
+        order_count(unique_orders).alias("orders"),
+        F.count("order_id").alias("order_rows"))
 
 
 def top_products(orders: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -64,11 +72,11 @@ def revenue_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy(F.desc("revenue"), F.asc("category")))
 
 
-def revenue_by_region(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue, orders and mean order value (half to even, 2 places) per region, revenue descending."""
-    joined = per_customer(orders).join(customers.select("customer_id", "region"), "customer_id")
-    agg = joined.groupBy("region").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
-    avg = round_half_even(F.col("revenue").cast("double") / F.col("orders"), 2)
+def revenue_by_region(orders: DataFrame, customers: DataFrame, unique_orders: bool = False) -> DataFrame:
+    """Revenue, orders and mean amount of a row (half to even, 2 places) per region, revenue descending."""
+    joined = per_customer(orders, unique_orders).join(customers.select("customer_id", "region"), "customer_id")
+    agg = joined.groupBy("region").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("order_rows").alias("order_rows"))
+    avg = round_half_even(F.col("revenue").cast("double") / F.col("order_rows"), 2)
     return (agg.select("region", _money("revenue"), F.col("orders").cast("bigint").alias("orders"),
                        avg.alias("avg_order_value"))
             .orderBy(F.desc("revenue"), F.asc("region")))

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import approx, baskets, cleaning, clusters, cohorts, customers, generate, recovery, sales
+from shoplens.operators import (affinity, approx, baskets, cleaning, clusters, cohorts, customers, generate, price_history,
+                                recovery, sales, unusual_days)
 from shoplens.operators.joins import hot_keys
 from shoplens.session import data_path
 from shoplens.sources.tables import read_raw_sales
@@ -60,7 +61,7 @@ def quality_report_job(spark, data_dir):
 
 
 def monthly_revenue_job(spark, data_dir):
-    return sales.monthly_revenue(clean_tables(spark, data_dir).orders)
+    return sales.monthly_revenue(clean_tables(spark, data_dir).orders, unique_orders=True)
 
 
 def top_products_job(spark, data_dir):
@@ -75,7 +76,7 @@ def revenue_by_category_job(spark, data_dir):
 
 def revenue_by_region_job(spark, data_dir):
     t = clean_tables(spark, data_dir)
-    return sales.revenue_by_region(t.orders, t.customers)
+    return sales.revenue_by_region(t.orders, t.customers, unique_orders=True)
 
 
 def price_orders_job(spark, data_dir):
@@ -113,15 +114,15 @@ def amount_mismatch_by_product_month_job(spark, data_dir):
 
 
 def rfm_metrics_job(spark, data_dir):
-    return customers.rfm_metrics(clean_tables(spark, data_dir).orders)
+    return customers.rfm_metrics(clean_tables(spark, data_dir).orders, unique_orders=True)
 
 
 def rfm_analysis_job(spark, data_dir):
-    return customers.rfm_analysis(clean_tables(spark, data_dir).orders)
+    return customers.rfm_analysis(clean_tables(spark, data_dir).orders, unique_orders=True)
 
 
 def rfm_segment_counts_job(spark, data_dir):
-    return customers.rfm_segment_counts(customers.rfm_analysis(clean_tables(spark, data_dir).orders))
+    return customers.rfm_segment_counts(customers.rfm_analysis(clean_tables(spark, data_dir).orders, unique_orders=True))
 
 
 def customer_spend_rank_job(spark, data_dir):
@@ -130,12 +131,12 @@ def customer_spend_rank_job(spark, data_dir):
 
 def customer_summary_frame(spark, data_dir):
     t = clean_tables(spark, data_dir)
-    return customers.customer_summary(t.customers, t.orders, customers.rfm_analysis(t.orders))
+    return customers.customer_summary(t.customers, t.orders, customers.rfm_analysis(t.orders, unique_orders=True))
 
 
 def segment_by_region_job(spark, data_dir):
     t = clean_tables(spark, data_dir)
-    return customers.segment_by_region(customers.rfm_analysis(t.orders), t.customers)
+    return customers.segment_by_region(customers.rfm_analysis(t.orders, unique_orders=True), t.customers)
 
 
 def assign_cohorts_job(spark, data_dir):
@@ -187,7 +188,7 @@ def repeat_purchase_interval_job(spark, data_dir):
 
 
 def customer_clusters_job(spark, data_dir):
-    return clusters.customer_clusters(customers.rfm_metrics(clean_tables(spark, data_dir).orders))
+    return clusters.customer_clusters(customers.rfm_metrics(clean_tables(spark, data_dir).orders, unique_orders=True))
 
 
 def product_abc_classes_job(spark, data_dir):
@@ -213,3 +214,21 @@ def order_line_monthly_sales_job(spark, data_dir):
 
 def products_bought_together_job(spark, data_dir):
     return baskets.products_bought_together(spark.read.parquet(data_path(data_dir, "lineitem")))
+
+
+def late_price_changes_job(spark, data_dir):
+    t = clean_tables(spark, data_dir)
+    return price_history.late_price_changes(t.orders, read_raw_sales(spark, data_dir)[1], t.hot("product_id"))
+
+
+def unusual_revenue_days_job(spark, data_dir):
+    return unusual_days.unusual_revenue_days(clean_tables(spark, data_dir).orders)
+
+
+def frequent_product_sets_job(spark, data_dir):
+    return affinity.frequent_product_sets(clean_tables(spark, data_dir).orders)
+
+
+def product_recommendations_job(spark, data_dir):
+    t = clean_tables(spark, data_dir)
+    return affinity.product_recommendations(t.orders, t.customers)

@@ -12,7 +12,7 @@ from shoplens.operators import cleaning
 from shoplens.plans.written_jobs import output_dir
 from shoplens.session import data_path, is_folder
 from shoplens.sources.tables import read_raw_sales
-from shoplens.streaming import daily_merge, order_stream
+from shoplens.streaming import daily_merge, order_stream, period_reports
 
 
 def _dims(spark: SparkSession, data_dir: str):
@@ -44,7 +44,19 @@ def stream_customer_totals_job(spark, data_dir):
 
 def merge_order_batches_job(spark, data_dir):
     """Merge all pending daily batches of the folder's raw orders and return the merged table."""
+    return daily_merge.merged_orders(spark, _merge(spark, data_dir))
+
+
+def _merge(spark: SparkSession, data_dir: str) -> str:
     customers, products, raw_orders = _dims(spark, data_dir)
-    table_dir = output_dir(spark, "merged_orders", data_dir)
+    table_dir = output_dir(spark, "order_merges", data_dir)
     daily_merge.merge_order_batches(spark, raw_orders, customers, products, table_dir)
-    return daily_merge.merged_orders(spark, table_dir)
+    return table_dir
+
+
+def refresh_reports_job(spark, data_dir):
+    """Merge the pending daily batches, add their orders to the stored period totals and return the reports."""
+    table_dir = _merge(spark, data_dir)
+    reports = output_dir(spark, "period_reports", data_dir)
+    period_reports.refresh(spark, table_dir, reports)
+    return period_reports.period_reports(spark, reports)

@@ -10,10 +10,11 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-from shoplens.operators import cleaning, customers, sales
+from shoplens.operators import cleaning, customers, listing_index, quarantine, sales
 from shoplens.plans import analyst_sql, pipeline
+from shoplens.plans.listing_jobs import default_filtered
 from shoplens.plans.sales_jobs import clean_tables
-from shoplens.session import sibling_session, work_path
+from shoplens.session import data_path, sibling_session, work_path
 from shoplens.sources.tables import read_raw_sales
 from shoplens.sources.warehouse import load_warehouse, run_query
 
@@ -62,7 +63,7 @@ def customer_summary_job(spark, data_dir):
     """Write one profile row per customer from the folder's raw tables and return it."""
     t = clean_tables(spark, data_dir)
     out = output_dir(spark, "customer_summary", data_dir)
-    customers.customer_summary(t.customers, t.orders, customers.rfm_analysis(t.orders)) \
+    customers.customer_summary(t.customers, t.orders, customers.rfm_analysis(t.orders, unique_orders=True)) \
         .write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -116,7 +117,7 @@ def customer_churn_flags_job(spark, data_dir):
     """Write one row per ordering customer with its churn flag; return the counts per region and segment."""
     t = clean_tables(spark, data_dir)
     out = output_dir(spark, "customer_churn_flags", data_dir)
-    customers.churn_flags(customers.rfm_analysis(t.orders), t.customers).write.mode("overwrite").parquet(out)
+    customers.churn_flags(customers.rfm_analysis(t.orders, unique_orders=True), t.customers).write.mode("overwrite").parquet(out)
     return customers.churn_counts(spark.read.parquet(out))
 
 
@@ -127,3 +128,27 @@ def reject_orders_job(spark, data_dir):
     out = output_dir(spark, "quarantine", data_dir)
     cleaning.reject_orders(tagged).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("row_ord", "order_id", "reject_reason")
+
+
+def listing_totals_job(spark, data_dir):
+    """Write the totals of every brand, memory and storage choice and return them."""
+    out = output_dir(spark, "listing_totals", data_dir)
+    listing_index.listing_totals(default_filtered(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def search_listings_with_typos_job(spark, data_dir, search="zefyra pro"):
+    """Save the search index of the filtered listings and return what ``search`` finds in it."""
+    out = output_dir(spark, "listing_search", data_dir)
+    listing_index.save_search_index(default_filtered(spark, data_dir), out)
+    return listing_index.search_with_typos(spark, out, search)
+
+
+def quarantine_unreadable_rows_job(spark, data_dir):
+    """Write each raw table in two parts, readable rows and the others, and return the unreadable values."""
+    out = output_dir(spark, "readable_exports", data_dir)
+    for table in quarantine.CHECKS:
+        rows = spark.read.parquet(data_path(data_dir, table))
+        rows.filter(quarantine.unreadable(table)).write.mode("overwrite").parquet(f"{out}/quarantine/{table}.parquet")
+        rows.filter(~quarantine.unreadable(table)).write.mode("overwrite").parquet(f"{out}/readable/{table}.parquet")
+    return quarantine.unreadable_values({t: spark.read.parquet(f"{out}/quarantine/{t}.parquet") for t in quarantine.CHECKS})
