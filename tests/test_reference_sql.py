@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shoplens.operators import baskets, cleaning, cohorts, customers, listing_prices, listings, recovery, sales
+from shoplens.operators import baskets, cleaning, cohorts, customers, listing_prices, listings, price_history, recovery, sales, unusual_days
 from shoplens.plans import listing_jobs, sales_jobs
 from shoplens.streaming import arrivals
 from tests.compare import assert_same_rows
@@ -45,6 +45,8 @@ CASES = {
     "category_revenue_forecast_job": C + sales.CATEGORY_REVENUE_FORECAST_SQL,
     "order_line_monthly_sales_job": baskets.ORDER_LINE_MONTHLY_SALES_SQL,
     "products_bought_together_job": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "late_price_changes_job": C + price_history.LATE_PRICE_CHANGES_SQL,
+    "unusual_revenue_days_job": C + unusual_days.UNUSUAL_REVENUE_DAYS_SQL,
 }
 LISTING_CASES = {n[:-4].lower() + "_job": getattr(listings, n)
                  for n in dir(listings) if n.endswith("_SQL") and n != "LISTINGS_SQL"}

@@ -4,7 +4,7 @@ import os
 import numpy as np
 import pytest
 
-from shoplens.streaming import daily_merge, order_stream
+from shoplens.streaming import daily_merge, order_stream, period_reports
 from tests.fixtures import RAW_ORDERS
 
 DAY = dt.timedelta(days=1)
@@ -143,3 +143,19 @@ def test_daily_merges_in_steps_equal_one_pass(spark, scratch):
     assert daily_merge.merge_order_batches(spark, raw, customers, products, table) == []
     assert as_dict(daily_merge.merged_orders(spark, table)) == brute_force(rows)
     assert daily_merge.applied_batches(spark, table) == [START.date() + i * DAY for i in range(4)]
+
+
+def test_rows_that_reach_a_merged_day_later_are_merged_too(spark, scratch):
+    rows = made_up_orders()
+    afternoon = (90, "O8", "C2", "2024-02-01", "P1", 1, 8.0, START + dt.timedelta(hours=6))
+    delivered_late = (91, "O9", "C1", "2024-05-01", "P2", 1, 9.0, START + dt.timedelta(hours=7))
+    customers, products = dims(spark)
+    table, reports = f"{scratch}/merged", f"{scratch}/reports"
+    for exported, days in ((rows[:1], 1), (rows[:1], 0), ([*rows, afternoon], 4), ([*rows, afternoon, delivered_late], 1)):
+        raw = spark.createDataFrame(exported, RAW_ORDERS)
+        assert len(daily_merge.merge_order_batches(spark, raw, customers, products, table)) == days
+        assert as_dict(daily_merge.merged_orders(spark, table)) == brute_force(exported)
+        assert len(period_reports.refresh(spark, table, reports)) == (days > 0)
+    found = {r.period: (r.revenue, r.orders, r.active_customers) for r in period_reports.period_reports(spark, reports).collect()}
+    assert found == {"2023-11": (20.0, 1, 1), "2023-Q4": (20.0, 1, 1), "2023": (20.0, 1, 1), "2024-02": (117.0, 3, 2), "2024-Q1": (117.0, 3, 2),
+                     "2024-05": (9.0, 1, 1), "2024-Q2": (9.0, 1, 1), "2024": (126.0, 4, 2)}
