@@ -15,7 +15,7 @@ import tempfile
 import numpy as np
 
 END = 0xFF  # stands before a whole text; no byte of UTF-8 text has this value
-CHUNK = 1 << 18  # rows of the file handled at once, 2 ** 23 at most
+CHUNK = 1 << 20  # rows of the file handled at once, 2 ** 23 at most
 ROW = np.dtype([("symbol", "u1"), ("common", "u1")])
 
 
