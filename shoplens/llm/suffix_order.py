@@ -20,11 +20,11 @@ ROW = np.dtype([("symbol", "u1"), ("common", "u1")])
 
 
 def _lowest(common: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least value in each range of ``common``; no range is empty."""
+    """The least value in each range of ``common``; no range is empty or reaches its last value."""
     order = np.argsort(-starts, kind="stable")  # with falling starts, nothing between two ranges is read
     out = np.zeros(len(starts), np.int16)
     if len(starts):
-        out[order] = np.minimum.reduceat(np.append(common, 0), np.stack([starts[order], ends[order]], axis=1).ravel())[::2]
+        out[order] = np.minimum.reduceat(common, np.stack([starts[order], ends[order]], axis=1).ravel())[::2]
     return out
 
 
@@ -62,8 +62,9 @@ class SuffixOrder:
             self.rows = np.fromfile(f"{folder}/{int(lengths.max(initial=0)) % 2}", ROW)
 
     def _read(self, file, low: int, n: int, places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The next ``n`` rows, from ``low`` on, with the symbols of this round."""
-        rows = np.fromfile(file, ROW, n)
+        """The next ``n`` rows, from ``low`` on, with the symbols of this round; and one spare row."""
+        rows = np.zeros(n + 1, ROW)
+        file.readinto(rows[:n])
         part = slice(*np.searchsorted(places, [low, low + n]))
         rows["symbol"][places[part] - low] = symbols[part]
         return rows
@@ -86,7 +87,7 @@ class SuffixOrder:
                 moved = np.ones(len(rows), bool)
                 moved[at[is_new]] = False
                 n = len(rows) - int(np.count_nonzero(is_new))
-                rows.view("<u2")[moved] = self._read(source, done, n, places, symbols).view("<u2")
+                rows.view("<u2")[moved] = self._read(source, done, n, places, symbols)[:n].view("<u2")
                 rows["symbol"][at[is_new]] = END
                 rows["common"][at] = common[part]
                 done += n
@@ -101,7 +102,8 @@ class SuffixOrder:
         found = []
         with open(old, "rb") as file:
             for low in range(0, self.size, self.chunk):
-                rows = self._read(file, low, min(self.chunk, self.size - low), places, symbols)
+                spare = self._read(file, low, min(self.chunk, self.size - low), places, symbols)
+                rows = spare[:-1]
                 order, start = _by_symbol(rows["symbol"], places[slice(*np.searchsorted(places, [low, low + len(rows)]))] - low)
                 n = np.diff(np.append(start, len(rows)))
                 fresh = (order & np.uint32(1)).view(bool)[::4]
@@ -113,7 +115,7 @@ class SuffixOrder:
                 row = _row(order[at])
                 mine = order[at] >> np.uint32(24)
                 first = at == start[mine]
-                common = _lowest(rows["common"], np.where(first, 0, _row(order[at - 1]) + 1), row + 1)
+                common = _lowest(np.ascontiguousarray(spare["common"]), np.where(first, 0, _row(order[at - 1]) + 1), row + 1)
                 common = np.where(first, np.minimum(common, lowest[mine]), common)
                 found.append((bucket[mine] + at - start[mine], np.minimum(common + 1, self.limit), fresh[at], row + low))
                 if low + len(rows) < self.size:
@@ -129,7 +131,10 @@ class SuffixOrder:
         """For each text (row) and position of its matrix row, whether ``limit`` symbols from there on stand elsewhere too."""
         again = self.rows["common"] >= self.limit
         again[:-1] |= again[1:]
-        order = np.argsort(self.rows["symbol"], kind="stable")[: self.counts.sum()]
+        if len(self.rows) < 1 << 23:
+            order = _row(_by_symbol(self.rows["symbol"], np.zeros(0, np.int64))[0])[: self.counts.sum()]
+        else:
+            order = np.argsort(self.rows["symbol"], kind="stable")[: self.counts.sum()]
         longer = np.zeros(len(self.rows), np.int64)  # the row of the suffix that is one symbol longer
         longer[order] = len(self.texts) + np.arange(len(order))
         out, row = np.zeros(self.texts.shape, bool), np.arange(len(self.texts))
