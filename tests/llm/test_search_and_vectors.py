@@ -6,9 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shoplens.llm import repeated_bytes, shared_search, suffix_order, whitening
+from shoplens.llm import repeated_bytes, shared_search, suffix_order, token_blocks, whitening
+from shoplens.llm.arrays import Texts
 
 DOCS = "doc_id long, text string, kept string, n_removed int"
 ITEMS = "item_id long, text string"
@@ -150,3 +152,14 @@ def test_whitening_equals_numpy(spark):
 @pytest.mark.parametrize("vectors", [[], [None], [[1.0, 2.0]], [[1.0, 2.0]] * 3])
 def test_whitening_without_variance_is_empty(spark, vectors):
     assert whitening.whiten(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_long_texts_are_encoded_in_parts_with_the_same_ids(monkeypatch):
+    with open(token_blocks.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    texts = Texts(pa.array(["", prose(1, 400), "x" * 300, "", "a b", prose(2, 90), "  "]))
+    ids, counts = token_blocks.PieceEncoder(definition).encode(texts)
+    monkeypatch.setattr(token_blocks, "PART_BYTES", 64)
+    assert len(list(token_blocks.bounded_parts(texts))) > 20
+    in_parts, counts_in_parts = token_blocks.PieceEncoder(definition).encode(texts)
+    assert in_parts.tolist() == ids.tolist() and counts_in_parts.tolist() == counts.tolist()
