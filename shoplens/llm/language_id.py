@@ -8,7 +8,6 @@ separated by what tells those two apart.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -144,7 +143,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 langs, score = shared.value.predict(trigram_features(texts))
                 plain = texts.count(_LETTER[texts.data] & (texts.data < 0x80))
                 for i in np.flatnonzero(plain == 0).tolist():
-                    if not re.search(r"[^\W\d_]", rows.column(1)[i].as_py() or ""):
+                    if not any(map(str.isalpha, rows.column(1)[i].as_py() or "")):
                         langs[i], score[i] = UNKNOWN, 0.0
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(langs, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 

@@ -5,7 +5,11 @@ array, its suffixes are grouped by their first 1, 2, 3, ... lines: two suffixes
 they agree on n lines, and do so again one line further on. A group is named by the place where its run
 of lines occurs first. Suffixes that share their first ``run_lines`` lines form an interval of the suffix
 array; its first member keeps these lines, all others lose them. So do those that share fewer lines, if
-these hold over ``run_words`` words together.
+these hold over ``run_words`` words together. Where a run overlaps its own first place, as in many equal lines
+on end, the lines of the first place stay.
+
+Lines without words are no part of the sequence, so a heading between blank lines is a single line. Those
+inside a deleted run go with it.
 
 A longer repeated run is the union of such intervals, each shifted by a line, so every maximal run goes
 as a whole although the grouping stops there. Lines that occur once drop out before the first step.
@@ -33,28 +37,34 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _grouped(suffixes: DataFrame, by: list[str]) -> DataFrame:
     """The suffixes that agree with another on the columns ``by``, named by the first place of their group."""
-    groups = suffixes.groupBy(*by).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return suffixes.join(groups, by).select(*PLACE, "chars", "line_words", "words", F.col("first").alias("name"))
+    groups = suffixes.groupBy(*by).agg(F.min(F.struct(*PLACE, "until")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return suffixes.join(groups, by).select(*PLACE, "nth", "until", "chars", "line_words", "words", F.col("first").alias("name"))
+
+
+def _copied(runs: DataFrame) -> DataFrame:
+    """The lines of the ``runs`` that had their first place before, without those that belong to this place."""
+    here = F.expr("name.doc = doc AND name.text_hash = text_hash")
+    return (runs.where(~here | (F.col("name.line") < F.col("line")))
+            .withColumn("since", F.when(here, F.greatest("line", F.col("name.until") + 1)).otherwise(F.col("line"))).where("since <= until")
+            .select("doc", "text_hash", F.explode(F.sequence("since", "until")).alias("line")))
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars: int = LONG_LINE_CHARS, run_words: int = RUN_WORDS) -> DataFrame:
     """One row per document (``doc``, ``text_hash``) with copied lines: the numbers of the ``lines`` to delete."""
-    lines = (_keyed(docs).select("doc", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-             .select(*PLACE, F.xxhash64("content").alias("id"), F.length("content").alias("chars"),
-                     F.regexp_count("content", F.lit(r"\S+")).alias("line_words"))
-             .withColumn("words", F.col("line_words")))
-    again = F.col("name") != F.struct(*PLACE)
-    ahead = Window.partitionBy("doc", "text_hash").orderBy("line").rangeBetween(1, 1)
+    lines = (_keyed(docs).select("doc", "text_hash", F.expr(r"""filter(transform(split(text, '\n'), (x, i) -> named_struct(
+                 'line', i, 'id', xxhash64(x), 'chars', length(x), 'line_words', regexp_count(x, r'\S+'))), x -> x.line_words > 0)""").alias("all"))
+             .select("doc", "text_hash", F.posexplode("all").alias("nth", "found"))
+             .select("doc", "text_hash", "nth", "found.*", F.col("found.line").alias("until"), F.col("found.line_words").alias("words")))
+    ahead = Window.partitionBy("doc", "text_hash").orderBy("nth").rangeBetween(1, 1)
     suffixes = cut_lineage(_grouped(cut_lineage(lines), ["id"]))
-    copied = suffixes.where(again & (F.col("chars") >= long_line_chars)).select(*PLACE)
+    copied = _copied(suffixes.where(F.col("chars") >= long_line_chars))
     for size in range(1, run_lines + 1):
         if size > 1:
-            further = suffixes.withColumn("next", F.first(F.struct("name", "words")).over(ahead)).where("next IS NOT NULL")
-            suffixes = _grouped(further.selectExpr(*PLACE, "chars", "line_words", "line_words + next.words AS words", "name", "next.name AS next"),
-                                ["name", "next"])
+            further = suffixes.withColumn("next", F.first(F.struct("name", "words", "until")).over(ahead)).where("next IS NOT NULL")
+            suffixes = _grouped(further.selectExpr(*PLACE, "nth", "next.until AS until", "chars", "line_words", "line_words + next.words AS words",
+                                                   "name", "next.name AS next"), ["name", "next"])
             suffixes = cut_lineage(suffixes) if size < run_lines else suffixes
-        runs = suffixes.where(again if size == run_lines else again & (F.col("words") > run_words))
-        copied = copied.unionByName(runs.select("doc", "text_hash", F.explode(F.sequence("line", F.col("line") + size - 1)).alias("line")))
+        copied = copied.unionByName(_copied(suffixes if size == run_lines else suffixes.where(F.col("words") > run_words)))
     return copied.groupBy("doc", "text_hash").agg(F.collect_set("line").alias("lines"))
 
 

@@ -246,7 +246,7 @@ def near_duplicates(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFram
     texts and those without words have no set and are linked with nothing. Rows without an id are left out; rows
     that share an id count as linked.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text").where(F.col("doc_id").cast("long").isNotNull())
     path = fresh_path(docs.sparkSession, "shingle-regions")
     write_regions(docs, learn_guide(docs, sample_docs), path)
     regions = docs.sparkSession.read.schema(REGION_SCHEMA).parquet(path)
@@ -263,9 +263,14 @@ def near_duplicates(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFram
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates; rows without an id stay."""
-    others = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of every group of near-duplicates; rows without an id stay.
+
+    Of rows that share this id, one stays.
+    """
+    found = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    found = cut_lineage(found.where("component_id <> doc_id OR n > 1"))  # few documents beside all
+    repeated = docs.join(found.where("component_id = doc_id"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns).unionByName(repeated)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Interleave the documents of several sources so that every stretch follows target weights.
 
 The text of each source is laid out in a hashed order and cut into blocks of equal length. Time runs
-in slots of one block. Block k of a source with weight w may start at slot floor(k / w) and must be
-done by slot ceil((k + 1) / w); taking the released block with the earliest deadline meets all of
-these windows, so no source is ever a whole block ahead of or behind its share (Pfair scheduling).
-
-Weights are whole units, so the schedule repeats after as many slots as there are units. Only that
-one period is worked out, and repeated for as long as the sources last. When a source runs out, the
-others share its part in proportion: the next period is worked out for them alone. All documents are
-used, and each exactly once.
+in slots of one block. A source with weight w releases block k at slot k / w, and the block is due by
+slot (k + 1) / w; a mix that meets all of these windows follows the weights (Pfair scheduling).
+
+The sources are the leaves of a binary tree in which each branch shares its slots between its two sides.
+Of two sides the one due first takes each slot, so the slot of every block has a closed form: that of the
+k-th block of a side with share a is the one where k + 1/2 blocks are due, (k + 1/2) / a. Each document
+works out its own slot along the path from its source to the root, and nobody ever builds the schedule.
+A branch is at most half a block off its share. Along a path these errors can add up to a little more than a
+block; a block that would so leave its window moves to the nearest slot inside, beside the one that is there.
+At no slot, therefore, is a source a whole block ahead of or behind its weight.
+
+When a source runs out, its slots stay empty, and the others share its part in proportion. All documents
+are used, and each exactly once.
 """
 
 from __future__ import annotations
@@ -19,24 +24,9 @@ from pyspark.sql import functions as F
 from shoplens.session import data_path
 
 BLOCK_CHARS = 65_536
-UNITS = 1_000  # weights are rounded to this many parts, each source getting one at least
+UNITS = 1 << 32  # weights are rounded to this many parts
 BUCKET_ROWS = 4_096
 
-# One period for the sources that are left: each slot takes, of the blocks released, the one due first.
-PERIOD = """
-aggregate(
-  sequence(0, slots - 1),
-  named_struct('done', transform(parts, p -> 0L), 'picks', cast(array() AS array<struct<due: bigint, i: int, nth: bigint>>)),
-  (state, slot) -> transform(
-    array(array_min(transform(parts, (p, i) ->
-      if(state.done[i] < p.units AND state.done[i] * slots div p.units <= slot,
-         named_struct('due', ((state.done[i] + 1) * slots + p.units - 1) div p.units, 'i', i, 'nth', state.done[i]), NULL)))),
-    pick -> named_struct(
-      'done', transform(state.done, (n, i) -> if(i = pick.i, n + 1, n)),
-      'picks', concat(state.picks, array(pick))))[0],
-  state -> state.picks)
-"""
-
 
 def _size() -> Column:
     """Characters of a text; an empty or null one takes up one."""
@@ -52,46 +42,52 @@ def balanced_weights(docs: DataFrame) -> DataFrame:
     return docs.groupBy(_source().alias("source")).agg(F.sqrt(F.sum(_size())).alias("weight"))
 
 
-def repeating_schedule(sources: DataFrame) -> DataFrame:
-    """One period of slots for each phase, from one row per source with ``source``, ``units`` and ``n_blocks``.
+def share_paths(sources: DataFrame) -> DataFrame:
+    """Each ``source`` with its part ``units`` of ``total`` and its ``path``, the branches up to the root, by ``weight``.
 
-    A row says where the ``nth`` block of a source stands in the periods ``since`` to ``until``: ``first_slot``
-    in the first of them, and ``slots`` further on in each one after. The table grows with the number of sources,
-    not with their text.
+    A branch holds the ``part`` of the source's side, the ``whole`` of both sides, and whether the side comes
+    ``first``. A source without a positive weight gets the smallest one. The table has one row for each source.
     """
-    # All sources fit into one row. Phase by phase, those with blocks left take part.
-    phases = (sources.withColumn("last", F.expr("(n_blocks - 1) div units"))
-              .agg(F.array_sort(F.collect_list(F.struct("source", "units", "last"))).alias("parts"))
-              .select("parts", F.explode(F.expr("array_distinct(parts.last)")).alias("until"))
-              .selectExpr("until", "coalesce(array_max(filter(parts.last, x -> x < until)), -1) + 1 AS since",
-                          "filter(parts, p -> p.last >= until) AS parts")
-              .withColumn("slots", F.expr("aggregate(parts.units, 0L, (a, b) -> a + b)"))
-              .withColumn("length", F.expr("(until - since + 1) * slots"))
-              .withColumn("before", F.sum("length").over(Window.orderBy("until")) - F.col("length")))
-    return (phases.select("*", F.posexplode(F.expr(PERIOD)).alias("at", "pick"))
-            .selectExpr("parts[pick.i].source AS source", "pick.nth", "since", "until", "before + at AS first_slot", "slots"))
+    weight = F.when(F.col("weight") > 0, F.col("weight"))
+    everything = Window.partitionBy()
+    sources = (sources.select("source", F.coalesce(weight, F.min(weight).over(everything), F.lit(1.0)).alias("weight"))
+               .select("source", F.greatest(F.round(F.col("weight") / F.sum("weight").over(everything) * UNITS), F.lit(1)).cast("long").alias("units"))
+               .withColumn("total", F.sum("units").over(everything))
+               .withColumn("upto", F.sum("units").over(Window.orderBy(F.desc("units"), "source"))))
+    # Side by side, the sources fill a line. Halving it again and again tells their middles apart.
+    nodes = (sources.withColumn("middle", (F.col("upto") - F.col("units") / 2) / F.col("total"))
+             .select("source", "units", "total", "middle", F.explode(F.expr("sequence(0, int(ceil(log2(total / units))) + 1)")).alias("level"))
+             .withColumn("node", F.floor(F.col("middle") * F.pow(F.lit(2.0), "level"))))
+    parts = nodes.groupBy("level", "node").agg(F.sum("units").alias("part"))
+    wholes = parts.select((F.col("level") + 1).alias("level"), F.col("node").alias("above"), F.col("part").alias("whole"))
+    branches = (nodes.join(parts, ["level", "node"]).withColumn("above", F.expr("node div 2")).join(wholes, ["level", "above"], "left")
+                .select("source", "units", "total", F.when(F.col("part") < F.col("whole"), F.struct(
+                    (-F.col("level")).alias("height"), "part", "whole", (F.col("node") % 2 == 0).alias("first"))).alias("branch")))
+    return branches.groupBy("source", "units", "total").agg(F.array_sort(F.collect_list("branch")).alias("path"))
 
 
 def with_slots(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the ``slot`` of each row's ``block`` of its ``source``.
+    """Add the ``slot`` of each row's ``block`` of its ``source``, by the sources' ``weight``.
 
-    Slots of a source's last, partly filled period can stay empty; the others keep their order.
+    Slots of blocks that a source does not have stay empty, and now and then two blocks share a slot.
     """
-    placed = (rows.join(sources.select("source", "units"), "source")
-              .withColumn("period", F.expr("block div units")).withColumn("nth", F.expr("block % units")))
-    return (placed.join(repeating_schedule(sources), ["source", "nth"]).where("period BETWEEN since AND until")
-            .withColumn("slot", F.expr("first_slot + (period - since) * slots"))
-            .select(*rows.columns, "slot"))
+    long = lambda x: f"CAST({x} AS DECIMAL(20, 0))"  # products need more than 64 bits
+    slot = (f"aggregate(path, block, (k, side) -> ({long('2 * k + 1')} * CAST(side.whole AS DECIMAL(12, 0)) - int(side.first))"
+            " div CAST(2 * side.part AS DECIMAL(12, 0)))")
+    whole, part = "CAST(total AS DECIMAL(12, 0))", "CAST(units AS DECIMAL(12, 0))"
+    window = f"{long('block')} * {whole} div {part}", f"({long('block + 1')} * {whole} - 1) div {part}"
+    return (rows.join(share_paths(sources), "source")
+            .select(*rows.columns, F.expr(f"greatest({window[0]}, least({slot}, {window[1]}))").alias("slot")))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, keep: list[str] | None = None,
-                block_chars: int = BLOCK_CHARS, units: int = UNITS) -> DataFrame:
+                block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The columns ``keep`` (default: all) of every document with its place in the mix.
 
     Ordering by ``slot`` and ``offset`` gives the mix; ``block`` numbers the source's blocks. A document
     belongs to the block that it begins in, and a long one takes the room of several. ``weights`` has
     ``source`` and ``weight``; without it ``balanced_weights`` holds. A source that it leaves out gets
-    the smallest part. A null source counts as the empty name. Columns of ``docs`` named like the added
+    the smallest weight. A null source counts as the empty name. Columns of ``docs`` named like the added
     ones are replaced. An empty table gives an empty result.
     """
     keep = [c for c in keep or docs.columns if c not in ("block", "slot", "offset")]
@@ -106,12 +102,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, keep: list[st
     within = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
     laid_out = (rows.withColumn("upto", within).join(before, ["source", "bucket"])
                 .select("row", "source", (F.col("before") + F.col("upto") - F.col("size")).alias("at")))
-    sources = totals.groupBy("source").agg(F.ceil(F.sum("total") / block_chars).alias("n_blocks"))
     weights = balanced_weights(docs) if weights is None else weights
-    shares = weights.select(_source().alias("source"), F.col("weight").cast("double"))
-    sources = (sources.join(shares, "source", "left")
-               .withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy()))  # one row for each source
-               .select("source", "n_blocks", F.greatest(F.lit(1), F.coalesce(F.round(F.col("share") * units), F.lit(1))).cast("long").alias("units")))
+    shares = weights.groupBy(_source().alias("source")).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+    sources = totals.select("source").distinct().join(shares, "source", "left")
     return (with_slots(laid_out.withColumn("block", F.expr(f"at div {block_chars}")), sources)
             .select("row.*", "block", "slot", (F.col("at") % block_chars).alias("offset")))
 

@@ -46,6 +46,19 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert found == {(i, len(s), component[i]) for i, s in sets.items()}
 
 
+def test_rows_without_an_id_do_not_hide_links(spark):
+    base = words(30, 200)
+    rows = [(None, base), *((i, f"{base} {words(40 + i, 20)}") for i in range(12)), (3, f"{base} {words(43, 20)}"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in shingle_join.near_duplicates(docs).collect()} == {0}
+    assert Counter(r.doc_id for r in shingle_join.keep_one_of_each(docs).collect()) == {None: 2, 0: 1}
+
+
+def test_one_row_stays_of_those_that_share_an_id(spark):
+    docs = spark.createDataFrame([(1, words(50, 60)), (1, words(50, 60)), (2, ""), (3, None)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in shingle_join.keep_one_of_each(docs).collect()) == [1, 2, 3]
+
+
 def test_bitmaps_never_exclude_linked_sets():
     rng = np.random.default_rng(3)
     for n in (1, 5, 64, 65, 700):
@@ -93,6 +106,29 @@ def test_repeated_line_runs_go(spark):
     assert found == {0: (texts[0], 0), 1: ("x\ny", 3), 2: ("b\nc", 0), 3: (None, 0), 4: ("", 0), 5: ("", 6), 6: (texts[6], 0), 7: ("k", 1)}
 
 
+def test_headings_between_blank_lines_stay(spark):
+    texts = ["one\n\nReferences\n\ntwo", "three\n\nReferences\n\nfour", "a\n\nb\nc", "x\na\n\nb\n \nc\n\ny", "same\n" * 5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: "x\n\ny", 4: "same\n" * 3}
+
+
+def test_line_runs_equal_brute_force(spark):
+    rng = np.random.default_rng(21)
+    texts = [[str(rng.choice(["a", "b", "c", "d", "", " "])) for _ in range(rng.integers(0, 15))] for _ in range(25)]
+    seen, expected = {}, {}
+    for doc, lines in enumerate(texts):
+        full, gone = [i for i, x in enumerate(lines) if x.strip()], set()
+        for k in range(len(full) - 2):
+            run = tuple(lines[i] for i in full[k : k + 3])
+            first_doc, first_until = seen.setdefault(run, (doc, full[k + 2]))
+            if (first_doc, first_until) != (doc, full[k + 2]):
+                gone |= set(range(max(full[k], first_until + 1) if first_doc == doc else full[k], full[k + 2] + 1))
+        expected[doc] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_runs.drop_repeated_lines(docs).collect()} == expected
+
+
 def test_short_runs_of_many_words_go(spark):
     a, b, c = "a " * 30, "b " * 21, "c " * 20  # 51 words are enough, 50 are not
     texts = [f"{a}\n{b}", f"x\n{a}\n{b}\ny", f"{a}\n{c}", f"z\n{a}\n{c}", "d " * 51, "d " * 51 + "\nw"]
@@ -114,25 +150,33 @@ def test_token_blocks_round_trip(spark, docs, rows, scratch):
 
 
 def test_mix_stays_within_a_block_of_its_weights(spark):
-    units = {"a": 500, "b": 300, "c": 193, "d": 7}
-    sources = spark.createDataFrame([(s, u, 2 * u) for s, u in units.items()], "source string, units long, n_blocks long")
-    blocks = sources.selectExpr("source", "explode(sequence(0L, n_blocks - 1)) AS block")
-    order = [r.source for r in source_mix.with_slots(blocks, sources).orderBy("slot").collect()]
-    for source, part in units.items():
-        ahead = np.cumsum([s == source for s in order]) - part / 1000 * np.arange(1, 2001)
+    # One large source beside many small ones: each text is one block long.
+    weights = {"large": 73.0, "odd": 2.0**0.5, **{f"small{k}": 25.6 / 2_000 for k in range(2_000)}}
+    whole = sum(weights.values())
+    docs = spark.createDataFrame([(i, "x" * 8, s) for s, w in weights.items() for i in range(int(9_000 * w / whole) + 1)], "doc_id long, text string, source string")
+    mixed = source_mix.mix_sources(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"), block_chars=8)
+    order = [r.source for r in mixed.orderBy("slot", "offset").collect()][:3_500]
+    for source in ("large", "odd", "small7"):
+        ahead = np.cumsum([s == source for s in order]) - weights[source] / whole * np.arange(1, len(order) + 1)
         assert abs(ahead).max() < 1
 
 
+def test_slots_of_unrounded_weights(spark):
+    weights = {"a": 0.5003, "b": 0.3, "c": 0.1927, "d": 0.007}
+    sources = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    blocks = sources.selectExpr("source", "explode(sequence(0L, 9999L)) AS block")
+    rows = [r for r in source_mix.with_slots(blocks, sources).where("slot < 10000").orderBy("slot").collect()]
+    for source, part in weights.items():
+        mine = [r for r in rows if r.source == source]
+        assert abs(np.cumsum(np.bincount([r.slot for r in mine], minlength=10_000)) - part * np.arange(1, 10_001)).max() < 1
+        assert [r.block for r in mine] == list(range(len(mine)))
+
+
 def test_sources_left_share_the_part_of_one_that_ran_out(spark):
-    sources = spark.createDataFrame([("a", 2, 2), ("b", 1, 5), ("c", 1, 9)], "source string, units long, n_blocks long")
+    sources = spark.createDataFrame([("a", 2.0, 2), ("b", 1.0, 5), ("c", 1.0, 9)], "source string, weight double, n_blocks long")
     blocks = sources.selectExpr("source", "explode(sequence(0L, n_blocks - 1)) AS block")
-    rows = source_mix.with_slots(blocks, sources).orderBy("slot").collect()
-    order = "".join(r.source for r in rows)
-    assert len({r.slot for r in rows}) == 16
+    order = "".join(r.source for r in source_mix.with_slots(blocks, sources).orderBy("slot").collect())
     assert (sorted(order[:4]), order[4:12].count("b"), order[12:]) == (["a", "a", "b", "c"], 4, "cccc")
-    for source in "abc":
-        found = [r.block for r in rows if r.source == source]
-        assert found == sorted(found)
 
 
 def test_mix_keeps_all_documents(docs):
@@ -173,6 +217,12 @@ def test_texts_without_letters_have_no_language(docs):
     assert [found[i] for i in (6, 7, 13, 0)] == ["und", "und", "und", "en"]
 
 
+def test_signs_that_are_no_letters_have_no_language(spark, docs):
+    signs = spark.createDataFrame([(0, "½ ² 12"), (1, "½ é")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language_id.predict_languages(signs, language_id.fit_languages(docs)).collect()}
+    assert found == {0: "und", 1: "en"}
+
+
 def test_empty_tables(docs, scratch, spark):
     none = docs.limit(0)
     assert shingle_join.near_duplicates(none).count() == 0
