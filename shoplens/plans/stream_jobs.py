@@ -12,7 +12,7 @@ from shoplens.operators import cleaning
 from shoplens.plans.written_jobs import output_dir
 from shoplens.session import data_path, is_folder
 from shoplens.sources.tables import read_raw_sales
-from shoplens.streaming import daily_merge, order_stream, period_reports
+from shoplens.streaming import daily_merge, lapse_alerts, order_stream, period_reports
 
 
 def _dims(spark: SparkSession, data_dir: str):
@@ -20,14 +20,26 @@ def _dims(spark: SparkSession, data_dir: str):
     return cleaning.clean_customers(raw_c), cleaning.clean_products(raw_p), raw_o
 
 
+def _order_files(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """Folder and file pattern of the folder's ``raw_orders``; a table is one file or a folder of part files."""
+    source = data_path(data_dir, "raw_orders")
+    return (source, None) if is_folder(spark, source) else (data_dir, "raw_orders.parquet")
+
+
 def run_stream(spark: SparkSession, data_dir: str) -> order_stream.OrderStreamPaths:
     """Run (or resume) the order stream over the folder's ``raw_orders`` file."""
     customers, products, _ = _dims(spark, data_dir)
-    source = data_path(data_dir, "raw_orders")
-    folder = is_folder(spark, source)  # a table is one file or a folder of part files
-    return order_stream.run_order_stream(spark, source if folder else data_dir, customers, products,
-                                         output_dir(spark, "order_stream", data_dir),
-                                         file_glob=None if folder else "raw_orders.parquet")
+    source, file_glob = _order_files(spark, data_dir)
+    return order_stream.run_order_stream(spark, source, customers, products, output_dir(spark, "order_stream", data_dir), file_glob=file_glob)
+
+
+def customer_lapse_alerts_job(spark, data_dir):
+    """Read the order files that are new and return all alerts for customers who stopped ordering."""
+    customers, products, _ = _dims(spark, data_dir)
+    source, file_glob = _order_files(spark, data_dir)
+    root = output_dir(spark, "lapse_alerts", data_dir)
+    lapse_alerts.run_lapse_alerts(spark, source, customers, products, root, file_glob=file_glob)
+    return lapse_alerts.lapse_alerts(spark, root)
 
 
 def stream_clean_orders_job(spark, data_dir):

@@ -17,6 +17,7 @@ neither loses nor repeats anything.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,32 +63,30 @@ def process_batch(batch: DataFrame, batch_id: int, customers: DataFrame, product
      .write.mode("overwrite").parquet(f"{paths.versions}/batch_id={batch_id}"))
 
 
-def run_order_stream(spark: SparkSession, source_dir: str, customers: DataFrame, products: DataFrame,
-                     out_root: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                     max_batches: int | None = None) -> OrderStreamPaths:
-    """Process every available raw order file (trigger ``availableNow``) and return the output paths.
-
-    Files are taken oldest first. With ``max_batches`` the query stops after that many
-    micro-batches (a deliberate stop; running again resumes from the checkpoint).
-    """
-    paths = OrderStreamPaths(out_root)
+def raw_order_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw order files of a folder as a stream, oldest file first."""
     reader = spark.readStream.schema(ddl(RAW_SCHEMAS["raw_orders"]))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = first_arrival_state(reader.parquet(source_dir))
+    return reader.parquet(source_dir)
+
+
+def run_batches(source: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, max_batches: int | None = None) -> None:
+    """Give all available micro-batches of an updated aggregate to ``process``, or stop on purpose after ``max_batches``."""
     done = {"n": 0, "stopped": False}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if max_batches is not None and done["n"] >= max_batches:
             done["stopped"] = True
             raise _Stop(f"stopped before batch {batch_id}")
-        process_batch(batch, batch_id, customers, products, paths)
+        process(batch, batch_id)
         done["n"] += 1
 
     query = (source.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     try:
         query.awaitTermination()
     except Exception:
@@ -95,6 +94,19 @@ def run_order_stream(spark: SparkSession, source_dir: str, customers: DataFrame,
             raise
     finally:
         query.stop()
+
+
+def run_order_stream(spark: SparkSession, source_dir: str, customers: DataFrame, products: DataFrame,
+                     out_root: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                     max_batches: int | None = None) -> OrderStreamPaths:
+    """Process every available raw order file (trigger ``availableNow``) and return the output paths.
+
+    Files are taken oldest first. With ``max_batches`` the query stops after that many
+    micro-batches (a deliberate stop; running again resumes from the checkpoint).
+    """
+    paths = OrderStreamPaths(out_root)
+    source = first_arrival_state(raw_order_stream(spark, source_dir, file_glob, max_files_per_trigger))
+    run_batches(source, lambda batch, batch_id: process_batch(batch, batch_id, customers, products, paths), paths.checkpoint, max_batches)
     return paths
 
 
