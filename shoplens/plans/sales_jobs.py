@@ -10,9 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import (affinity, approx, baskets, cleaning, clusters, cohorts, customers, generate, price_history,
-                                recovery, sales, unusual_days)
-from shoplens.operators.joins import hot_keys
+from shoplens.operators import (affinity, approx, baskets, cleaning, clusters, cohorts, customer_merge, customers, generate,
+                                price_history, recovery, sales, unusual_days)
+from shoplens.operators.joins import hot_keys, lookup_join
 from shoplens.session import data_path
 from shoplens.sources.tables import read_raw_sales
 from shoplens.streaming import arrivals
@@ -221,6 +221,13 @@ def late_price_changes_job(spark, data_dir):
     return price_history.late_price_changes(t.orders, read_raw_sales(spark, data_dir)[1], t.hot("product_id"))
 
 
+def merge_customer_ids_job(spark, data_dir):
+    """Orders of known customers and products, those of a customer with several ids under one."""
+    raw_customers, raw_products, raw_orders = read_raw_sales(spark, data_dir)
+    merged = customer_merge.merge_customer_ids(cleaning.clean_orders(raw_orders), cleaning.clean_customers(raw_customers))
+    return lookup_join(merged, cleaning.clean_products(raw_products), "product_id", "left_semi", spread=["order_id"])
+
+
 def unusual_revenue_days_job(spark, data_dir):
     return unusual_days.unusual_revenue_days(clean_tables(spark, data_dir).orders)
 
