@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import strip_ws
-from shoplens.operators.cleaning import has_quantity_and_amount, tag_orders, typed_orders
+from shoplens.operators.cleaning import ORDER_COLUMNS, has_quantity_and_amount, tag_orders, typed_orders
 from shoplens.operators.joins import lookup_join
 from shoplens.session import cut_lineage
 
@@ -40,7 +40,8 @@ def recover_rejected_orders(raw: DataFrame, customers: DataFrame, products: Data
     the catalogue apart from case and surrounding spaces. The earliest usable row is taken.
     ``later_copy`` tells that it isn't the order's first row, ``id_repaired`` that an id was changed.
     """
-    tagged = tag_orders(raw, customers, products)
+    # Kept, the rows are tagged once for both sides of the comparison.
+    tagged = cut_lineage(tag_orders(raw, customers, products).select("row_ord", *ORDER_COLUMNS, "reject_reason"))
     accepted = tagged.filter(F.col("reject_reason").isNull()).select("order_id")
     lost = (tagged.join(accepted, "order_id", "left_anti").filter(has_quantity_and_amount())
             .select("row_ord", "order_id", "customer_id", "order_date", "product_id", "quantity", "total_amount",
