@@ -7,29 +7,34 @@ the batch cleaning. Later copies are ignored however late, even when the first o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import money_sum
 from shoplens.operators.cleaning import has_quantity_and_amount, typed_orders
-from shoplens.operators.joins import lookup_join
+from shoplens.operators.joins import hot_keys, lookup_join
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """The first-arriving row of each order_id among ``rows`` (row_ord must be unique)."""
-    firsts = (rows.groupBy("order_id")
-              .agg(F.min(F.struct("ingested_at", "row_ord")).alias("_first"))
-              .select(F.col("_first.row_ord").alias("row_ord")))
-    return rows.join(firsts, "row_ord", "left_semi")
+    """The first-arriving row of each order_id among ``rows`` (row_ord must be unique).
+
+    An id has few copies, so whole rows are shuffled once, by their id.
+    """
+    first = F.min(F.struct("ingested_at", "row_ord")).over(Window.partitionBy("order_id"))
+    return rows.withColumn("_first", first).filter(F.col("_first.row_ord") == F.col("row_ord")).drop("_first")
 
 
 def accept(first_rows: DataFrame, customers: DataFrame, products: DataFrame,
-           keep: list[str] | None = None) -> DataFrame:
-    """Typed orders among first arrivals that pass the quantity, amount and orphan rules."""
+           keep: list[str] | None = None, arrived: DataFrame | None = None) -> DataFrame:
+    """Typed orders among first arrivals that pass the quantity, amount and orphan rules.
+
+    Hot ids are counted on ``arrived``, the rows that the first arrivals come from, if it is given.
+    """
     kept = first_rows.filter(has_quantity_and_amount())
     for lookup, key in ((customers, "customer_id"), (products, "product_id")):
-        kept = lookup_join(kept, lookup, key, "left_semi", spread=["order_id"])  # one customer can hold many orders
+        hot = hot_keys(kept if arrived is None else arrived, key)  # one customer can hold many orders
+        kept = lookup_join(kept, lookup, key, "left_semi", spread=["order_id"], hot=hot)
     return typed_orders(kept, keep or [])
 
 
