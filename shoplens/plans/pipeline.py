@@ -66,10 +66,10 @@ def cleaned(spark: SparkSession, cleaned_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def report_frames(cust: DataFrame, prod: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
-    """The data behind the four standard sales reports."""
-    rfm = customers.rfm_analysis(orders)
+    """The data behind the four standard sales reports. Cleaned orders have one row each."""
+    rfm = customers.rfm_analysis(orders, unique_orders=True)
     return {
-        "monthly_revenue": sales.monthly_revenue(orders),
+        "monthly_revenue": sales.monthly_revenue(orders, unique_orders=True),
         "top_products": sales.top_products(orders, prod),
         "rfm_segment_counts": customers.rfm_segment_counts(rfm),
         "cohort_retention": cohorts.cohort_retention(cohorts.cohort_counts(orders)),
