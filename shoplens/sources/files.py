@@ -46,7 +46,7 @@ def number_rows(files: DataFrame, cols: Sequence[Column]) -> DataFrame:
     splits = rows.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     offsets = splits.select("_file", "_start", (F.sum("_rows").over(Window.orderBy("_file", "_start")) - F.col("_rows")
                                                 - F.col("_first")).alias("_shift"))
-    numbered = rows.join(offsets, ["_file", "_start"]).withColumn("row_ord", F.col("_id") + F.col("_shift"))
+    numbered = rows.join(F.broadcast(offsets), ["_file", "_start"]).withColumn("row_ord", F.col("_id") + F.col("_shift"))
     return numbered.select("row_ord", *[c for c in rows.columns if not c.startswith("_")])
 
 
