@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import strip_ws
-from shoplens.operators.joins import lookup_join
+from shoplens.operators.joins import hot_keys, lookup_join
 from shoplens.session import cut_lineage
 
 MAX_CHANCE = 0.05
@@ -80,10 +80,14 @@ def same_customers(customers: DataFrame, max_chance: float = MAX_CHANCE) -> Data
     return customers.select("customer_id").join(links, "customer_id", "left").select("customer_id", F.coalesce("first", "customer_id").alias("person"))
 
 
-def merge_customer_ids(orders: DataFrame, customers: DataFrame, max_chance: float = MAX_CHANCE) -> DataFrame:
-    """The orders of known customers, each under its person's smallest id; ``given_id`` is the one on the order."""
+def merge_customer_ids(orders: DataFrame, customers: DataFrame, max_chance: float = MAX_CHANCE, raw_orders: DataFrame | None = None) -> DataFrame:
+    """The orders of known customers, each under its person's smallest id; ``given_id`` is the one on the order.
+
+    Hot ids are counted on ``raw_orders``, which the orders were cleaned from, if it is given.
+    """
     people = (same_customers(customers, max_chance).groupBy(plain_id(F.col("customer_id")).alias("plain_id"))
               .agg(F.min("person").alias("person")))
-    known = lookup_join(orders.withColumn("plain_id", plain_id(F.col("customer_id"))), people, "plain_id", spread=["order_id"])
+    known = lookup_join(orders.withColumn("plain_id", plain_id(F.col("customer_id"))), people, "plain_id", spread=["order_id"],
+                        hot=hot_keys((orders if raw_orders is None else raw_orders).select(plain_id(F.col("customer_id")).alias("plain_id")), "plain_id"))
     return known.select("order_id", F.col("person").alias("customer_id"), F.col("customer_id").alias("given_id"),
                         *[c for c in orders.columns if c not in ("order_id", "customer_id")])
