@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from shoplens.session import cut_lineage
 from shoplens.sources.tables import RAW_SCHEMAS
 from shoplens.streaming.arrivals import FIRST_ARRIVAL_ORDERS_SQL, accept
-from shoplens.streaming.order_stream import ARRIVAL, ROW_COLUMNS, raw_order_stream, run_batches
+from shoplens.streaming.order_stream import ARRIVAL, raw_order_stream, run_batches
 
+ROW_COLUMNS = ["customer_id", "order_date", "product_id", "quantity", "total_amount"]
 N_DAYS = 90
 DAY = 24 * 60 * 60 * 1_000_000  # microseconds; days of 24 hours in every time zone
 CUSTOMERS = "customer_id string, last long, alerted boolean"

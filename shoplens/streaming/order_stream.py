@@ -1,18 +1,16 @@
 """Cleaning raw orders as a stream, with monthly and per-customer totals.
 
-One Structured Streaming query reads raw order files and keeps the earliest arrival of each order_id
-(``min`` of the row as a struct led by ``ingested_at`` and ``row_ord``) in the streaming state store
-(RocksDB with ``build_session``), in update mode. A micro-batch touches only the state of its own ids.
-
-Files need not come in order of arrival. For micro-batch K the ``foreachBatch`` handler receives the
-earliest arrival so far of every id in K, checks it by the cleaning rules and the orphan rule, and
-overwrites partition ``batch_id=K`` of ``versions``. The newest version of an id stands: when an
-earlier arrival turns up late, it replaces the one accepted or rejected before. Orders and totals are
-read from the newest versions, so a late order updates its own month and customer however old.
-
-Progress (source offsets, state, committed batches) lives in the query's checkpoint. A batch that is
-replayed after a stop sees the same state and input and overwrites its own partition, so a restart
-neither loses nor repeats anything.
+One Structured Streaming query reads raw order files. For each micro-batch K the ``foreachBatch`` handler
+takes the earliest arrival of every order_id in K, judges it by the cleaning rules and the orphan rule, and
+overwrites partition ``batch_id=K`` of ``arrivals`` with it, accepted or not.
+
+Files need not come in order of arrival: of the arrivals that several batches stored for an id the earliest
+stands, so one that turns up late replaces the one accepted or rejected before. Orders and totals are read from
+these, so a late order updates its own month and customer however old. A batch costs as much as its own rows,
+however many orders came before it.
+
+Progress (source offsets, committed batches) lives in the query's checkpoint. A batch that is replayed after a
+stop sees the same input and overwrites its own partition, so a restart neither loses nor repeats anything.
 """
 
 from __future__ import annotations
@@ -23,44 +21,43 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.session import cut_lineage
+from shoplens.operators.cleaning import ORDER_COLUMNS, has_quantity_and_amount, typed_orders
+from shoplens.operators.joins import hot_keys, lookup_join
 from shoplens.sources.tables import RAW_SCHEMAS, ddl
-from shoplens.streaming.arrivals import accept, customer_totals, monthly_totals
+from shoplens.streaming.arrivals import customer_totals, first_arrivals, monthly_totals
 
 ARRIVAL = ["ingested_at", "row_ord"]
-ROW_COLUMNS = ["customer_id", "order_date", "product_id", "quantity", "total_amount"]
 
 
 @dataclass
 class OrderStreamPaths:
-    """Folders of one order stream: ``root/versions``, and its progress in ``root/_checkpoint``."""
+    """Folders of one order stream: ``root/arrivals``, and its progress in ``root/_progress``."""
     root: str
 
     @property
-    def versions(self) -> str:
-        return f"{self.root}/versions"
+    def arrivals(self) -> str:
+        return f"{self.root}/arrivals"
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
+        return f"{self.root}/_progress"
 
 
-def first_arrival_state(raw_stream: DataFrame) -> DataFrame:
-    """Per order_id: the earliest arrival's row so far (a stateful aggregation)."""
-    typed = raw_stream.select(*[F.col(c).cast(t).alias(c) for c, t in RAW_SCHEMAS["raw_orders"]])
-    return typed.groupBy("order_id").agg(F.min(F.struct(*ARRIVAL, *ROW_COLUMNS)).alias("first"))
+def judged(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The first arrival of each order_id among ``rows`` as a cleaned order, with ``accepted`` and its time of arrival."""
+    first = first_arrivals(rows)
+    for lookup, key, known in ((customers, "customer_id", "_customer"), (products, "product_id", "_product")):
+        first = lookup_join(first, lookup.select(key, F.lit(True).alias(known)), key, "left", spread=["order_id"], hot=hot_keys(rows, key))
+    accepted = has_quantity_and_amount() & F.col("_customer").isNotNull() & F.col("_product").isNotNull()
+    # Dates of rejected rows are not read, as unreadable ones stop the job.
+    first = first.withColumn("accepted", accepted).withColumn("order_date", F.when(F.col("accepted"), F.col("order_date")))
+    return typed_orders(first, keep=["accepted", *ARRIVAL])
 
 
 def process_batch(batch: DataFrame, batch_id: int, customers: DataFrame, products: DataFrame,
                   paths: OrderStreamPaths) -> None:
-    """Write the new version of every order id in the batch; safe to run again for the same batch_id.
-
-    The batch is evaluated once, into a checkpoint, so the stateful step above it is not run twice.
-    """
-    touched = cut_lineage(batch.select("order_id", *[F.col(f"first.{c}").alias(c) for c in ARRIVAL + ROW_COLUMNS]))
-    accepted = accept(touched, customers, products)
-    (touched.select("order_id").join(accepted.withColumn("accepted", F.lit(True)), "order_id", "left")
-     .write.mode("overwrite").parquet(f"{paths.versions}/batch_id={batch_id}"))
+    """Store the first arrival of every order id in the batch; safe to run again for the same batch_id."""
+    judged(batch, customers, products).write.mode("overwrite").parquet(f"{paths.arrivals}/batch_id={batch_id}")
 
 
 def raw_order_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -75,7 +72,7 @@ def raw_order_stream(spark: SparkSession, source_dir: str, file_glob: str | None
 
 
 def run_batches(source: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, max_batches: int | None = None) -> None:
-    """Give all available micro-batches of an updated aggregate to ``process``, or stop on purpose after ``max_batches``."""
+    """Give all available micro-batches of a stream to ``process``, or stop on purpose after ``max_batches``."""
     done = {"n": 0, "stopped": False}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -105,7 +102,7 @@ def run_order_stream(spark: SparkSession, source_dir: str, customers: DataFrame,
     micro-batches (a deliberate stop; running again resumes from the checkpoint).
     """
     paths = OrderStreamPaths(out_root)
-    source = first_arrival_state(raw_order_stream(spark, source_dir, file_glob, max_files_per_trigger))
+    source = raw_order_stream(spark, source_dir, file_glob, max_files_per_trigger)
     run_batches(source, lambda batch, batch_id: process_batch(batch, batch_id, customers, products, paths), paths.checkpoint, max_batches)
     return paths
 
@@ -116,10 +113,8 @@ class _Stop(Exception):
 
 def stream_orders(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
     """Accepted orders so far, one row per order_id, with the cleaned order columns."""
-    versions = spark.read.parquet(paths.versions)
-    columns = [c for c in versions.columns if c not in ("order_id", "batch_id", "accepted")]
-    newest = versions.groupBy("order_id").agg(F.max_by(F.struct("accepted", *columns), "batch_id").alias("newest"))
-    return newest.where("newest.accepted").select("order_id", *[f"newest.{c}" for c in columns])
+    standing = first_arrivals(spark.read.parquet(paths.arrivals))
+    return standing.filter("accepted").select(*ORDER_COLUMNS)
 
 
 def stream_monthly_revenue(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:

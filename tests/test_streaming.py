@@ -89,6 +89,13 @@ def test_stream_stop_and_resume_loses_and_repeats_nothing(spark, scratch):
     assert totals == {"C1": (3, 129.0, dt.date(2023, 11, 30), dt.date(2024, 2, 4)), "C2": (1, -4.5, None, None)}
 
 
+def test_stream_keeps_no_state_per_order(spark, scratch):
+    """State would grow with every order that ever came; the stored arrivals suffice."""
+    write_arrival_files(spark, made_up_orders(), f"{scratch}/source")
+    paths = order_stream.run_order_stream(spark, f"{scratch}/source", *dims(spark), f"{scratch}/stream")
+    assert not os.path.exists(f"{paths.checkpoint}/state")
+
+
 def test_stream_replays_a_failed_batch_without_duplicates(spark, scratch, monkeypatch):
     rows = made_up_orders()
     customers, products = dims(spark)
