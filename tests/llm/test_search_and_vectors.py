@@ -51,6 +51,15 @@ def test_repeated_bytes_equal_brute_force(spark, rows, hot_sections):
     assert Counter((r.doc_id, r.text, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found.collect()) == without_repeats(rows)
 
 
+def test_repeated_bytes_of_sections_that_fill_several_batches(spark, rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = repeated_bytes.drop_repeated_bytes(spark.createDataFrame(rows, DOCS)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert Counter((r.doc_id, r.text, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found) == without_repeats(rows)
+
+
 def test_repeated_bytes_of_an_empty_table(spark):
     assert repeated_bytes.drop_repeated_bytes(spark.createDataFrame([], DOCS)).count() == 0
 
