@@ -7,11 +7,11 @@ cuts the lineage and keeps the returned figures stable.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, cohorts, customers, sales
+from shoplens.session import fresh_path
 from shoplens.sources.files import csv_sink, read_csv_table
 from shoplens.sources.tables import read_clean_table
 from shoplens.sources.warehouse import load_warehouse
@@ -24,8 +24,7 @@ def clean_raw_tables(spark: SparkSession, raw_customers: DataFrame, raw_products
     """Clean the raw tables, write customers/products/orders (and the rejected order rows to
     ``quarantine``) under ``out_dir``, and return the seven-row quality report.
 
-    The tagged order rows feed three writes and the counters, so they are persisted once
-    (memory and disk; lost blocks are recomputed from the lineage).
+    The tagged order rows feed two writes and the counters, so they are stored once, which takes less room than a cache.
     """
     cust = cleaning.clean_customers(raw_customers)
     prod = cleaning.clean_products(raw_products)
@@ -33,17 +32,16 @@ def clean_raw_tables(spark: SparkSession, raw_customers: DataFrame, raw_products
     prod.write.mode("overwrite").parquet(f"{out_dir}/products")
     cust_w = read_clean_table(spark, f"{out_dir}/customers", "customers")
     prod_w = read_clean_table(spark, f"{out_dir}/products", "products")
-    tagged = cleaning.tag_orders(raw_orders, cust_w, prod_w).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = cleaning.typed_orders(tagged.filter(F.col("reject_reason").isNull()))
-        kept.write.mode("overwrite").parquet(f"{out_dir}/orders")
-        cleaning.reject_orders(tagged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        report = (cleaning.customer_counters(raw_customers)
-                  .unionByName(cleaning.product_counters(raw_products))
-                  .unionByName(cleaning.order_counters(tagged)))
-        report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/quality_report")
-    finally:
-        tagged.unpersist()
+    stored = fresh_path(spark, "tagged-orders")
+    cleaning.tag_orders(raw_orders, cust_w, prod_w).write.parquet(stored)
+    tagged = spark.read.parquet(stored)
+    kept = cleaning.typed_orders(tagged.filter(F.col("reject_reason").isNull()))
+    kept.write.mode("overwrite").parquet(f"{out_dir}/orders")
+    cleaning.reject_orders(tagged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    report = (cleaning.customer_counters(raw_customers)
+              .unionByName(cleaning.product_counters(raw_products))
+              .unionByName(cleaning.order_counters(tagged)))
+    report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/quality_report")
     return spark.read.parquet(f"{out_dir}/quality_report")
 
 

@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators import cleaning
 from shoplens.operators.joins import lookup_join
 from shoplens.plans import sales_jobs
+from shoplens.sources.tables import read_raw_sales
 
 
 @pytest.fixture
@@ -31,3 +33,9 @@ def test_a_lookup_shuffles_its_rows_once(spark, large_tables):
 @pytest.mark.parametrize("job, most", [("category_region_revenue", 32), ("month_close_restatement", 16)])
 def test_jobs_shuffle_orders_no_more_than_needed(spark, data_root, large_tables, job, most):
     assert shuffles(getattr(sales_jobs, f"{job}_job")(spark, os.path.join(data_root, "sf0.001"))) <= most
+
+
+def test_whole_orders_are_not_shuffled_to_find_orphans(spark, data_root):
+    raw = read_raw_sales(spark, os.path.join(data_root, "sf0.001"))
+    customers, products = cleaning.clean_customers(raw[0]), cleaning.clean_products(raw[1])
+    assert shuffles(cleaning.tag_orders(raw[2], customers, products)) == 1
