@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import money_sum
 from shoplens.operators.cleaning import has_quantity_and_amount, typed_orders
-from shoplens.operators.joins import hot_keys, lookup_join
+from shoplens.operators.joins import unknown_keys
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -29,12 +29,12 @@ def accept(first_rows: DataFrame, customers: DataFrame, products: DataFrame,
            keep: list[str] | None = None, arrived: DataFrame | None = None) -> DataFrame:
     """Typed orders among first arrivals that pass the quantity, amount and orphan rules.
 
-    Hot ids are counted on ``arrived``, the rows that the first arrivals come from, if it is given.
+    Unknown ids are looked for in ``arrived``, the rows that the first arrivals come from, if it is given.
     """
     kept = first_rows.filter(has_quantity_and_amount())
     for lookup, key in ((customers, "customer_id"), (products, "product_id")):
-        hot = hot_keys(kept if arrived is None else arrived, key)  # one customer can hold many orders
-        kept = lookup_join(kept, lookup, key, "left_semi", spread=["order_id"], hot=hot)
+        unknown = unknown_keys(first_rows if arrived is None else arrived, lookup, key)
+        kept = kept.filter(F.col(key).isNotNull()).join(unknown, key, "left_anti")
     return typed_orders(kept, keep or [])
 
 
