@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.cleaning import ORDER_COLUMNS, has_quantity_and_amount, typed_orders
-from shoplens.operators.joins import hot_keys, lookup_join
+from shoplens.operators.joins import flag_known, unknown_keys
 from shoplens.sources.tables import RAW_SCHEMAS, ddl
 from shoplens.streaming.arrivals import customer_totals, first_arrivals, monthly_totals
 
@@ -47,8 +47,8 @@ def judged(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFr
     """The first arrival of each order_id among ``rows`` as a cleaned order, with ``accepted`` and its time of arrival."""
     first = first_arrivals(rows)
     for lookup, key, known in ((customers, "customer_id", "_customer"), (products, "product_id", "_product")):
-        first = lookup_join(first, lookup.select(key, F.lit(True).alias(known)), key, "left", spread=["order_id"], hot=hot_keys(rows, key))
-    accepted = has_quantity_and_amount() & F.col("_customer").isNotNull() & F.col("_product").isNotNull()
+        first = flag_known(first, unknown_keys(rows, lookup, key), key, known)
+    accepted = has_quantity_and_amount() & F.col("_customer") & F.col("_product")
     # Dates of rejected rows are not read, as unreadable ones stop the job.
     first = first.withColumn("accepted", accepted).withColumn("order_date", F.when(F.col("accepted"), F.col("order_date")))
     return typed_orders(first, keep=["accepted", *ARRIVAL])

@@ -9,7 +9,7 @@ from shoplens.operators import cleaning
 from shoplens.operators.joins import lookup_join
 from shoplens.plans import sales_jobs
 from shoplens.sources.tables import read_raw_sales
-from shoplens.streaming import arrivals
+from shoplens.streaming import arrivals, order_stream
 
 
 @pytest.fixture
@@ -41,3 +41,4 @@ def test_whole_orders_are_not_shuffled_to_find_orphans(spark, data_root):
     customers, products = cleaning.clean_customers(raw[0]), cleaning.clean_products(raw[1])
     assert shuffles(cleaning.tag_orders(raw[2], customers, products)) == 1
     assert shuffles(arrivals.accept(arrivals.first_arrivals(raw[2]), customers, products, arrived=raw[2])) == 1
+    assert shuffles(order_stream.judged(raw[2], customers, products)) == 1
