@@ -51,6 +51,22 @@ def test_recommendations_follow_taste_and_leave_out_what_is_owned(spark):
     assert next(r.product_id for r in found if r.customer_id == "new" and r.rank == 1) == "best"
 
 
+def test_products_are_searched_in_parts_and_the_best_new_ones_found(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "CUSTOMERS_PER_PART", 25)
+    monkeypatch.setattr(affinity, "PRODUCTS_PER_PART", 40)
+    rng = random.Random(3)
+    people, goods = ({i: [rng.gauss(1, 1) for _ in range(4)] for i in range(1, size + 1)} for size in (60, 100))
+    owned = {user: set(rng.sample(sorted(goods), 7)) for user in people} | {1: set(goods), 2: set(goods) - {5, 70}}
+    traits = [spark.createDataFrame(list(side.items()), "id int, features array<float>") for side in (people, goods)]
+    pairs = spark.createDataFrame([(user, item) for user, items in owned.items() for item in items], "user int, item int")
+    found = {(r.user, r.rank): r.item for r in affinity._recommended(*traits, pairs, 3).collect()}
+    expected = {}
+    for user, mine in people.items():
+        new = sorted(goods.keys() - owned[user], key=lambda item: -sum(a * b for a, b in zip(mine, goods[item])))
+        expected |= {(user, rank): item for rank, item in enumerate(new[:3], 1)}
+    assert found == expected
+
+
 @pytest.fixture(scope="module")
 def phones(spark):
     rows = [(1, "Zefyra", "Zefyra Pro 5", "Blue", "4 GB", "64 GB", "4.5", "10000", "12500"), (2, "Norvik", "Norvik zefira-PRO", None, "4 GB", "128 GB", "4.0", "20000", None),
