@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_label
+from shoplens.session import cut_lineage
+
+LINES_PER_TASK, PAIRS_PER_TASK = 1_000_000, 500_000  # more tasks for more rows, so that none needs more memory
 
 
 def order_line_monthly_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -35,15 +38,18 @@ def products_bought_together(lines: DataFrame, n: int = 5) -> DataFrame:
     ``confidence`` is the share of the part's orders that hold the other one too. A part repeated
     within an order counts once. Each pair is counted in one direction and mirrored afterwards.
     """
-    baskets = lines.select("l_orderkey", "l_partkey").dropna().distinct()
-    sold = baskets.groupBy(F.col("l_partkey").alias("part_key")).agg(F.count(F.lit(1)).alias("part_baskets"))
-    left = baskets.withColumnRenamed("l_partkey", "low")
-    right = baskets.withColumnRenamed("l_partkey", "high")
-    pairs = (left.join(right, "l_orderkey").filter(F.col("low") < F.col("high"))
+    bought = lines.select("l_orderkey", "l_partkey").dropna().repartition(lines.count() // LINES_PER_TASK + 1, "l_orderkey")
+    baskets = cut_lineage(bought.groupBy("l_orderkey").agg(F.array_sort(F.collect_set("l_partkey")).alias("parts")).select("parts"))
+    sold = baskets.select(F.explode("parts").alias("part_key")).groupBy("part_key").agg(F.count(F.lit(1)).alias("part_baskets"))
+    size = F.size("parts").cast("double")
+    tasks = int((baskets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0) // PAIRS_PER_TASK) + 1
+    later = F.slice("parts", F.col("place") + 2, F.size("parts"))
+    pairs = (baskets.select("parts", F.posexplode("parts").alias("place", "low")).select("low", F.explode(later).alias("high"))
+             .repartition(tasks, "low", "high")
              .groupBy("low", "high").agg(F.count(F.lit(1)).alias("baskets")))
     both = F.array(F.struct(F.col("low").alias("part_key"), F.col("high").alias("other_part_key")),
                    F.struct(F.col("high").alias("part_key"), F.col("low").alias("other_part_key")))
-    mirrored = pairs.select("baskets", F.explode(both).alias("pair")).select("pair.*", "baskets")
+    mirrored = pairs.select("baskets", F.explode(both).alias("pair")).select("pair.*", "baskets").repartition(tasks, "part_key")
     best = Window.partitionBy("part_key").orderBy(F.desc("baskets"), F.asc("other_part_key"))
     top = mirrored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
     return top.join(sold, "part_key").select(

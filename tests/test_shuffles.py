@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import cleaning
+from shoplens.operators import baskets, cleaning
 from shoplens.operators.joins import lookup_join
 from shoplens.plans import sales_jobs
 from shoplens.sources.tables import read_raw_sales
@@ -42,3 +42,13 @@ def test_whole_orders_are_not_shuffled_to_find_orphans(spark, data_root):
     assert shuffles(cleaning.tag_orders(raw[2], customers, products)) == 1
     assert shuffles(arrivals.accept(arrivals.first_arrivals(raw[2]), customers, products, arrived=raw[2])) == 1
     assert shuffles(order_stream.judged(raw[2], customers, products)) == 1
+
+
+def test_more_product_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 10)
+    lines = spark.createDataFrame([(o, p) for o in range(12) for p in (1, 2, 3, 3, 4 + o % 2)] + [(50, 9), (51, None)], "l_orderkey long, l_partkey long")
+    together = baskets.products_bought_together(lines, n=2)  # 12 orders of 6 pairs each
+    assert shuffles(together, ", 8), REPARTITION_BY_NUM") == 2
+    assert sorted(together.collect()) == [
+        (1, 1, 2, 12, 1.0), (1, 2, 3, 12, 1.0), (2, 1, 1, 12, 1.0), (2, 2, 3, 12, 1.0), (3, 1, 1, 12, 1.0), (3, 2, 2, 12, 1.0),
+        (4, 1, 1, 6, 1.0), (4, 2, 2, 6, 1.0), (5, 1, 1, 6, 1.0), (5, 2, 2, 6, 1.0)]
