@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import baskets, cleaning
 from shoplens.operators.joins import lookup_join
-from shoplens.plans import sales_jobs
-from shoplens.sources.tables import read_raw_sales
-from shoplens.streaming import arrivals, order_stream
+from shoplens.plans import analyst_sql, sales_jobs
+from shoplens.sources.tables import CLEAN_SCHEMAS, ddl, read_raw_sales
+from shoplens.sources.warehouse import load_warehouse
+from shoplens.streaming import arrivals, daily_merge, order_stream
 
 
 @pytest.fixture
@@ -52,3 +53,10 @@ def test_more_product_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
     assert sorted(together.collect()) == [
         (1, 1, 2, 12, 1.0), (1, 2, 3, 12, 1.0), (2, 1, 1, 12, 1.0), (2, 2, 3, 12, 1.0), (3, 1, 1, 12, 1.0), (3, 2, 2, 12, 1.0),
         (4, 1, 1, 6, 1.0), (4, 2, 2, 6, 1.0), (5, 1, 1, 6, 1.0), (5, 2, 2, 6, 1.0)]
+
+
+def test_analyst_sql_shuffles_no_single_orders(spark, large_tables):
+    for name, columns in CLEAN_SCHEMAS.items():
+        spark.createDataFrame([], ddl(columns)).createOrReplaceTempView(name)
+    # The totals per customer, and the customers.
+    assert shuffles(analyst_sql.sql_customer_lifetime_value(spark)) == 2
