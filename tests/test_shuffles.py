@@ -60,3 +60,15 @@ def test_analyst_sql_shuffles_no_single_orders(spark, large_tables):
         spark.createDataFrame([], ddl(columns)).createOrReplaceTempView(name)
     # The totals per customer, and the customers.
     assert shuffles(analyst_sql.sql_customer_lifetime_value(spark)) == 2
+
+
+def test_loading_the_warehouse_sorts_nothing(spark, scratch):
+    for name, columns in CLEAN_SCHEMAS.items():
+        spark.createDataFrame([], ddl(columns)).write.parquet(f"{scratch}/clean/{name}")
+    days = ["2024-03-01", "2024-01-01", "2024-02-01"]
+    orders = spark.createDataFrame([(str(i), "C", day, "P", 1, 1.0) for i, day in enumerate(days)],
+                                   "order_id string, customer_id string, order_date string, product_id string, quantity long, total_amount double")
+    (orders.withColumn("order_date", F.col("order_date").cast("date")).coalesce(1)
+     .write.mode("overwrite").parquet(f"{scratch}/clean/orders"))
+    load_warehouse(spark, f"{scratch}/clean", f"{scratch}/warehouse", prefix="unsorted_")
+    assert [str(r.order_date) for r in spark.read.parquet(f"{scratch}/warehouse/orders").collect()] == days
