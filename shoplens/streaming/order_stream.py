@@ -113,7 +113,10 @@ class _Stop(Exception):
 
 def stream_orders(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
     """Accepted orders so far, one row per order_id, with the cleaned order columns."""
-    standing = first_arrivals(spark.read.parquet(paths.arrivals))
+    arrivals = spark.read.parquet(paths.arrivals)
+    # A batch stores an id once, so arrivals are compared only between batches.
+    batches = {file.rpartition("/")[0] for file in arrivals.inputFiles()}
+    standing = first_arrivals(arrivals) if len(batches) > 1 else arrivals
     return standing.filter("accepted").select(*ORDER_COLUMNS)
 
 

@@ -72,3 +72,15 @@ def test_loading_the_warehouse_sorts_nothing(spark, scratch):
      .write.mode("overwrite").parquet(f"{scratch}/clean/orders"))
     load_warehouse(spark, f"{scratch}/clean", f"{scratch}/warehouse", prefix="unsorted_")
     assert [str(r.order_date) for r in spark.read.parquet(f"{scratch}/warehouse/orders").collect()] == days
+
+
+def test_orders_of_a_single_batch_are_not_compared_again(spark, data_root, scratch):
+    raw = read_raw_sales(spark, os.path.join(data_root, "sf0.001"))
+    customers, products = cleaning.clean_customers(raw[0]), cleaning.clean_products(raw[1])
+    paths = order_stream.OrderStreamPaths(scratch)
+    order_stream.process_batch(raw[2], 0, customers, products, paths)
+    first = order_stream.stream_orders(spark, paths)
+    assert shuffles(first) == 0
+    order_stream.process_batch(raw[2], 1, customers, products, paths)  # the same arrivals with another batch number
+    second = order_stream.stream_orders(spark, paths)
+    assert shuffles(second) == 1
