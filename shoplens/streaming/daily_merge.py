@@ -8,12 +8,12 @@ orphan.
 
 Pending batches are merged in runs of at most ``days_per_run`` days, oldest first. As batches are ordered by
 arrival time, a run gives the same table as its days one by one, and a long backlog doesn't need one set of
-Spark jobs per day. Each run writes one folder per table, ``orders/run=K`` (inserted rows) and ``seen/run=K``
-(first-seen order_ids, accepted or not), both carrying ``batch_date``, and commits by writing ``applied/run=K``
-last, with the number of raw rows that each day had. A day is pending while it has more rows than at its last
-merge, so a day merged at noon gets its afternoon rows next time, and so do rows delivered late for an old day.
-Readers use committed runs only: after a stop, the next merge takes the same number and overwrites what the
-unfinished run left, so reruns and restarts neither lose nor repeat rows.
+Spark jobs per day. Each run writes one folder per table, ``seen/run=K`` (the first row of each new order_id,
+accepted or not) and, read from these, ``orders/run=K`` (inserted rows), both carrying ``batch_date``, and
+commits by writing ``applied/run=K`` last, with the number of raw rows that each day had. A day is pending while
+it has more rows than at its last merge, so a day merged at noon gets its afternoon rows next time, and so do
+rows delivered late for an old day. Readers use committed runs only: after a stop, the next merge takes the same
+number and overwrites what the unfinished run left, so reruns and restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
@@ -93,9 +93,9 @@ def _merge_run(spark: SparkSession, raw_orders: DataFrame, customers: DataFrame,
     seen = _committed_rows(spark, table_dir, "seen", runs)
     if seen is not None:
         firsts = firsts.join(seen.select("order_id"), "order_id", "left_anti")
-    firsts = cut_lineage(firsts)
+    firsts.write.mode("overwrite").parquet(f"{table_dir}/seen/run={run}")
+    firsts = spark.read.schema(firsts.schema).parquet(f"{table_dir}/seen/run={run}")
     accept(firsts, customers, products, keep=["batch_date"]).write.mode("overwrite").parquet(f"{table_dir}/orders/run={run}")
-    firsts.select("order_id", "batch_date").write.mode("overwrite").parquet(f"{table_dir}/seen/run={run}")
     markers = spark.createDataFrame(list(days.items()), "batch_date date, raw_rows bigint")
     markers.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/applied/run={run}")
 

@@ -84,3 +84,12 @@ def test_orders_of_a_single_batch_are_not_compared_again(spark, data_root, scrat
     order_stream.process_batch(raw[2], 1, customers, products, paths)  # the same arrivals with another batch number
     second = order_stream.stream_orders(spark, paths)
     assert shuffles(second) == 1
+
+
+def test_a_merge_stores_first_rows_once(spark, data_root, scratch, monkeypatch):
+    checkpointed = []
+    monkeypatch.setattr(daily_merge, "cut_lineage", lambda df: checkpointed.append(df.columns) or df)
+    raw = read_raw_sales(spark, os.path.join(data_root, "sf0.001"))
+    daily_merge.merge_order_batches(spark, raw[2], cleaning.clean_customers(raw[0]), cleaning.clean_products(raw[1]), scratch, days_per_run=5000)
+    assert checkpointed == [["customer_id"], ["product_id"]]
+    assert spark.read.parquet(f"{scratch}/seen").count() == raw[2].select("order_id").distinct().count()
