customer_churn_flags: find unknown ids before the orders are shuffled

Symptom: For ten times as many orders customer_churn_flags shuffled 17 times as many MB.
Evidence: Once the customers are too many to broadcast, all cleaned orders are shuffled by customer only to drop those of unknown customers (151 of 414 MB on 4.3 million orders). Large product tables add another such shuffle.
Fix: The few ids without a customer or product are found first, on the id columns of the raw orders, and their orders dropped by a broadcast join. If they are too many to broadcast, it is a shuffled join whose oversized partitions Spark splits.
Effect: at 1 GB of input CPU 1000 -> 866 s, shuffle 6.11 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 604 -> 439 MB; at 6 GB of input CPU 4458 -> 3475 s, shuffle 39.87 -> 20.93 GB, spill 0.15 -> 0.00 GB, read 6.54 -> 6.54 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 1343 -> 521 MB; with hot keys, at 1 GB of input CPU 910 -> 720 s, shuffle 5.79 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 439 MB.

@@ -120,18 +120,25 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 
 def drop_orphans(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                 hot_customers: DataFrame | None = None, hot_products: DataFrame | None = None) -> DataFrame:
+                 hot_customers: DataFrame | None = None, hot_products: DataFrame | None = None,
+                 ids_in: DataFrame | None = None) -> DataFrame:
     """Cleaned orders whose customer_id and product_id both exist (exact text equality).
 
-    ``hot_customers`` / ``hot_products`` may pass hot ids counted elsewhere (e.g. on raw orders).
+    ``hot_customers`` / ``hot_products`` may pass hot ids counted elsewhere (e.g. on raw orders). With ``ids_in``, the raw
+    orders, unknown ids are found there first, so that the orders need not be shuffled by either id.
     """
-    known = lookup_join(orders, customers, "customer_id", "left_semi", spread=["order_id"], hot=hot_customers)
-    known = lookup_join(known, products, "product_id", "left_semi", spread=["order_id"], hot=hot_products)
+    known = lookup_join(orders, customers, "customer_id", "left_semi", spread=["order_id"], hot=hot_customers, keys_in=ids_in)
+    known = lookup_join(known, products, "product_id", "left_semi", spread=["order_id"], hot=hot_products, keys_in=ids_in)
     return known.select(*ORDER_COLUMNS)
 
 
-def cleaned_orders(raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The cleaned orders: clean_orders followed by drop_orphans, with hot ids counted on the raw key columns."""
+def cleaned_orders(raw_orders: DataFrame, customers: DataFrame, products: DataFrame, ids_first: bool = False) -> DataFrame:
+    """The cleaned orders: clean_orders followed by drop_orphans, with hot ids counted on the raw key columns.
+
+    With ``ids_first`` the unknown ids are found at once, on the raw key columns. For jobs that run the result right away.
+    """
+    if ids_first:
+        return drop_orphans(clean_orders(raw_orders), customers, products, ids_in=raw_orders)
     return drop_orphans(clean_orders(raw_orders), customers, products,
                         hot_keys(raw_orders, "customer_id"), hot_keys(raw_orders, "product_id"))
 

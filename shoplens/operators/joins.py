@@ -45,13 +45,18 @@ def hot_keys(fact: DataFrame, key: str, hot_rows: int | None = None) -> DataFram
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
                 spread: Sequence[str] | None = None, hot_rows: int | None = None,
-                hot: DataFrame | None = None) -> DataFrame:
+                hot: DataFrame | None = None, keys_in: DataFrame | None = None) -> DataFrame:
     """Join ``fact`` to ``lookup`` (at most one row per key) on ``key``, splitting hot keys.
 
     ``how`` is ``inner``, ``left`` or ``left_semi``. ``spread`` names the fact columns hashed to
     choose a salt (default: all of them; a unique column such as ``row_ord`` spreads best).
     ``hot`` may pass keys already found by :func:`hot_keys`, e.g. counted on the raw table.
+
+    A ``left_semi`` join may pass ``keys_in``, a stored table with at least the keys of ``fact``. The unknown keys are then
+    looked for in it at once and their rows dropped, which needs no salts (see :func:`unknown_keys`).
     """
+    if how == "left_semi" and keys_in is not None:
+        return fact.filter(F.col(key).isNotNull()).join(unknown_keys(keys_in, lookup, key), key, "left_anti")
     if hot is None:
         hot = hot_keys(fact, key, hot_rows)
     hot = F.broadcast(hot)

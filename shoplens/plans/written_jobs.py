@@ -120,7 +120,8 @@ def customer_churn_flags_job(spark, data_dir):
     """Write one row per ordering customer with its churn flag; return the counts per region and segment."""
     t = clean_tables(spark, data_dir)
     out = output_dir(spark, "customer_churn_flags", data_dir)
-    customers.churn_flags(customers.rfm_analysis(t.orders, unique_orders=True), t.customers).write.mode("overwrite").parquet(out)
+    orders = cleaning.cleaned_orders(t.raw_orders, t.customers, t.products, ids_first=True)
+    customers.churn_flags(customers.rfm_analysis(orders, unique_orders=True), t.customers).write.mode("overwrite").parquet(out)
     return customers.churn_counts(spark.read.parquet(out))
 
 

@@ -101,6 +101,22 @@ def test_drop_orphans_exact_text(spark):
     assert [r["order_id"] for r in C.drop_orphans(orders, customers, products).collect()] == ["O1"]
 
 
+def test_finding_unknown_ids_first_keeps_the_same_orders(spark):
+    # Made-up orders: a repeated id, null and unknown customers and products, an id with a space, missing values.
+    raw = spark.createDataFrame(raw_orders_rows([
+        ("O1", "C1", "2024-01-01", "P1", 1, 1.0), ("O1", "C2", "2024-01-02", "P1", 1, 2.0), ("O2", None, "2024-01-03", "P1", 1, 3.0),
+        ("O3", "C2", None, "P2", 2, 4.0), ("O4", "C9", "2024-01-04", "P1", 1, 5.0), ("O5", "C1", "2024-01-05", "P9", 1, 6.0),
+        ("O6", "C1 ", "2024-01-06", "P1", 1, 7.0), ("O7", "C2", "2024-01-07", None, 1, 8.0), ("O8", "C1", "2024-01-08", "P1", 1, None),
+        (None, "C1", "2024-01-09", "P2", 1, 9.0), (None, "C2", "2024-01-10", "P2", 1, 10.0)]), RAW_ORDERS)
+    customers = spark.createDataFrame([("C1",), ("C2",)], "customer_id string")
+    products = spark.createDataFrame([("P1",), ("P2",)], "product_id string")
+    for rows, kept in ((raw, ["None", "O1", "O3"]), (raw.limit(0), [])):
+        plain, first = (C.cleaned_orders(rows, customers, products, ids_first=how) for how in (False, True))
+        assert first.columns == plain.columns
+        assert sorted(map(repr, first.collect())) == sorted(map(repr, plain.collect()))
+        assert sorted(str(r["order_id"]) for r in first.collect()) == kept
+
+
 def test_quality_report_law_on_odd_data(spark, data_root):
     from shoplens.sources.tables import read_raw_sales
     raw_c, raw_p, raw_o = read_raw_sales(spark, f"{data_root}/odd")

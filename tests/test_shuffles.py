@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import baskets, cleaning
 from shoplens.operators.joins import lookup_join
-from shoplens.plans import analyst_sql, sales_jobs
+from shoplens.plans import analyst_sql, sales_jobs, written_jobs
 from shoplens.sources.tables import CLEAN_SCHEMAS, ddl, read_raw_sales
 from shoplens.sources.warehouse import load_warehouse
 from shoplens.streaming import arrivals, daily_merge, order_stream
@@ -45,6 +45,13 @@ def test_whole_orders_are_not_shuffled_to_find_orphans(spark, data_root):
     assert shuffles(order_stream.judged(raw[2], customers, products)) == 1
 
 
+def test_churn_flags_do_not_shuffle_orders_to_find_orphans(spark, data_root, monkeypatch):
+    given, rfm_analysis = [], written_jobs.customers.rfm_analysis
+    monkeypatch.setattr(written_jobs.customers, "rfm_analysis", lambda orders, **kw: given.append(orders) or rfm_analysis(orders, **kw))
+    written_jobs.customer_churn_flags_job(spark, os.path.join(data_root, "sf0.001"))
+    assert [shuffles(orders) for orders in given] == [1]  # by order id, to keep the first row of each
+
+
 def test_more_product_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 10)
     lines = spark.createDataFrame([(o, p) for o in range(12) for p in (1, 2, 3, 3, 4 + o % 2)] + [(50, 9), (51, None)], "l_orderkey long, l_partkey long")
