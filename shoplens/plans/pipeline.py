@@ -24,7 +24,8 @@ def clean_raw_tables(spark: SparkSession, raw_customers: DataFrame, raw_products
     """Clean the raw tables, write customers/products/orders (and the rejected order rows to
     ``quarantine``) under ``out_dir``, and return the seven-row quality report.
 
-    The tagged order rows feed two writes and the counters, so they are stored once, which takes less room than a cache.
+    The tagged order rows feed two writes, so they are stored once, which takes less room than a cache. Only rejected rows
+    are counted, so the counters read the quarantine.
     """
     cust = cleaning.clean_customers(raw_customers)
     prod = cleaning.clean_products(raw_products)
@@ -40,7 +41,7 @@ def clean_raw_tables(spark: SparkSession, raw_customers: DataFrame, raw_products
     cleaning.reject_orders(tagged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     report = (cleaning.customer_counters(raw_customers)
               .unionByName(cleaning.product_counters(raw_products))
-              .unionByName(cleaning.order_counters(tagged)))
+              .unionByName(cleaning.order_counters(spark.read.schema(tagged.schema).parquet(f"{out_dir}/quarantine"))))
     report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/quality_report")
     return spark.read.parquet(f"{out_dir}/quality_report")
 

@@ -7,6 +7,7 @@ from shoplens.plans import analyst_sql, dashboard, pipeline
 from shoplens.sources import files
 from shoplens.sources.tables import read_raw_sales, read_table
 from shoplens.sources.warehouse import load_warehouse, run_query
+from tests.fixtures import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, raw_orders_rows
 
 
 def test_clean_raw_tables_laws_and_rerun(spark, data_root, scratch):
@@ -27,6 +28,22 @@ def test_clean_raw_tables_laws_and_rerun(spark, data_root, scratch):
     assert orders.select("order_id").distinct().count() == orders.count()
 
 
+def test_orders_are_counted_by_reading_rejected_rows_only(spark, scratch, monkeypatch):
+    counted, order_counters = [], cleaning.order_counters
+    monkeypatch.setattr(cleaning, "order_counters", lambda rows: counted.append(rows) or order_counters(rows))
+    customers = spark.createDataFrame([(0, "C1", "Ann", "north", None)], RAW_CUSTOMERS)
+    products = spark.createDataFrame([(0, "P1", "Widget", "tools", "1.5")], RAW_PRODUCTS)
+    good = [("O1", "C1", "2024-01-01", "P1", 1, 1.5), ("O2", "C1", None, "P1", 2, 3.0)]
+    # Made-up rows with a defect each: a repeated id, no quantity, no amount, an unknown and a null customer.
+    bad = [("O1", "C1", None, "P1", 1, 1.5), ("O3", "C1", None, "P1", 0, 1.5), ("O4", "C1", None, "P1", 1, None),
+           ("O5", "C9", None, "P1", 1, 1.5), ("O6", None, None, "P1", 1, 1.5)]
+    for name, rows, expected in (("clean", good, [0, 0, 0, 0]), ("mixed", good + bad, [1, 1, 1, 2])):
+        raw = spark.createDataFrame(raw_orders_rows(rows), RAW_ORDERS)
+        report = {r["metric"]: r["value"] for r in pipeline.clean_raw_tables(spark, customers, products, raw, f"{scratch}/{name}").collect()}
+        assert [report[metric] for metric in cleaning.ORDER_COUNTERS.values()] == expected
+        assert counted[-1].count() == sum(expected)
+
+
 def test_warehouse_sql_and_reports(spark, data_root, scratch):
     raw = read_raw_sales(spark, f"{data_root}/sf0.001")
     clean = f"{scratch}/clean"
